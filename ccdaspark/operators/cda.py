@@ -128,16 +128,17 @@ def _sections(doc: Column, max_depth: int) -> Column:
     return numbered
 
 
-def parse_documents(current: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def parse_documents(current: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, extra: tuple[str, ...] = ()) -> DataFrame:
     """One parsed row per current document, accepted or not, with its reject reason.
 
     Columns: doc_path, source_system, received_at, reason (NULL when accepted), pt_id, effective_ts,
     section_count, demo (struct of patient fields) and sections (array of section structs with
     section_no, depth, title and tables; each table has table_no, headers and raw rows of cells).
+    Columns named in `extra` are carried through unchanged.
     """
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
     parsed = current.select(
-        "doc_path", "source_system", "received_at", "xml",
+        "doc_path", "source_system", "received_at", "xml", *extra,
         F.from_xml(F.col("xml"), document_schema(max_depth), opts).alias("d"),
     )
     doc = F.col("d")
@@ -161,7 +162,7 @@ def parse_documents(current: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> D
     name = F.get(patient["name"], 0)
     sections = _or_empty(_sections(doc, max_depth), sections_type())
     return parsed.select(
-        "doc_path", "source_system", "received_at",
+        "doc_path", "source_system", "received_at", *extra,
         reason.alias("reason"),
         F.when(reason.isNull(), ext).alias("pt_id"),
         hl7_ts(doc["effectiveTime"]["_value"]).alias("effective_ts"),

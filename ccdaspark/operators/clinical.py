@@ -43,10 +43,10 @@ def problems_table(docs: DataFrame, title: str | Column = ROLE_TITLES["problems"
         "description": "Problem Description", "problem_date_text": "Date", "status": "Status"}))
 
 
-def vitals_table(docs: DataFrame, title: str | Column = ROLE_TITLES["vitals"]) -> DataFrame:
-    rows = role_rows(docs, title)
+def vitals_table(docs: DataFrame, title: str | Column = ROLE_TITLES["vitals"], *keep: str) -> DataFrame:
+    rows = role_rows(docs, title, *keep)
     return rows.select(
-        *_KEY,
+        *_KEY, *keep,
         F.get("cells", 0).alias("vital_name"),
         F.get("cells", 1).alias("date_text"),
         F.get("cells", 2).alias("value_text"),

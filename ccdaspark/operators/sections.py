@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def section_catalog(docs: DataFrame) -> DataFrame:
+def section_catalog(docs: DataFrame, *keep: str) -> DataFrame:
     """Every section of every document, in document order, with depth, title and table count."""
     return (
-        docs.select("doc_path", "pt_id", F.explode("sections").alias("s"))
+        docs.select("doc_path", "pt_id", *keep, F.explode("sections").alias("s"))
         .select(
-            "doc_path", "pt_id",
+            "doc_path", "pt_id", *keep,
             F.col("s.section_no").alias("section_no"),
             F.col("s.depth").alias("depth"),
             F.col("s.title").alias("title"),

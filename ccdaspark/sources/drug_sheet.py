@@ -14,6 +14,30 @@ from ccdaspark.functions.text import strip_ws
 NAME_COLUMNS = ("generic", "brand")
 DIURETIC_CLASS = "Diuretics"
 
+# The sheet without its notes column, in SQL (DuckDB dialect) over a view named drug_class_sheet.
+DRUG_CLASS_TABLE_SQL = """
+SELECT sheet_row, drug_class, generic, brand FROM drug_class_sheet
+"""
+
+# Distinct lower-case search terms from the generic and brand columns.
+DRUG_TERMS_SQL = """
+SELECT DISTINCT term FROM (
+  SELECT trim(split_part(lower(name), '*', 1), chr(32) || chr(9) || chr(10) || chr(13)) AS term
+  FROM (SELECT generic AS name FROM drug_class_sheet UNION ALL SELECT brand FROM drug_class_sheet)
+  WHERE name IS NOT NULL)
+WHERE term <> ''
+"""
+
+# Search terms of the rows whose class is exactly 'Diuretics'.
+DIURETIC_TERMS_SQL = """
+SELECT DISTINCT term FROM (
+  SELECT trim(split_part(lower(name), '*', 1), chr(32) || chr(9) || chr(10) || chr(13)) AS term
+  FROM (SELECT generic AS name FROM drug_class_sheet WHERE drug_class = 'Diuretics'
+        UNION ALL SELECT brand FROM drug_class_sheet WHERE drug_class = 'Diuretics')
+  WHERE name IS NOT NULL)
+WHERE term <> ''
+"""
+
 
 def drug_class_table(sheet: DataFrame) -> DataFrame:
     """Every sheet row with every column except the last, values unchanged."""

@@ -11,6 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The current document set in SQL (DuckDB dialect), over a view named ccda_documents.
+DOCUMENT_CURRENT_SQL = """
+SELECT doc_path,
+       arg_max(xml, (received_at, xml IS NOT NULL, coalesce(xml, ''))) AS xml,
+       max(received_at) AS received_at,
+       arg_max(source_system, (received_at, xml IS NOT NULL, coalesce(xml, ''))) AS source_system,
+       count(*) AS version_count
+FROM ccda_documents
+GROUP BY doc_path
+"""
+
 
 def version_key(df: DataFrame):
     """Ordering key of a landed row among rows with the same path: newer first, then larger text."""

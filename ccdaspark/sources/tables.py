@@ -20,13 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for a job's intermediate or output tables, under the session's checkpoint folder.
 
-    The checkpoint folder is the shared location the cluster names in `spark.checkpoint.dir`; each call
-    gets a fresh sub-folder so concurrent runs never touch each other's files.
+    The checkpoint folder is the shared location the cluster names in `spark.checkpoint.dir`; without
+    one, the session's warehouse folder is used. Each call gets a fresh sub-folder so concurrent runs
+    never touch each other's files.
     """
-    base = checkpoint_root(spark)
-    if base is None:
-        raise RuntimeError("no checkpoint folder is set: configure spark.checkpoint.dir "
-                           "or SparkContext.setCheckpointDir to a shared location")
+    base = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return os.path.join(base, "ccdaspark", job, uuid.uuid4().hex)
 
 
