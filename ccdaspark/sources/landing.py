@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 # The current document set in SQL (DuckDB dialect), over a view named ccda_documents.
 DOCUMENT_CURRENT_SQL = """
-SELECT doc_path,
-       arg_max(xml, (received_at, xml IS NOT NULL, coalesce(xml, ''))) AS xml,
-       max(received_at) AS received_at,
-       arg_max(source_system, (received_at, xml IS NOT NULL, coalesce(xml, ''))) AS source_system,
-       count(*) AS version_count
-FROM ccda_documents
-GROUP BY doc_path
+SELECT doc_path, xml, received_at, source_system, version_count
+FROM (SELECT doc_path, xml, received_at, source_system,
+             count(*) OVER (PARTITION BY doc_path) AS version_count,
+             row_number() OVER (PARTITION BY doc_path
+                                ORDER BY received_at DESC, xml DESC NULLS LAST) AS version_rank
+      FROM ccda_documents)
+WHERE version_rank = 1
 """
 
 
