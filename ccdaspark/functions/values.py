@@ -3,7 +3,8 @@
 A blood-pressure style value is read only when the whole text is optional non-digits, one number
 (digits, optionally a point and more digits) and optional non-digits, so '142 mm[Hg]' is 142 while
 '130/80' (two numbers) and 'NA' are NULL rather than a guess. A BMI value drops every 'kg/m2', trims
-and reads what is left as a number.
+and reads what is left as a plain decimal number
+(so 'NaN', 'Infinity' or a typed literal such as '27d' are NULL, not numbers).
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from ccdaspark.functions.text import strip_ws
 
 _ONE_NUMBER = r"^\D*(\d+(?:\.\d+)?)\D*$"
+# A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def bp_value(text: Column) -> Column:
@@ -23,4 +26,5 @@ def bp_value(text: Column) -> Column:
 
 def bmi_value(text: Column) -> Column:
     """A BMI reading with its 'kg/m2' unit removed; NULL when the rest is not a number."""
-    return strip_ws(F.replace(text, F.lit("kg/m2"), F.lit(""))).try_cast("double")
+    rest = strip_ws(F.replace(text, F.lit("kg/m2"), F.lit("")))
+    return F.when(rest.rlike(_DECIMAL), rest.try_cast("double"))

@@ -8,6 +8,7 @@ everything else with Spark; see the operator modules for what each step does.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from ccdaspark.functions.values import bp_value
 from ccdaspark.operators import (clinical, guideline, identity, patients, population, quality, reports,
                                  sections, vitals)
 from ccdaspark.sources import drug_sheet
+from ccdaspark.sources.sink import write_table
+from ccdaspark.sources.tables import work_dir
 
 
 # Landing and ingest -----------------------------------------------------------------------------
@@ -264,8 +267,10 @@ def treatment_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return guideline.treatment_route(Corpus(spark, data_dir).assessed)
 
 
-def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Corpus(spark, data_dir).recommendations
+def recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every fired rule of every patient, written as the recommendations table and read back."""
+    out_dir = out_dir or work_dir(spark, "recommendations")
+    return write_table(Corpus(spark, data_dir).recommendations, os.path.join(out_dir, "recommendations"))
 
 
 def untreated_hypertensives(spark: SparkSession, data_dir: str) -> DataFrame:
