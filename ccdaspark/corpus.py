@@ -2,8 +2,8 @@
 
 `Corpus` wires the operators together. Each derived DataFrame is memoized, so a query that uses,
 say, problems and medications reuses one parsed-document DataFrame. The parsed documents are
-materialized once (checkpointed to the session's shared checkpoint folder when one is set,
-otherwise persisted): Catalyst copies an aliased `from_xml` into filters pushed below it, and
+materialized once (written as Parquet under the session's shared checkpoint folder when one is
+set, otherwise persisted): Catalyst copies an aliased `from_xml` into filters pushed below it, and
 without the barrier every branch of a query would parse every document again.
 """
 
@@ -18,13 +18,22 @@ from pyspark.sql import functions as F
 
 from ccdaspark.operators import cda, clinical, guideline, patients, reports, sections, vitals
 from ccdaspark.sources import drug_sheet, landing
-from ccdaspark.sources.tables import DRUG_SHEET, LANDING, SECTION_TITLES, checkpoint_root, read_table
+from ccdaspark.sources.tables import DRUG_SHEET, LANDING, SECTION_TITLES, checkpoint_root, read_table, work_dir
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once: a reliable checkpoint when the session has a checkpoint folder, else a persist."""
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "parsed") -> DataFrame:
+    """Compute `df` once and return a DataFrame over the result.
+
+    With a shared checkpoint folder (`spark.checkpoint.dir`), the result is written there as a Parquet
+    table and read back: lineage is cut, so a lost executor never re-parses documents, and every later
+    branch reads only the columns it needs (a checkpointed RDD is always read whole). Without one,
+    the result is persisted in memory and on disk.
+    """
+    spark = df.sparkSession
+    if checkpoint_root(spark):
+        path = work_dir(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -209,12 +218,12 @@ class Corpus:
     # Guideline -----------------------------------------------------------------------------
 
     @cached_property
-    def goal_status(self) -> DataFrame:
-        return guideline.bp_goal_status(self.features)
+    def assessed(self) -> DataFrame:
+        return guideline.assessment_input(self.features)
 
     @cached_property
-    def assessed(self) -> DataFrame:
-        return guideline.assessment_input(self.features, self.goal_status)
+    def goal_status(self) -> DataFrame:
+        return guideline.bp_goal_status(self.assessed)
 
     @cached_property
     def recommendations(self) -> DataFrame:

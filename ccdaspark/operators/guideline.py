@@ -15,17 +15,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bp_goal_status(features: DataFrame) -> DataFrame:
-    """Goal per patient (130/80 for age 65 and over or high risk, else 120/80) and the latest reading's status."""
+def goal_columns() -> dict[str, Column]:
+    """Goal and status terms over the feature columns: 130/80 for age 65 and over or high risk, else 120/80.
+
+    A NULL age counts as under 65. `at_goal` and `stage2` are NULL when the patient has no reading.
+    """
     high_risk = F.col("hx_cvd") | F.col("hx_dm") | F.col("hx_ckd")
     older = F.coalesce(F.col("age_years") >= 65, F.lit(False))
     sbp_goal = F.when(older | high_risk, F.lit(130)).otherwise(F.lit(120))
     dbp_goal = F.lit(80)
-    at_goal = (F.col("sbp") < sbp_goal) & (F.col("dbp") < dbp_goal)
-    stage2 = ((F.col("sbp") - sbp_goal) >= 20) | ((F.col("dbp") - dbp_goal) >= 10)
-    return features.select(
-        "pt_id", "sbp", "dbp", high_risk.alias("high_risk"), sbp_goal.alias("sbp_goal"),
-        dbp_goal.alias("dbp_goal"), at_goal.alias("at_goal"), stage2.alias("stage2"))
+    return {
+        "high_risk": high_risk,
+        "sbp_goal": sbp_goal,
+        "dbp_goal": dbp_goal,
+        "at_goal": (F.col("sbp") < sbp_goal) & (F.col("dbp") < dbp_goal),
+        "stage2": ((F.col("sbp") - sbp_goal) >= 20) | ((F.col("dbp") - dbp_goal) >= 10),
+    }
+
+
+def assessment_input(features: DataFrame) -> DataFrame:
+    """Features with the goal and status columns added: the one-row-per-patient input of the rules.
+
+    A plain projection of the feature row, so the feature plan is computed once and not joined to itself.
+    """
+    return features.select("*", *[c.alias(name) for name, c in goal_columns().items()])
+
+
+def bp_goal_status(assessed: DataFrame) -> DataFrame:
+    """Per patient: latest reading, goal, and whether the reading is at goal or at stage 2."""
+    return assessed.select("pt_id", "sbp", "dbp", "high_risk", "sbp_goal", "dbp_goal", "at_goal", "stage2")
 
 
 @dataclass(frozen=True)
@@ -111,12 +129,6 @@ GROUPS = {
 }
 
 
-def assessment_input(features: DataFrame, status: DataFrame) -> DataFrame:
-    """Features joined with goal status: the one-row-per-patient input of the rules."""
-    return features.join(status.select("pt_id", "sbp_goal", "dbp_goal", "at_goal", "stage2", "high_risk"),
-                         "pt_id")
-
-
 def fired_rules(assessed: DataFrame, rules: list[Rule] = RULES) -> Column:
     """Array of (rule_no, rule_code) structs for every rule that fires, in rule order."""
     t = _terms(F.col)

@@ -77,15 +77,18 @@ def complete_readings(pivot_full: DataFrame) -> DataFrame:
 
 
 def latest_bp(pivot_full: DataFrame) -> DataFrame:
-    latest = complete_readings(pivot_full).groupBy("pt_id").agg(
-        F.max_by(F.struct("obs_ts", "sbp", "dbp"), "obs_ts").alias("r"))
-    return latest.select("pt_id", "r.obs_ts", "r.sbp", "r.dbp")
+    """The complete reading with the greatest time per patient.
+
+    Times are unique per patient in the pivot, so `max_by` of each value picks one row. Each buffer
+    is a fixed-width (value, time) pair, which keeps the aggregate hash-based and map-side.
+    """
+    return complete_readings(pivot_full).groupBy("pt_id").agg(
+        F.max("obs_ts").alias("obs_ts"), F.max_by("sbp", "obs_ts").alias("sbp"), F.max_by("dbp", "obs_ts").alias("dbp"))
 
 
 def latest_bmi(bmi_full: DataFrame) -> DataFrame:
-    latest = bmi_full.where(F.col("n_bmi") > 0).groupBy("pt_id").agg(
-        F.max_by(F.struct("obs_ts", "bmi"), "obs_ts").alias("r"))
-    return latest.select("pt_id", "r.obs_ts", "r.bmi")
+    return bmi_full.where(F.col("n_bmi") > 0).groupBy("pt_id").agg(
+        F.max("obs_ts").alias("obs_ts"), F.max_by("bmi", "obs_ts").alias("bmi"))
 
 
 def bp_history(pivot_full: DataFrame) -> DataFrame:
@@ -104,16 +107,16 @@ def bp_range(pivot_full: DataFrame) -> DataFrame:
 
 def patient_bp_change(pivot_full: DataFrame) -> DataFrame:
     """Change between the first and the latest complete reading, for patients with at least two."""
-    point = F.struct("obs_ts", "sbp", "dbp")
     agg = complete_readings(pivot_full).groupBy("pt_id").agg(
-        F.min_by(point, "obs_ts").alias("f"), F.max_by(point, "obs_ts").alias("l"), F.count(F.lit(1)).alias("n"))
+        F.min("obs_ts").alias("first_ts"), F.min_by("sbp", "obs_ts").alias("first_sbp"),
+        F.min_by("dbp", "obs_ts").alias("first_dbp"),
+        F.max("obs_ts").alias("last_ts"), F.max_by("sbp", "obs_ts").alias("last_sbp"),
+        F.max_by("dbp", "obs_ts").alias("last_dbp"), F.count(F.lit(1)).alias("n"))
     return agg.where(F.col("n") >= 2).select(
-        "pt_id",
-        F.col("f.obs_ts").alias("first_ts"), F.col("f.sbp").alias("first_sbp"), F.col("f.dbp").alias("first_dbp"),
-        F.col("l.obs_ts").alias("last_ts"), F.col("l.sbp").alias("last_sbp"), F.col("l.dbp").alias("last_dbp"),
-        (F.col("l.sbp") - F.col("f.sbp")).alias("sbp_change"),
-        (F.col("l.dbp") - F.col("f.dbp")).alias("dbp_change"),
-        whole_days(F.col("f.obs_ts"), F.col("l.obs_ts")).cast("int").alias("days"),
+        "pt_id", "first_ts", "first_sbp", "first_dbp", "last_ts", "last_sbp", "last_dbp",
+        (F.col("last_sbp") - F.col("first_sbp")).alias("sbp_change"),
+        (F.col("last_dbp") - F.col("first_dbp")).alias("dbp_change"),
+        whole_days(F.col("first_ts"), F.col("last_ts")).cast("int").alias("days"),
     )
 
 

@@ -94,11 +94,11 @@ def refresh_state(spark: SparkSession, state_dir: str, new_rows: DataFrame, drug
     ingest = read_published(spark, os.path.join(state_dir, "ingest"))
     assessment = read_published(spark, os.path.join(state_dir, "assessment"))
 
-    merged = materialize(landing.merge_current(current, new_rows))
+    merged = materialize(landing.merge_current(current, new_rows), "merged_current")
     old_ids = current.select("doc_path", _version_id(current).alias("old_v"))
     changed = merged.join(old_ids, "doc_path", "left").where(
         F.col("old_v").isNull() | (F.col("old_v") != _version_id(merged))).drop("old_v")
-    parsed = materialize(cda.parse_documents(changed).select("doc_path", "pt_id"))
+    parsed = materialize(cda.parse_documents(changed).select("doc_path", "pt_id"), "changed_ingest")
     new_ingest = ingest.join(changed.select("doc_path"), "doc_path", "left_anti").unionByName(parsed)
 
     affected = ingest.join(changed.select("doc_path"), "doc_path").select("pt_id") \

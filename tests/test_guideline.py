@@ -24,9 +24,8 @@ def patient(pid, age, sbp, dbp, black=False, **flags):
 
 
 def assess(spark, rows):
-    features = spark.createDataFrame(rows, SCHEMA)
-    status = guideline.bp_goal_status(features)
-    return status, guideline.assessment_input(features, status)
+    assessed = guideline.assessment_input(spark.createDataFrame(rows, SCHEMA))
+    return guideline.bp_goal_status(assessed), assessed
 
 
 def codes(spark, rows, group=None):
