@@ -67,3 +67,14 @@ def drug_terms(table: DataFrame, drug_class: str | None = None, keep_class: bool
 def diuretic_terms(table: DataFrame) -> DataFrame:
     """Search terms of the diuretic class only (class compared exactly, case and spaces included)."""
     return drug_terms(table, DIURETIC_CLASS)
+
+
+def read_drug_sheet_csv(spark, path: str) -> DataFrame:
+    """Read the drug spreadsheet saved as CSV with a header row; every column is text.
+
+    The columns keep the sheet's order, so `drug_class_table` can drop the last one as for the table
+    form. A `sheet_row` number is added in front from the file position of each row.
+    """
+    sheet = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    numbered = sheet.withColumn("sheet_row", F.monotonically_increasing_id() + 1)
+    return numbered.select("sheet_row", *sheet.columns)

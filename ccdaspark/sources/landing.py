@@ -63,3 +63,23 @@ def merge_current(current: DataFrame, landed: DataFrame) -> DataFrame:
         .agg(F.max_by(keep, version_key(both)).alias("v"), F.sum("n").alias("version_count"))
         .select("doc_path", "v.xml", "v.received_at", "v.source_system", "version_count")
     )
+
+
+def read_document_folder(spark, path: str, source_system: str | None = None,
+                         recursive: bool = False) -> DataFrame:
+    """Read a folder of XML files as landing rows: one row per file, the whole file as `xml`.
+
+    `doc_path` is the file's path, `received_at` its modification time (no time zone) and
+    `source_system` the given name or NULL. Only files directly in the folder are read unless
+    `recursive` is set. Files are read whole, so one document must fit in a task; they are not split.
+    """
+    reader = spark.read
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    files = reader.text(path, wholetext=True)
+    return files.select(
+        F.col("_metadata.file_path").alias("doc_path"),
+        F.col("value").alias("xml"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.lit(source_system).cast("string").alias("source_system"),
+    )
