@@ -200,7 +200,7 @@ class Corpus:
 
     @cached_property
     def condition_flags(self) -> DataFrame:
-        return patients.condition_flags(self.patient_ids, self.problems)
+        return patients.condition_flags(self.documents, self.problems)
 
     @cached_property
     def medication_flag(self) -> DataFrame:
@@ -208,12 +208,13 @@ class Corpus:
 
     @cached_property
     def medication_use(self) -> DataFrame:
-        return patients.medication_use(self.patient_ids, self.medication_flag)
+        return patients.medication_use(self.documents, self.medication_flag)
 
     @cached_property
     def features(self) -> DataFrame:
-        return patients.patient_features(self.patient_ids, self.demographics, self.condition_flags,
-                                         self.medication_use, self.latest_bp, self.latest_bmi)
+        return patients.patient_features(self.documents, self.demographics, self.problems, self.medication_flag,
+                                         vitals.complete_readings(self.bp_pivot_full),
+                                         vitals.bmi_candidates(self.bmi_pivot_full))
 
     # Guideline -----------------------------------------------------------------------------
 
@@ -249,17 +250,15 @@ class Corpus:
 
     @cached_property
     def card(self) -> DataFrame:
-        return reports.patient_card(self.patient_ids, self.profile, self.bp_history, self.bp_range,
-                                    self.comorbidities, self.antihypertensives, self.bp_summary,
-                                    self.recommendations)
+        return reports.patient_card(self.assessed, self.profile, vitals.bp_chart(self.bp_pivot_full),
+                                    reports.antihypertensive_lists(self.medication_flag))
 
     @cached_property
     def assessment(self) -> DataFrame:
-        """Per patient: latest reading, goal, and the fired rule codes joined in order."""
-        recs = self.recommendations.groupBy("pt_id").agg(
-            F.sort_array(F.collect_list(F.struct("seq", "rule_code"))).alias("r"))
-        return self.goal_status.join(recs, "pt_id", "left").select(
+        """Per patient: latest reading, goal, and the fired rule codes joined in order (a projection)."""
+        fired = guideline.fired_rules(self.assessed)
+        return self.assessed.select(
             "pt_id", "sbp", "dbp", "sbp_goal", "dbp_goal", "at_goal",
-            F.when(F.col("r").isNull(), F.lit(0)).otherwise(F.size("r")).cast("int").alias("rule_count"),
-            F.coalesce(F.array_join(F.transform("r", lambda x: x["rule_code"]), ","), F.lit("")).alias("rule_codes"),
+            F.size(fired).cast("int").alias("rule_count"),
+            F.array_join(F.transform(fired, lambda r: r["rule_code"]), ",").alias("rule_codes"),
         )

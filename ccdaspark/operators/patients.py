@@ -72,33 +72,72 @@ def patient_profile(demographics: DataFrame) -> DataFrame:
         "age_years", "gender", "race")
 
 
-def _has(words: list[str]) -> Column:
+def _hit(words: list[str]) -> Column:
+    """Whether this problem row's description contains any of `words`, ignoring case; never NULL."""
     text = F.lower(F.col("description"))
     hit = F.lit(False)
     for w in words:
         hit = hit | F.coalesce(text.contains(w.lower()), F.lit(False))
-    return F.bool_or(hit)
+    return hit
 
 
-def condition_flags(ids: DataFrame, problems: DataFrame, keywords: dict[str, list[str]] = KEYWORDS) -> DataFrame:
-    """History flags per patient from every problem-list row of every accepted document.
-
-    Keyword hits are aggregated per patient first; flags combine per patient, so the parts of a
-    combined flag may come from different rows. Patients without problem rows get all-false flags.
-    """
-    hits = problems.groupBy("pt_id").agg(*[_has(w).alias(k) for k, w in keywords.items()])
-    joined = ids.join(hits, "pt_id", "left")
-    h = {k: F.coalesce(F.col(k), F.lit(False)) for k in keywords}
+def _flags_from_hits(h: dict[str, Column]) -> list[Column]:
+    """The ten history flags from per-patient keyword hits (each already coalesced to a boolean)."""
     hx_ua = h["unstable_angina"]
     hx_sihd = h["angina"] & ~hx_ua
     hx_mi = h["mi"]
     hx_hf = h["hf"]
-    return joined.select(
-        "pt_id",
+    return [
         h["htn"].alias("hx_htn"), hx_ua.alias("hx_ua"), hx_sihd.alias("hx_sihd"), hx_mi.alias("hx_mi"),
         h["stroke"].alias("hx_stktia"), (hx_sihd | hx_ua | hx_mi).alias("hx_cvd"), hx_hf.alias("hx_hf"),
         (hx_hf & h["preserved"]).alias("hx_hfpef"), h["dm"].alias("hx_dm"), h["ckd"].alias("hx_ckd"),
-    )
+    ]
+
+
+def _med_row_flags(flagged: DataFrame) -> dict[str, Column]:
+    name = F.lower(F.col("generic_name"))
+    return {
+        "on_htn_meds": F.col("htn_med"),
+        "on_diuretics": F.col("diuretic"),
+        "on_dm_meds": F.coalesce(name.contains("metformin"), F.lit(False)),
+        "on_statin": F.coalesce(name.contains("statin"), F.lit(False)),
+    }
+
+
+MED_COLUMNS = ["on_htn_meds", "on_diuretics", "on_dm_meds", "on_statin"]
+
+_STACK_TYPES = {
+    **{f"kw_{k}": "boolean" for k in KEYWORDS},
+    **{c: "boolean" for c in MED_COLUMNS},
+    "bp_ts": "timestamp_ntz", "sbp": "double", "dbp": "double", "bmi_ts": "timestamp_ntz", "bmi": "double",
+}
+
+
+def _stack(parts: list[tuple[DataFrame, dict[str, Column]]], types: dict[str, str]) -> DataFrame:
+    """Rows of several per-patient inputs in one schema: each part fills its own columns, the rest NULL."""
+    out = None
+    for df, cols in parts:
+        sel = df.select("pt_id", *[
+            (cols[c] if c in cols else F.lit(None)).cast(t).alias(c) for c, t in types.items()])
+        out = sel if out is None else out.unionByName(sel)
+    return out
+
+
+def _any(c: str) -> Column:
+    return F.coalesce(F.bool_or(c), F.lit(False))
+
+
+def condition_flags(docs: DataFrame, problems: DataFrame, keywords: dict[str, list[str]] = KEYWORDS) -> DataFrame:
+    """History flags per patient from every problem-list row of every accepted document.
+
+    Patient ids and problem rows are stacked and grouped once by `pt_id`, so there is one shuffle of
+    map-side partial results and no join. Flags combine per patient, so the parts of a combined
+    flag may come from different rows. Patients without problem rows get all-false flags.
+    """
+    types = {f"kw_{k}": "boolean" for k in keywords}
+    stacked = _stack([(docs, {}), (problems, {f"kw_{k}": _hit(w) for k, w in keywords.items()})], types)
+    hits = stacked.groupBy("pt_id").agg(*[_any(f"kw_{k}").alias(k) for k in keywords])
+    return hits.select("pt_id", *_flags_from_hits({k: F.col(k) for k in keywords}))
 
 
 def term_flags(drug_table: DataFrame) -> DataFrame:
@@ -118,36 +157,48 @@ def medication_flag(meds: DataFrame, drug_table: DataFrame) -> DataFrame:
     )
 
 
-def medication_use(ids: DataFrame, flagged: DataFrame) -> DataFrame:
-    name = F.lower(F.col("generic_name"))
-    use = flagged.groupBy("pt_id").agg(
-        F.bool_or("htn_med").alias("on_htn_meds"),
-        F.bool_or("diuretic").alias("on_diuretics"),
-        F.bool_or(F.coalesce(name.contains("metformin"), F.lit(False))).alias("on_dm_meds"),
-        F.bool_or(F.coalesce(name.contains("statin"), F.lit(False))).alias("on_statin"),
-    )
-    cols = ["on_htn_meds", "on_diuretics", "on_dm_meds", "on_statin"]
-    return ids.join(use, "pt_id", "left").select(
-        "pt_id", *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in cols])
+def medication_use(docs: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Per patient: any antihypertensive, diuretic, metformin or statin among all listed medications."""
+    types = {c: "boolean" for c in MED_COLUMNS}
+    stacked = _stack([(docs, {}), (flagged, _med_row_flags(flagged))], types)
+    return stacked.groupBy("pt_id").agg(*[_any(c).alias(c) for c in MED_COLUMNS])
 
 
 def is_black(race: Column) -> Column:
     return F.coalesce(race.contains("Black") | race.contains("African"), F.lit(False))
 
 
-def patient_features(ids: DataFrame, demographics: DataFrame, flags: DataFrame, use: DataFrame,
-                     latest_bp: DataFrame, latest_bmi: DataFrame) -> DataFrame:
-    """One wide row per patient: age, race, history flags, medication use and latest readings."""
+def patient_features(docs: DataFrame, demographics: DataFrame, problems: DataFrame, flagged: DataFrame,
+                     bp_candidates: DataFrame, bmi_candidates: DataFrame,
+                     keywords: dict[str, list[str]] = KEYWORDS) -> DataFrame:
+    """One wide row per patient: age, race, history flags, medication use and latest readings.
+
+    Patient ids, problem rows, medication rows and complete BP and BMI readings are stacked in one
+    schema and grouped once by `pt_id`: keyword and medication hits with `bool_or`, the latest
+    readings with `max_by` over their times (times are unique per patient in the pivots). Every
+    aggregate buffer is fixed-width, so the group-by stays hash-based and combines map-side; a
+    patient holding a large share of all documents sends one partial row per partition. Only the
+    demographics row (already one per patient) is joined afterwards.
+    """
+    stacked = _stack([
+        (docs, {}),
+        (problems, {f"kw_{k}": _hit(w) for k, w in keywords.items()}),
+        (flagged, _med_row_flags(flagged)),
+        (bp_candidates, {"bp_ts": F.col("obs_ts"), "sbp": F.col("sbp"), "dbp": F.col("dbp")}),
+        (bmi_candidates, {"bmi_ts": F.col("obs_ts"), "bmi": F.col("bmi")}),
+    ], _STACK_TYPES)
+    per_patient = stacked.groupBy("pt_id").agg(
+        *[_any(f"kw_{k}").alias(k) for k in keywords],
+        *[_any(c).alias(c) for c in MED_COLUMNS],
+        F.max("bp_ts").alias("bp_ts"), F.max_by("sbp", "bp_ts").alias("sbp"), F.max_by("dbp", "bp_ts").alias("dbp"),
+        F.max_by("bmi", "bmi_ts").alias("bmi"),
+    )
     demo = demographics.select("pt_id", "age_years", "race")
-    bp = latest_bp.select("pt_id", "sbp", "dbp", F.col("obs_ts").alias("bp_ts"))
-    bmi = latest_bmi.select("pt_id", "bmi")
-    joined = ids.join(demo, "pt_id", "left").join(flags, "pt_id", "left").join(use, "pt_id", "left") \
-        .join(bp, "pt_id", "left").join(bmi, "pt_id", "left")
-    bools = FLAG_COLUMNS + ["on_htn_meds", "on_diuretics", "on_dm_meds", "on_statin"]
+    joined = per_patient.join(demo, "pt_id", "left")
     return joined.select(
         "pt_id", "age_years", "race", is_black(F.col("race")).alias("is_black"),
-        *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in bools],
-        "sbp", "dbp", "bp_ts", "bmi",
+        *_flags_from_hits({k: F.col(k) for k in keywords}),
+        *MED_COLUMNS, "sbp", "dbp", "bp_ts", "bmi",
     )
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ccdaspark.operators.guideline import fired_rules
+
 # Card label of each history flag, in card order.
 FLAG_LABELS = [
     ("hx_htn", "Hypertension"),
@@ -27,18 +29,26 @@ SOCIAL_HISTORY = "None identified pertinent to guideline"
 HISTORY_TYPE = "array<struct<obs_ts:timestamp_ntz,sbp:double,dbp:double,month_label:string>>"
 
 
+def comorbidity_labels() -> Column:
+    """Card labels of the true history flags, in card order; empty when none is true."""
+    return F.array_compact(F.array(*[F.when(F.col(f), F.lit(label)) for f, label in FLAG_LABELS]))
+
+
 def comorbidity_list(flags: DataFrame) -> DataFrame:
-    labels = F.array_compact(F.array(*[F.when(F.col(f), F.lit(label)) for f, label in FLAG_LABELS]))
-    return flags.select("pt_id", labels.alias("labels"))
+    return flags.select("pt_id", comorbidity_labels().alias("labels"))
 
 
-def current_antihypertensives(ids: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Per patient, 'name strength' of each antihypertensive row, in document and row order; NULL if none."""
+def antihypertensive_lists(flagged: DataFrame) -> DataFrame:
+    """Per patient with at least one antihypertensive row, 'name strength' of each, in document and row order."""
     label = F.concat(F.lower("generic_name"), F.lit(" "), F.coalesce("strength", F.lit("")))
     item = F.struct("doc_path", "table_no", "row_no", label.alias("label"))
-    meds = flagged.where("htn_med").groupBy("pt_id").agg(F.sort_array(F.collect_list(item)).alias("items")) \
+    return flagged.where("htn_med").groupBy("pt_id").agg(F.sort_array(F.collect_list(item)).alias("items")) \
         .select("pt_id", F.transform("items", lambda x: x["label"]).alias("meds"))
-    return ids.join(meds, "pt_id", "left")
+
+
+def current_antihypertensives(ids: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Per patient, 'name strength' of each antihypertensive row, in document and row order; NULL if none."""
+    return ids.join(antihypertensive_lists(flagged), "pt_id", "left")
 
 
 def bp_text(x: Column) -> Column:
@@ -46,36 +56,42 @@ def bp_text(x: Column) -> Column:
     return F.regexp_replace(F.format_string("%.1f", F.round(x, 1)), r"\.0$", "")
 
 
-def bp_summary(status: DataFrame) -> DataFrame:
+def bp_summary_columns() -> dict[str, Column]:
+    """Current blood pressure and goal as 'systolic/diastolic' text, over goal-status columns."""
     current = F.when(F.col("sbp").isNotNull() & F.col("dbp").isNotNull(),
                      F.concat(bp_text(F.col("sbp")), F.lit("/"), bp_text(F.col("dbp"))))
     goal = F.concat(F.col("sbp_goal").cast("string"), F.lit("/"), F.col("dbp_goal").cast("string"))
-    return status.select("pt_id", current.alias("current_bp"), goal.alias("bp_goal"))
+    return {"current_bp": current, "bp_goal": goal}
 
 
-def patient_card(ids: DataFrame, profile: DataFrame, history: DataFrame, ranges: DataFrame,
-                 comorbidities: DataFrame, drugs: DataFrame, summary: DataFrame,
-                 recs: DataFrame) -> DataFrame:
-    """One card row per patient."""
-    rec_lists = recs.groupBy("pt_id").agg(
-        F.sort_array(F.collect_list(F.struct("seq", "rule_code"))).alias("r")).select(
-        "pt_id", F.transform("r", lambda x: x["rule_code"]).alias("recommendations"))
+def bp_summary(status: DataFrame) -> DataFrame:
+    return status.select("pt_id", *[c.alias(n) for n, c in bp_summary_columns().items()])
+
+
+def patient_card(assessed: DataFrame, profile: DataFrame, chart: DataFrame, drugs: DataFrame) -> DataFrame:
+    """One card row per patient.
+
+    `assessed` is the one-row-per-patient rule input (features with goal and status), so the
+    comorbidity labels, the BP and goal text and the fired rule codes are projections of it. Only
+    the heading (demographics), the chart (history and range) and the drug list are joined, each
+    already one row per patient.
+    """
+    base = assessed.select(
+        "pt_id",
+        comorbidity_labels().alias("comorbidities"),
+        *[c.alias(n) for n, c in bp_summary_columns().items()],
+        F.transform(fired_rules(assessed), lambda r: r["rule_code"]).alias("recommendations"),
+    )
     card = (
-        ids.join(profile.select("pt_id", "full_name", "age_years", "gender"), "pt_id", "left")
-        .join(history.select("pt_id", "history"), "pt_id", "left")
-        .join(ranges, "pt_id", "left")
-        .join(comorbidities.withColumnRenamed("labels", "comorbidities"), "pt_id", "left")
-        .join(drugs.withColumnRenamed("meds", "antihypertensives"), "pt_id", "left")
-        .join(summary, "pt_id", "left")
-        .join(rec_lists, "pt_id", "left")
+        base.join(profile.select("pt_id", "full_name", "age_years", "gender"), "pt_id", "left")
+        .join(chart.select("pt_id", "history", "bp_low", "bp_high"), "pt_id", "left")
+        .join(drugs.select("pt_id", F.col("meds").alias("antihypertensives")), "pt_id", "left")
     )
     return card.select(
         "pt_id", "full_name", "age_years", "gender",
         F.coalesce("history", F.array().cast(HISTORY_TYPE)).alias("history"),
         "bp_low", "bp_high", F.lit(SOCIAL_HISTORY).alias("social_history"),
-        F.coalesce("comorbidities", F.array().cast("array<string>")).alias("comorbidities"),
-        "antihypertensives", "current_bp", "bp_goal",
-        F.coalesce("recommendations", F.array().cast("array<string>")).alias("recommendations"),
+        "comorbidities", "antihypertensives", "current_bp", "bp_goal", "recommendations",
     )
 
 

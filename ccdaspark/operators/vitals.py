@@ -86,17 +86,33 @@ def latest_bp(pivot_full: DataFrame) -> DataFrame:
         F.max("obs_ts").alias("obs_ts"), F.max_by("sbp", "obs_ts").alias("sbp"), F.max_by("dbp", "obs_ts").alias("dbp"))
 
 
+def bmi_candidates(bmi_full: DataFrame) -> DataFrame:
+    """BMI pivot rows backed by at least one real BMI value (a fill is not a value)."""
+    return bmi_full.where(F.col("n_bmi") > 0).select("pt_id", "obs_ts", "bmi")
+
+
 def latest_bmi(bmi_full: DataFrame) -> DataFrame:
-    return bmi_full.where(F.col("n_bmi") > 0).groupBy("pt_id").agg(
+    return bmi_candidates(bmi_full).groupBy("pt_id").agg(
         F.max("obs_ts").alias("obs_ts"), F.max_by("bmi", "obs_ts").alias("bmi"))
 
 
-def bp_history(pivot_full: DataFrame) -> DataFrame:
-    """Each patient's complete readings ordered by time, with a 'yyyy-MM' label for charting."""
+def bp_chart(pivot_full: DataFrame) -> DataFrame:
+    """Per patient, the complete readings ordered by time and the chart range, in one aggregate.
+
+    `history` holds struct(obs_ts, sbp, dbp, month_label) sorted by time, with a 'yyyy-MM' label;
+    `bp_low` is the lowest diastolic minus 20 and `bp_high` the highest systolic plus 20.
+    """
     point = F.struct(
         "obs_ts", "sbp", "dbp", F.date_format("obs_ts", "yyyy-MM").alias("month_label"))
-    hist = complete_readings(pivot_full).groupBy("pt_id").agg(F.sort_array(F.collect_list(point)).alias("history"))
-    return hist.select("pt_id", F.size("history").alias("n_readings"), "history")
+    chart = complete_readings(pivot_full).groupBy("pt_id").agg(
+        F.sort_array(F.collect_list(point)).alias("history"),
+        (F.min("dbp") - 20).alias("bp_low"), (F.max("sbp") + 20).alias("bp_high"))
+    return chart.select("pt_id", F.size("history").alias("n_readings"), "history", "bp_low", "bp_high")
+
+
+def bp_history(pivot_full: DataFrame) -> DataFrame:
+    """Each patient's complete readings ordered by time, with a 'yyyy-MM' label for charting."""
+    return bp_chart(pivot_full).select("pt_id", "n_readings", "history")
 
 
 def bp_range(pivot_full: DataFrame) -> DataFrame:

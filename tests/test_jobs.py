@@ -204,3 +204,43 @@ def test_percentiles_are_actual_values_near_the_rank(spark, small_dir):
             rank = math.ceil(q * len(values))
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert any(abs(k - rank) <= max(1, 0.01 * len(values)) for k in ranks)
+
+
+def test_card_agrees_with_the_standalone_queries(spark, small_dir):
+    c = Corpus(spark, small_dir)
+    card = {r["pt_id"]: r for r in c.card.collect()}
+    ids = {r["pt_id"] for r in c.patient_ids.collect()}
+    assert set(card) == ids
+    profile = {r["pt_id"]: r for r in c.profile.collect()}
+    history = {r["pt_id"]: r["history"] for r in c.bp_history.collect()}
+    ranges = {r["pt_id"]: (r["bp_low"], r["bp_high"]) for r in c.bp_range.collect()}
+    labels = {r["pt_id"]: r["labels"] for r in c.comorbidities.collect()}
+    meds = {r["pt_id"]: r["meds"] for r in c.antihypertensives.collect()}
+    summary = {r["pt_id"]: (r["current_bp"], r["bp_goal"]) for r in c.bp_summary.collect()}
+    recs: dict[str, list] = {}
+    for r in c.recommendations.orderBy("pt_id", "seq").collect():
+        recs.setdefault(r["pt_id"], []).append(r["rule_code"])
+    for pid, row in card.items():
+        assert (row["full_name"], row["age_years"], row["gender"]) == \
+            (profile[pid]["full_name"], profile[pid]["age_years"], profile[pid]["gender"])
+        assert row["history"] == history.get(pid, [])
+        assert (row["bp_low"], row["bp_high"]) == ranges.get(pid, (None, None))
+        assert row["comorbidities"] == labels[pid]
+        assert row["antihypertensives"] == meds[pid]
+        assert (row["current_bp"], row["bp_goal"]) == summary[pid]
+        assert row["recommendations"] == recs.get(pid, [])
+        assert row["social_history"] == "None identified pertinent to guideline"
+
+
+def test_assessment_agrees_with_recommendations(spark, small_dir):
+    c = Corpus(spark, small_dir)
+    recs: dict[str, list] = {}
+    for r in c.recommendations.orderBy("pt_id", "seq").collect():
+        recs.setdefault(r["pt_id"], []).append(r["rule_code"])
+    status = {r["pt_id"]: r for r in c.goal_status.collect()}
+    for r in c.assessment.collect():
+        codes = recs.get(r["pt_id"], [])
+        assert r["rule_count"] == len(codes) and r["rule_codes"] == ",".join(codes)
+        s = status[r["pt_id"]]
+        assert (r["sbp"], r["dbp"], r["sbp_goal"], r["dbp_goal"], r["at_goal"]) == \
+            (s["sbp"], s["dbp"], s["sbp_goal"], s["dbp_goal"], s["at_goal"])
