@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ccdaspark.functions.text import norm_name, strip_ws
 from ccdaspark.operators.broadcast import broadcast_if_small
-from ccdaspark.operators.guideline import RULES
+from ccdaspark.operators.guideline import RULES, fired_rules
 from ccdaspark.operators.patients import FLAG_COLUMNS
 from ccdaspark.sources.drug_sheet import drug_terms
 
@@ -21,17 +21,24 @@ def age_group(age_years: Column) -> Column:
     return F.when(age_years.isNull(), "unknown").when(age_years >= 65, "65 and over").otherwise("under 65")
 
 
-def rule_fire_counts(recommendations: DataFrame, ids: DataFrame) -> DataFrame:
-    """Patients per rule for all 31 rules (0 when a rule never fires), and their share of all patients."""
-    spark = recommendations.sparkSession
-    population = ids.count()
-    rules = spark.createDataFrame([(r.no, r.code) for r in RULES], "rule_no int, rule_code string")
-    counts = recommendations.groupBy("rule_no").agg(F.countDistinct("pt_id").alias("patients"))
+def rule_fire_counts(assessed: DataFrame) -> DataFrame:
+    """Patients per rule for all 31 rules (0 when a rule never fires), and their share of all patients.
+
+    `assessed` has one row per patient, so one global aggregate counts the population and, per rule,
+    the patients whose fired-rule array holds it; the one-row result is unpivoted to a row per rule.
+    No shuffle by patient and no driver-side count are needed.
+    """
+    codes = F.transform(fired_rules(assessed), lambda r: r["rule_no"])
+    per_rule = [F.count_if(F.array_contains(F.col("codes"), F.lit(r.no))).alias(f"r{r.no}") for r in RULES]
+    totals = assessed.select(codes.alias("codes")).agg(F.count(F.lit(1)).alias("population"), *per_rule)
+    long = totals.unpivot("population", [f"r{r.no}" for r in RULES], "rule_key", "patients")
     # The rule list has 31 rows, a fixed bound, so it is joined as a broadcast.
-    out = F.broadcast(rules).join(counts, "rule_no", "left")
-    patients = F.coalesce(F.col("patients"), F.lit(0)).cast("bigint")
-    share = patients / F.lit(population) if population else F.lit(None).cast("double")
-    return out.select("rule_no", "rule_code", patients.alias("patients"), share.alias("share"))
+    rules = assessed.sparkSession.createDataFrame(
+        [(f"r{r.no}", r.no, r.code) for r in RULES], "rule_key string, rule_no int, rule_code string")
+    out = long.join(F.broadcast(rules), "rule_key")
+    share = F.when(F.col("population") > 0, F.col("patients") / F.col("population"))
+    return out.select("rule_no", "rule_code", F.col("patients").cast("bigint").alias("patients"),
+                      share.cast("double").alias("share"))
 
 
 def comorbidity_prevalence(flags: DataFrame) -> DataFrame:
@@ -42,10 +49,15 @@ def comorbidity_prevalence(flags: DataFrame) -> DataFrame:
     ).select("flag", "patients", (F.col("patients") / F.col("n")).alias("share"))
 
 
-def bp_control_by_group(features: DataFrame, status: DataFrame, demographics: DataFrame) -> DataFrame:
-    """Share of diagnosed hypertensive patients at goal, by age group, sex and race."""
-    pop = features.where("hx_htn").join(status.where(F.col("at_goal").isNotNull()).select("pt_id", "at_goal"),
-                                        "pt_id").join(demographics.select("pt_id", "gender"), "pt_id", "left")
+def bp_control_by_group(assessed: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Share of diagnosed hypertensive patients at goal, by age group, sex and race.
+
+    `assessed` already carries the flags, goal status, age and race of each patient; only sex is joined
+    from the one-row-per-patient demographics.
+    """
+    pop = assessed.where(F.col("hx_htn") & F.col("at_goal").isNotNull()).select(
+        "pt_id", "age_years", "race", "at_goal", "on_htn_meds").join(
+        demographics.select("pt_id", "gender"), "pt_id", "left")
     out = pop.groupBy(age_group(F.col("age_years")).alias("age_group"), "gender", "race").agg(
         F.count(F.lit(1)).alias("patients"),
         F.count(F.when(F.col("at_goal"), 1)).alias("at_goal_patients"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ccdaspark.corpus import Corpus, materialize
 from ccdaspark.operators import cda
+from ccdaspark.operators.broadcast import broadcast_if_small
 from ccdaspark.plans.extraction import write_clinical_tables, write_ingest
 from ccdaspark.sources import landing
 from ccdaspark.sources.sink import publish, read_published, write_table
@@ -89,20 +90,31 @@ def refresh_state(spark: SparkSession, state_dir: str, new_rows: DataFrame, drug
     changed when its kept version differs after the merge; affected patients are the old and new
     owners of changed documents. They are recomputed from all their current documents, everybody
     else is kept as written, and patients left without an accepted document disappear.
+
+    Only the paths named by new rows are merged and parsed; unchanged documents are copied into the
+    new version of the current table without a shuffle. The small sides (touched paths, changed
+    paths, affected patients) are broadcast after a size check and fall back to shuffle joins.
     """
     current = read_published(spark, os.path.join(state_dir, "current"))
     ingest = read_published(spark, os.path.join(state_dir, "ingest"))
     assessment = read_published(spark, os.path.join(state_dir, "assessment"))
 
-    merged = materialize(landing.merge_current(current, new_rows), "merged_current")
-    old_ids = current.select("doc_path", _version_id(current).alias("old_v"))
-    changed = merged.join(old_ids, "doc_path", "left").where(
-        F.col("old_v").isNull() | (F.col("old_v") != _version_id(merged))).drop("old_v")
+    # Only paths that received rows can change. Their old rows are picked with a (size-checked)
+    # broadcast of the touched paths, so the stored documents are never shuffled as a whole.
+    touched = broadcast_if_small(new_rows.select("doc_path").distinct())
+    old_touched = current.join(touched, "doc_path", "left_semi")
+    merged_touched = materialize(landing.merge_current(old_touched, new_rows), "merged_current")
+    merged = current.join(touched, "doc_path", "left_anti").unionByName(merged_touched)
+    old_ids = old_touched.select("doc_path", _version_id(old_touched).alias("old_v"))
+    changed = merged_touched.join(old_ids, "doc_path", "left").where(
+        F.col("old_v").isNull() | (F.col("old_v") != _version_id(merged_touched))).drop("old_v")
     parsed = materialize(cda.parse_documents(changed).select("doc_path", "pt_id"), "changed_ingest")
-    new_ingest = ingest.join(changed.select("doc_path"), "doc_path", "left_anti").unionByName(parsed)
+    changed_paths = broadcast_if_small(parsed.select("doc_path"))
+    new_ingest = ingest.join(changed_paths, "doc_path", "left_anti").unionByName(parsed)
 
-    affected = ingest.join(changed.select("doc_path"), "doc_path").select("pt_id") \
+    affected = ingest.join(changed_paths, "doc_path").select("pt_id") \
         .unionByName(parsed.select("pt_id")).where(F.col("pt_id").isNotNull()).distinct()
+    affected = broadcast_if_small(affected)
     their_docs = new_ingest.join(affected, "pt_id", "left_semi").select("doc_path")
     rows = merged.join(their_docs, "doc_path", "left_semi").drop("version_count")
     redo = Corpus(spark, landed=rows, drug_sheet_df=drug_sheet_df, as_of=as_of).assessment

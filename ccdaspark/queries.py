@@ -281,8 +281,7 @@ def untreated_hypertensives(spark: SparkSession, data_dir: str) -> DataFrame:
 # Population -----------------------------------------------------------------------------------
 
 def rule_fire_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = Corpus(spark, data_dir)
-    return population.rule_fire_counts(c.recommendations, c.patient_ids)
+    return population.rule_fire_counts(Corpus(spark, data_dir).assessed)
 
 
 def comorbidity_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +290,7 @@ def comorbidity_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bp_control_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Corpus(spark, data_dir)
-    return population.bp_control_by_group(c.features, c.goal_status, c.demographics)
+    return population.bp_control_by_group(c.assessed, c.demographics)
 
 
 def approx_bp_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

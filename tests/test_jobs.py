@@ -244,3 +244,32 @@ def test_assessment_agrees_with_recommendations(spark, small_dir):
         s = status[r["pt_id"]]
         assert (r["sbp"], r["dbp"], r["sbp_goal"], r["dbp_goal"], r["at_goal"]) == \
             (s["sbp"], s["dbp"], s["sbp_goal"], s["dbp_goal"], s["at_goal"])
+
+
+def test_population_reports_agree_with_patient_rows(spark, small_dir):
+    c = Corpus(spark, small_dir)
+    n = c.patient_ids.count()
+    by_rule: dict[int, set] = {}
+    for r in c.recommendations.collect():
+        by_rule.setdefault(r["rule_no"], set()).add(r["pt_id"])
+    counts = {r["rule_no"]: (r["rule_code"], r["patients"], r["share"]) for r in queries.rule_fire_counts(
+        spark, small_dir).collect()}
+    assert sorted(counts) == list(range(1, 32))
+    for no, (_, patients, share) in counts.items():
+        assert patients == len(by_rule.get(no, ()))
+        assert share == pytest.approx(patients / n)
+    feats = {r["pt_id"]: r for r in c.features.collect()}
+    status = {r["pt_id"]: r for r in c.goal_status.collect()}
+    gender = {r["pt_id"]: r["gender"] for r in c.demographics.collect()}
+    expected: dict[tuple, list] = {}
+    for pid, f in feats.items():
+        if f["hx_htn"] and status[pid]["at_goal"] is not None:
+            age = f["age_years"]
+            group = "unknown" if age is None else ("65 and over" if age >= 65 else "under 65")
+            e = expected.setdefault((group, gender.get(pid), f["race"]), [0, 0, 0])
+            e[0] += 1
+            e[1] += bool(status[pid]["at_goal"])
+            e[2] += bool(f["on_htn_meds"])
+    got = {(r["age_group"], r["gender"], r["race"]): [r["patients"], r["at_goal_patients"], r["on_meds_patients"]]
+           for r in queries.bp_control_by_group(spark, small_dir).collect()}
+    assert got == expected
