@@ -3,7 +3,8 @@
 Files land as rows `(doc_path, xml, received_at, source_system)`. The same path may land several
 times: exact repeats, and corrected versions with a later `received_at`. The current set keeps one
 row per path: the greatest `received_at` wins, and among rows tied on it the greatest `xml` (binary
-order, NULL lowest), so the merge is deterministic and idempotent whatever the input order.
+order, NULL lowest), then the greatest source name, so the merge is deterministic and idempotent
+whatever the input order.
 """
 
 from __future__ import annotations
@@ -17,19 +18,35 @@ SELECT doc_path, xml, received_at, source_system, version_count
 FROM (SELECT doc_path, xml, received_at, source_system,
              count(*) OVER (PARTITION BY doc_path) AS version_count,
              row_number() OVER (PARTITION BY doc_path
-                                ORDER BY received_at DESC, xml DESC NULLS LAST) AS version_rank
+                                ORDER BY received_at DESC, xml DESC NULLS LAST,
+                                         source_system DESC NULLS LAST) AS version_rank
       FROM ccda_documents)
 WHERE version_rank = 1
 """
 
 
-def version_key(df: DataFrame):
-    """Ordering key of a landed row among rows with the same path: newer first, then larger text."""
-    return F.struct(
+def _newest(df: DataFrame):
+    """Greatest landed version: newer first, then a present text, then the larger text (binary order),
+    then the larger source name, so even rows differing only in source resolve the same way every run.
+
+    A single `max` over this struct orders and carries the text once, so the partial aggregates that
+    cross the shuffle hold each kept document one time (a `max_by` would hold it twice: as value and
+    as ordering key).
+    """
+    return F.max(F.struct(
         F.col("received_at").alias("received_at"),
         F.col("xml").isNotNull().alias("has_xml"),
-        F.coalesce(F.col("xml"), F.lit("")).alias("xml"),
-    )
+        F.coalesce(F.col("xml"), F.lit("")).alias("xml_key"),
+        F.col("source_system").alias("source_system"),
+    ))
+
+
+def _unpack(v: str) -> list:
+    return [
+        F.when(F.col(f"{v}.has_xml"), F.col(f"{v}.xml_key")).alias("xml"),
+        F.col(f"{v}.received_at").alias("received_at"),
+        F.col(f"{v}.source_system").alias("source_system"),
+    ]
 
 
 def document_current(landed: DataFrame) -> DataFrame:
@@ -38,11 +55,10 @@ def document_current(landed: DataFrame) -> DataFrame:
     The aggregate is partial (map-side), so a path landed many times ships one candidate per
     partition through the shuffle rather than every copy.
     """
-    keep = F.struct("xml", "received_at", "source_system")
     return (
         landed.groupBy("doc_path")
-        .agg(F.max_by(keep, version_key(landed)).alias("v"), F.count(F.lit(1)).alias("version_count"))
-        .select("doc_path", "v.xml", "v.received_at", "v.source_system", "version_count")
+        .agg(_newest(landed).alias("v"), F.count(F.lit(1)).alias("version_count"))
+        .select("doc_path", *_unpack("v"), "version_count")
     )
 
 
@@ -57,11 +73,10 @@ def merge_current(current: DataFrame, landed: DataFrame) -> DataFrame:
     )
     fresh = landed.select("doc_path", "xml", "received_at", "source_system", F.lit(1).cast("bigint").alias("n"))
     both = prior.unionByName(fresh)
-    keep = F.struct("xml", "received_at", "source_system")
     return (
         both.groupBy("doc_path")
-        .agg(F.max_by(keep, version_key(both)).alias("v"), F.sum("n").alias("version_count"))
-        .select("doc_path", "v.xml", "v.received_at", "v.source_system", "version_count")
+        .agg(_newest(both).alias("v"), F.sum("n").alias("version_count"))
+        .select("doc_path", *_unpack("v"), "version_count")
     )
 
 

@@ -39,11 +39,12 @@ def text_of(el):
 # Documents ----------------------------------------------------------------------------------
 
 def current_rows(landed: pd.DataFrame) -> pd.DataFrame:
-    """Newest version per path: greatest received_at, then greatest xml (NULL lowest)."""
+    """Newest version per path: greatest received_at, then greatest xml (NULL lowest), then source."""
     df = landed.copy()
     df["_has"] = df["xml"].notna()
     df["_key"] = df["xml"].fillna("").map(lambda s: s.encode("utf-8"))
-    df = df.sort_values(["doc_path", "received_at", "_has", "_key"])
+    df["_src"] = df["source_system"].map(lambda s: (s is not None, s or ""))
+    df = df.sort_values(["doc_path", "received_at", "_has", "_key", "_src"])
     counts = df.groupby("doc_path").size().rename("version_count")
     last = df.groupby("doc_path").tail(1).set_index("doc_path")
     out = last[["xml", "received_at", "source_system"]].join(counts).reset_index()
