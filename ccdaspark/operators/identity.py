@@ -34,6 +34,7 @@ def patient_identity_clusters(ids: DataFrame, extract: DataFrame, checkpoint_eve
         .distinct()
     keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     labels = ids.select("pt_id", F.col("pt_id").alias("label"))
+    previous = None
     round_no = 0
     while True:
         round_no += 1
@@ -43,7 +44,11 @@ def patient_identity_clusters(ids: DataFrame, extract: DataFrame, checkpoint_eve
             "pt_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.col("offer") < F.col("label")).alias("moved"))
         updated = _cut(updated, round_no, checkpoint_every)
-        changed = updated.where("moved").limit(1).count()
+        changed = updated.where("moved").count()
+        if previous is not None:
+            # The new round is materialized, so the previous round's cached labels are no longer read.
+            previous.unpersist()
+        previous = updated
         labels = updated.select("pt_id", "label")
         if changed == 0:
             break
