@@ -61,6 +61,16 @@ def results_table(docs: DataFrame, title: str | Column = ROLE_TITLES["results"])
         "*", chart_ts(F.col("date_text")).alias("result_ts"), bp_value(F.col("value_text")).alias("value_num"))
 
 
+def results_with_range(docs: DataFrame, title: str | Column = ROLE_TITLES["results"]) -> DataFrame:
+    """The results table with the cell under 'Reference Range' added as `reference_range`."""
+    rows = role_rows(docs, title)
+    picked = rows.select(*_KEY, *_by_header(rows, {
+        "test": "Test", "date_text": "Date", "value_text": "Value", "units": "Units",
+        "reference_range": "Reference Range"}))
+    return picked.select(
+        "*", chart_ts(F.col("date_text")).alias("result_ts"), bp_value(F.col("value_text")).alias("value_num"))
+
+
 def medications_table(docs: DataFrame, title: str | Column = ROLE_TITLES["medications"]) -> DataFrame:
     rows = role_rows(docs, title)
     picked = rows.select(*_KEY, *_by_header(rows, {

@@ -134,3 +134,71 @@ def latest_result_per_test(results: DataFrame) -> DataFrame:
     agg = results.where(F.col("test").isNotNull() & F.col("result_ts").isNotNull()) \
         .groupBy("pt_id", "test").agg(F.max_by(keep, order).alias("r"), F.count(F.lit(1)).alias("n_results"))
     return agg.select("pt_id", "test", "r.result_ts", "r.value_text", "r.value_num", "r.units", "n_results")
+
+
+def medication_code_conflicts(meds: DataFrame) -> DataFrame:
+    """Per patient and medication name, the distinct RxNorm code lists when there is more than one.
+
+    The name is the trimmed, lower-cased generic name; a row's code list is its RxNorm digit runs
+    joined by ','; rows without any code are left out. Groups are (patient, name), and the aggregate
+    buffers are sets of distinct code lists, so a patient with very many documents still combines
+    map-side into a handful of values per name.
+    """
+    rows = meds.select(
+        "pt_id", "doc_path", norm_name(F.col("generic_name")).alias("name"),
+        F.array_join("rxnorm", ",").alias("codes"),
+    ).where(F.col("name").isNotNull() & (F.col("name") != "") & (F.col("codes") != ""))
+    grouped = rows.groupBy("pt_id", "name").agg(
+        F.array_sort(F.collect_set("codes")).alias("code_lists"),
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("doc_path").alias("documents"))
+    return grouped.where(F.size("code_lists") >= 2).select(
+        "pt_id", "name", "code_lists", F.size("code_lists").alias("variants"), "rows", "documents")
+
+
+_NUMBER = r"(\d+(?:\.\d+)?)"
+
+
+def reference_bounds(text: Column) -> Column:
+    """Bounds of a reference-range cell: 'a-b' gives [a, b], '<x' an upper and '>x' a lower limit.
+
+    Returns struct(low, high, low_inclusive, high_inclusive); both bounds NULL when the text has none
+    of these forms. Spaces around the parts are allowed; '<=' and '>=' make the limit inclusive.
+    """
+    s = strip_ws(text)
+    between = rf"^{_NUMBER}\s*-\s*{_NUMBER}$"
+    below = rf"^<(=?)\s*{_NUMBER}$"
+    above = rf"^>(=?)\s*{_NUMBER}$"
+
+    def num(pattern: str, i: int) -> Column:
+        return F.regexp_extract(s, pattern, i).cast("double")
+
+    low = F.when(s.rlike(between), num(between, 1)).when(s.rlike(above), num(above, 2))
+    high = F.when(s.rlike(between), num(between, 2)).when(s.rlike(below), num(below, 2))
+    low_inc = F.when(s.rlike(between), F.lit(True)).when(s.rlike(above), F.regexp_extract(s, above, 1) == "=")
+    high_inc = F.when(s.rlike(between), F.lit(True)).when(s.rlike(below), F.regexp_extract(s, below, 1) == "=")
+    return F.struct(low.alias("low"), high.alias("high"), low_inc.alias("low_inclusive"),
+                    high_inc.alias("high_inclusive"))
+
+
+def results_out_of_range(results: DataFrame) -> DataFrame:
+    """Latest result per patient and test that lies outside the reference range written beside it.
+
+    `results` needs the results-table columns plus `reference_range`. The latest result per
+    (pt_id, test) is chosen as in `latest_result_per_test` (greatest time, then greatest value text);
+    it is reported when its number and the range both parse and the number is below the lower or above
+    the upper limit ('low' or 'high').
+    """
+    order = F.struct(F.col("result_ts"), F.col("value_text").isNotNull(), F.coalesce("value_text", F.lit("")))
+    keep = F.struct("result_ts", "value_text", "value_num", "units", "reference_range")
+    latest = results.where(F.col("test").isNotNull() & F.col("result_ts").isNotNull()) \
+        .groupBy("pt_id", "test").agg(F.max_by(keep, order).alias("r")) \
+        .select("pt_id", "test", "r.*")
+    b = reference_bounds(F.col("reference_range"))
+    v = F.col("value_num")
+    too_low = F.when(b["low_inclusive"], v < b["low"]).otherwise(v <= b["low"])
+    too_high = F.when(b["high_inclusive"], v > b["high"]).otherwise(v >= b["high"])
+    status = F.when(F.coalesce(too_low, F.lit(False)), "low").when(F.coalesce(too_high, F.lit(False)), "high")
+    flagged = latest.select("*", b["low"].alias("range_low"), b["high"].alias("range_high"), status.alias("status"))
+    return flagged.where(F.col("status").isNotNull()).select(
+        "pt_id", "test", "result_ts", "value_text", "value_num", "units", "reference_range", "range_low",
+        "range_high", "status")

@@ -136,6 +136,22 @@ def patient_bp_change(pivot_full: DataFrame) -> DataFrame:
     )
 
 
+def patient_bmi_change(bmi_full: DataFrame) -> DataFrame:
+    """Change between the first and the latest BMI reading, for patients with at least two readings.
+
+    Readings are the BMI pivot rows backed by a real value; times are unique per patient there, so
+    `min_by` / `max_by` of each value pick one row, with fixed-width, map-side aggregate buffers.
+    """
+    agg = bmi_candidates(bmi_full).groupBy("pt_id").agg(
+        F.min("obs_ts").alias("first_ts"), F.min_by("bmi", "obs_ts").alias("first_bmi"),
+        F.max("obs_ts").alias("last_ts"), F.max_by("bmi", "obs_ts").alias("last_bmi"),
+        F.count(F.lit(1)).alias("n_readings"))
+    return agg.where(F.col("n_readings") >= 2).select(
+        "pt_id", "first_ts", "first_bmi", "last_ts", "last_bmi",
+        (F.col("last_bmi") - F.col("first_bmi")).alias("bmi_change"),
+        whole_days(F.col("first_ts"), F.col("last_ts")).cast("int").alias("days"), "n_readings")
+
+
 def bp_monthly_trend(pivot_full: DataFrame) -> DataFrame:
     """Population mean systolic and diastolic pressure per calendar month over complete readings."""
     rows = complete_readings(pivot_full).withColumn("month", F.trunc(F.to_date("obs_ts"), "month"))

@@ -328,3 +328,20 @@ def patient_card(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_card_text(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Corpus(spark, data_dir)
     return reports.patient_card_text(c.card, guideline.rule_catalog(spark))
+
+
+# Further reports ---------------------------------------------------------------------------------
+
+def bmi_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient with two or more BMI readings, the change from the first to the latest."""
+    return vitals.patient_bmi_change(Corpus(spark, data_dir).bmi_pivot_full)
+
+
+def medication_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medication names whose RxNorm codes differ across a patient's rows, to find coding drift."""
+    return population.medication_code_conflicts(Corpus(spark, data_dir).medications)
+
+
+def results_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest laboratory results outside the reference range their own table gives."""
+    return population.results_out_of_range(clinical.results_with_range(Corpus(spark, data_dir).accepted))

@@ -273,3 +273,52 @@ def test_population_reports_agree_with_patient_rows(spark, small_dir):
     got = {(r["age_group"], r["gender"], r["race"]): [r["patients"], r["at_goal_patients"], r["on_meds_patients"]]
            for r in queries.bp_control_by_group(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_bmi_change_and_code_conflicts_by_brute_force(spark, small_dir):
+    c = Corpus(spark, small_dir)
+    readings: dict[str, list] = {}
+    for r in c.latest_bmi.select("pt_id").collect():
+        readings[r["pt_id"]] = []
+    for r in c.bmi_pivot_full.where("n_bmi > 0").collect():
+        readings.setdefault(r["pt_id"], []).append((r["obs_ts"], r["bmi"]))
+    expected = {}
+    for pid, rs in readings.items():
+        if len(rs) >= 2:
+            rs.sort()
+            expected[pid] = (rs[0][1], rs[-1][1], round(rs[-1][1] - rs[0][1], 9), len(rs))
+    got = {r["pt_id"]: (r["first_bmi"], r["last_bmi"], round(r["bmi_change"], 9), r["n_readings"])
+           for r in queries.bmi_change(spark, small_dir).collect()}
+    assert got == expected
+
+    groups: dict[tuple, set] = {}
+    for r in c.medications.collect():
+        name = (r["generic_name"] or "").strip().lower()
+        codes = ",".join(r["rxnorm"])
+        if name and codes:
+            groups.setdefault((r["pt_id"], name), set()).add(codes)
+    expected_conflicts = {k: sorted(v) for k, v in groups.items() if len(v) >= 2}
+    got_conflicts = {(r["pt_id"], r["name"]): list(r["code_lists"])
+                     for r in queries.medication_code_conflicts(spark, small_dir).collect()}
+    assert got_conflicts == expected_conflicts
+
+
+def test_results_out_of_range(spark):
+    from test_documents import corpus, doc, section
+    from ccdaspark.operators import clinical, population
+    # Made-up laboratory rows covering each range form and unreadable values.
+    rows = [
+        "<td>LDL</td><td>01/02/2020</td><td>164.9</td><td>mg/dL</td><td>&lt;100</td>",
+        "<td>eGFR</td><td>01/02/2020</td><td>54.3</td><td>mL/min</td><td>&gt;60</td>",
+        "<td>Potassium</td><td>01/02/2020</td><td>3.2</td><td>mmol/L</td><td>3.5-5.1</td>",
+        "<td>Sodium</td><td>01/02/2020</td><td>140</td><td>mmol/L</td><td>135 - 145</td>",
+        "<td>Potassium</td><td>01/01/2020</td><td>9.9</td><td>mmol/L</td><td>3.5-5.1</td>",
+        "<td>Glucose</td><td>01/02/2020</td><td>pending</td><td>mg/dL</td><td>70-99</td>",
+        "<td>Ratio</td><td>01/02/2020</td><td>30</td><td>mg/g</td><td>&lt;30</td>",
+        "<td>Other</td><td>01/02/2020</td><td>5</td><td>x</td><td>see note</td>",
+    ]
+    body = section("Results", ["Test", "Date", "Value", "Units", "Reference Range"], rows)
+    c = corpus(spark, [("/p/a.xml", doc(body=body))])
+    out = population.results_out_of_range(clinical.results_with_range(c.accepted))
+    got = {(r["test"], r["status"]) for r in out.collect()}
+    assert got == {("LDL", "high"), ("eGFR", "low"), ("Potassium", "low"), ("Ratio", "high")}
