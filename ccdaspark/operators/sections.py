@@ -146,7 +146,10 @@ def section_select(docs: DataFrame, title: str = "Vital Signs") -> DataFrame:
 
 
 def header_keys(headers: Column) -> Column:
-    """Map keys for a header row: a repeated header gets '_2', '_3', ...; a NULL header 'col' + position."""
+    """Map keys for a header row: a repeated header gets '_2', '_3', ...; a NULL header 'col' + position.
+
+    Keys are always unique: a key that would still repeat an earlier one gets '#' and its position.
+    """
     idx = F.sequence(F.lit(1), F.size(headers))
 
     def key(i: Column) -> Column:
@@ -155,7 +158,13 @@ def header_keys(headers: Column) -> Column:
         return F.when(h.isNull(), F.concat(F.lit("col"), i.cast("string"))) \
             .when(seen > 1, F.concat(h, F.lit("_"), seen.cast("string"))).otherwise(h)
 
-    return F.when(F.size(headers) > 0, F.transform(idx, key)).otherwise(F.array().cast("array<string>"))
+    named = F.transform(idx, key)
+    # A suffixed name can still equal a header written that way ('Date', 'Date', 'Date_2'); a map with
+    # a repeated key would fail the job, so a later repeat also gets '#' and its position.
+    unique = F.transform(named, lambda k, i: F.when(
+        F.size(F.filter(F.slice(named, 1, i), lambda x: x == k)) > 0,
+        F.concat(k, F.lit("#"), (i + 1).cast("string"))).otherwise(k))
+    return F.when(F.size(headers) > 0, unique).otherwise(F.array().cast("array<string>"))
 
 
 def section_table(docs: DataFrame, title: str = "Encounters") -> DataFrame:

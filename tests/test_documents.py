@@ -138,3 +138,11 @@ def test_section_table_keys_repeated_and_blank_headers(spark):
     from ccdaspark.operators.sections import section_table
     fields = section_table(c.accepted, "Encounters").collect()[0]["fields"]
     assert fields == {"Date": "1", "Date_2": "2", "col3": "3", "Type": "4"}
+
+
+def test_section_table_keys_never_repeat(spark):
+    body = section("Encounters", ["Date", "Date", "Date_2", "col4", ""], ["<td>1</td><td>2</td><td>3</td><td>4</td><td>5</td>"])
+    c = corpus(spark, [("/p/a.xml", doc(body=body))])
+    from ccdaspark.operators.sections import section_table
+    fields = section_table(c.accepted, "Encounters").collect()[0]["fields"]
+    assert fields == {"Date": "1", "Date_2": "2", "Date_2#3": "3", "col4": "4", "col5": "5"}
