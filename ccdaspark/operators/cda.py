@@ -128,25 +128,21 @@ def _sections(doc: Column, max_depth: int) -> Column:
     return numbered
 
 
-def parse_documents(current: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One parsed row per current document, accepted or not, with its reject reason.
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
-    Columns: doc_path, source_system, received_at, reason (NULL when accepted), pt_id, effective_ts,
-    section_count, demo (struct of patient fields) and sections (array of section structs with
-    section_no, depth, title and tables; each table has table_no, headers and raw rows of cells).
-    Columns named in `extra` are carried through unchanged.
-    """
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-    parsed = current.select(
-        "doc_path", "source_system", "received_at", "xml", *extra,
-        F.from_xml(F.col("xml"), document_schema(max_depth), opts).alias("d"),
-    )
-    doc = F.col("d")
-    role_type = f"array<{_PATIENT_ROLE}>"
+# The parts of a document its validation reads: the record target's patient role ids.
+_VALIDATION_SCHEMA = (
+    "struct<recordTarget: array<struct<patientRole: array<struct<id: array<struct<_extension: string>>>>>>, "
+    "_corrupt_record: string>"
+)
+
+
+def _validation(doc: Column, role_type: str) -> tuple[Column, Column, Column]:
+    """(first patient role, its first id's extension, reject reason or NULL) of a parsed document."""
     roles = F.flatten(F.transform(doc["recordTarget"], lambda r: _or_empty(r["patientRole"], role_type)))
     role = F.get(roles, 0)
     ext = F.get(role["id"], 0)["_extension"]
-    blank = F.col("xml").isNull() | F.col("xml").rlike(r"^\s*$")
+    blank = F.col("xml").isNull() | ~F.col("xml").rlike(r"\S")
     well_formed = (
         doc["_corrupt_record"].isNull()
         & F.col("xml").rlike(_ROOT_START)
@@ -158,6 +154,86 @@ def parse_documents(current: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, extr
         .when(role.isNull(), F.lit("no_patient_role"))
         .when(ext.isNull() | (ext == ""), F.lit("no_patient_id"))
     )
+    return role, ext, reason
+
+
+def document_reasons(rows: DataFrame) -> DataFrame:
+    """Every input row with its reject reason (NULL when usable), by the same checks as the full parse.
+
+    Only the record target's patient-role ids are declared in the schema, so the parser converts far
+    less than for the full document; the text is still read to its end, so a truncated or malformed
+    document is rejected exactly as by `parse_documents`.
+    """
+    doc = F.explode(F.array(F.from_xml(F.col("xml"), _VALIDATION_SCHEMA, _OPTIONS)))
+    checked = rows.select("*", doc.alias("_doc"))
+    role_type = "array<struct<id: array<struct<_extension: string>>>>"
+    _, _, reason = _validation(F.col("_doc"), role_type)
+    return checked.withColumn("reason", reason).drop("_doc")
+
+
+def _tree_schema(level: int, max_depth: int) -> str:
+    fields = ["title: string"]
+    if level < max_depth:
+        fields.append(f"component: array<struct<section: {_tree_schema(level + 1, max_depth)}>>")
+    return "struct<" + ", ".join(fields) + ">"
+
+
+def _count_sections(sec: Column, depth: int, max_depth: int) -> Column:
+    """Number of sections in the subtree of `sec` (itself included), down to `max_depth` levels."""
+    if depth >= max_depth:
+        return F.lit(1)
+    kids = F.filter(sec["component"], lambda c: c["section"].isNotNull())
+    below = F.aggregate(F.transform(kids, lambda c: _count_sections(c["section"], depth + 1, max_depth)),
+                        F.lit(0), lambda a, b: a + b)
+    return 1 + F.coalesce(below, F.lit(0))
+
+
+def ingest_documents(current: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+    """Validation and header fields of each current document, from a schema without narrative tables.
+
+    Gives the same reason, pt_id, effective_ts and section_count as `parse_documents`, while the parser
+    converts only the ids, the header time and the section tree. For jobs that need nothing else.
+    """
+    schema = (
+        "struct<effectiveTime: struct<_value: string>, "
+        "recordTarget: array<struct<patientRole: array<struct<id: array<struct<_extension: string>>>>>>, "
+        f"component: struct<structuredBody: struct<component: array<struct<section: "
+        f"{_tree_schema(1, max_depth)}>>>>, _corrupt_record: string>"
+    )
+    # The parse sits in a generator (explode of a one-element array): filters on its results are not
+    # pushed below a generator, so Catalyst cannot copy the parse into them and run it twice.
+    parsed = current.select(
+        "doc_path", "source_system", "received_at", "xml",
+        F.explode(F.array(F.from_xml(F.col("xml"), schema, _OPTIONS))).alias("d"))
+    doc = F.col("d")
+    _, ext, reason = _validation(doc, "array<struct<id: array<struct<_extension: string>>>>")
+    top = F.filter(doc["component"]["structuredBody"]["component"], lambda c: c["section"].isNotNull())
+    count = F.aggregate(F.transform(top, lambda c: _count_sections(c["section"], 1, max_depth)),
+                        F.lit(0), lambda a, b: a + b)
+    return parsed.select(
+        "doc_path", "source_system", "received_at", reason.alias("reason"),
+        F.when(reason.isNull(), ext).alias("pt_id"),
+        hl7_ts(doc["effectiveTime"]["_value"]).alias("effective_ts"),
+        F.coalesce(count, F.lit(0)).cast("int").alias("section_count"),
+    )
+
+
+def parse_documents(current: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One parsed row per current document, accepted or not, with its reject reason.
+
+    Columns: doc_path, source_system, received_at, reason (NULL when accepted), pt_id, effective_ts,
+    section_count, demo (struct of patient fields) and sections (array of section structs with
+    section_no, depth, title and tables; each table has table_no, headers and raw rows of cells).
+    Columns named in `extra` are carried through unchanged.
+    """
+    parsed = current.select(
+        "doc_path", "source_system", "received_at", "xml", *extra,
+        # A generator keeps the parse out of any filter Catalyst pushes down (see `ingest_documents`).
+        F.explode(F.array(F.from_xml(F.col("xml"), document_schema(max_depth), _OPTIONS))).alias("d"),
+    )
+    doc = F.col("d")
+    role_type = f"array<{_PATIENT_ROLE}>"
+    role, ext, reason = _validation(doc, role_type)
     patient = role["patient"]
     name = F.get(patient["name"], 0)
     sections = _or_empty(_sections(doc, max_depth), sections_type())

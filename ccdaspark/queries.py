@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ccdaspark.corpus import Corpus
 from ccdaspark.functions.values import bp_value
-from ccdaspark.operators import (clinical, guideline, identity, patients, population, quality, reports,
+from ccdaspark.operators import (cda, clinical, guideline, identity, patients, population, quality, reports,
                                  sections, vitals)
 from ccdaspark.sources import drug_sheet
 from ccdaspark.sources.sink import write_table
@@ -30,13 +30,19 @@ def document_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted current documents with their patient id, effective time and section count."""
-    return Corpus(spark, data_dir).documents
+    """Accepted current documents with their patient id, effective time and section count.
+
+    Reads only the ids, header time and section tree of each document (no narrative tables).
+    """
+    checked = cda.ingest_documents(Corpus(spark, data_dir).current)
+    return checked.where(F.col("reason").isNull()).select(
+        "doc_path", "pt_id", "source_system", "received_at", "effective_ts", "section_count")
 
 
 def document_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current documents that cannot be used, each with the reason."""
-    return Corpus(spark, data_dir).rejects
+    checked = cda.ingest_documents(Corpus(spark, data_dir).current)
+    return checked.where(F.col("reason").isNotNull()).select("doc_path", "source_system", "received_at", "reason")
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

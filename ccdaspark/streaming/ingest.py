@@ -150,7 +150,7 @@ def streaming_latest_bp(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def arrival_counts(stream: DataFrame) -> DataFrame:
     """Streaming aggregate of landed and usable rows per arrival day and source, judged row by row."""
-    parsed = cda.parse_documents(stream.select("doc_path", "xml", "received_at", "source_system"))
+    parsed = cda.document_reasons(stream.select("received_at", "source_system", "xml")).drop("xml")
     return parsed.groupBy(F.to_date("received_at").alias("day"), "source_system").agg(
         F.count(F.lit(1)).alias("landed"), F.count(F.when(F.col("reason").isNull(), 1)).alias("usable"))
 

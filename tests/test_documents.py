@@ -146,3 +146,35 @@ def test_section_table_keys_never_repeat(spark):
     from ccdaspark.operators.sections import section_table
     fields = section_table(c.accepted, "Encounters").collect()[0]["fields"]
     assert fields == {"Date": "1", "Date_2": "2", "Date_2#3": "3", "col4": "4", "col5": "5"}
+
+
+def test_validation_only_parse_agrees_with_full_parse(spark, odd_dir):
+    from ccdaspark.operators.cda import document_reasons, parse_documents
+    landed = spark.read.parquet(f"{odd_dir}/ccda_documents.parquet")
+    full = {(r["doc_path"], r["received_at"], r["reason"]) for r in parse_documents(landed).collect()}
+    light = {(r["doc_path"], r["received_at"], r["reason"]) for r in document_reasons(landed).collect()}
+    assert full == light
+    assert any(reason is not None for _, _, reason in light)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_header_only_ingest_agrees_with_full_parse(spark, data_root, folder):
+    import os
+    from ccdaspark import queries
+    path = os.path.join(data_root, folder)
+    c = Corpus(spark, path)
+    cols = ["doc_path", "pt_id", "source_system", "received_at", "effective_ts", "section_count"]
+    assert sorted(tuple(r) for r in queries.document_ingest(spark, path).select(*cols).collect()) == \
+        sorted(tuple(r) for r in c.documents.select(*cols).collect())
+    cols = ["doc_path", "source_system", "received_at", "reason"]
+    assert sorted(map(repr, queries.document_rejects(spark, path).select(*cols).collect())) == \
+        sorted(map(repr, c.rejects.select(*cols).collect()))
+
+
+def test_header_only_ingest_counts_nested_sections(spark):
+    from ccdaspark.operators.cda import ingest_documents
+    inner = section("Results", ["Test"], ["<td>x</td>"])
+    body = f"<component><section><title>Labs</title>{inner}</section></component>" + section("Vital Signs", ["a"], [])
+    lc = landed(spark, [("/p/a.xml", doc(body=body)), ("/p/b.xml", doc(body=""))])
+    got = {r["doc_path"]: r["section_count"] for r in ingest_documents(lc).collect()}
+    assert got == {"/p/a.xml": 3, "/p/b.xml": 0}
