@@ -202,32 +202,50 @@ def patient_features(docs: DataFrame, demographics: DataFrame, problems: DataFra
     )
 
 
-def _ordered(df: DataFrame, payload: Column, name: str) -> DataFrame:
-    item = F.struct("doc_path", "table_no", "row_no", payload.alias("p"))
-    return df.groupBy("pt_id").agg(F.sort_array(F.collect_list(item)).alias("items")).select(
-        "pt_id", F.transform("items", lambda x: x["p"]).alias(name))
+# Tables of a patient record, with the fields each contributes, in record order.
+RECORD_PARTS = {
+    "encounters": ["encounter_date_text", "encounter_type"],
+    "problems": ["description"],
+    "vitals": ["vital_name", "date_text", "value_text"],
+    "results": ["test", "date_text", "value_text"],
+    "medications": ["generic_name", "strength"],
+}
 
 
 def patient_record(docs: DataFrame, encounters: DataFrame, problems: DataFrame, vitals: DataFrame,
                    results: DataFrame, medications: DataFrame) -> DataFrame:
-    """Each patient's rows from every clinical table as nested arrays, in document and row order."""
-    paths = docs.groupBy("pt_id").agg(F.sort_array(F.collect_list("doc_path")).alias("doc_paths"))
-    parts = {
-        "encounters": _ordered(encounters, F.struct("encounter_date_text", "encounter_type"), "encounters"),
-        "problems": _ordered(problems, F.col("description"), "problems"),
-        "vitals": _ordered(vitals, F.struct("vital_name", "date_text", "value_text"), "vitals"),
-        "results": _ordered(results, F.struct("test", "date_text", "value_text"), "results"),
-        "medications": _ordered(medications, F.struct("generic_name", "strength"), "medications"),
-    }
-    out = paths
-    for part in parts.values():
-        out = out.join(part, "pt_id", "left")
-    types = {
-        "encounters": "array<struct<encounter_date_text:string,encounter_type:string>>",
-        "problems": "array<string>",
-        "vitals": "array<struct<vital_name:string,date_text:string,value_text:string>>",
-        "results": "array<struct<test:string,date_text:string,value_text:string>>",
-        "medications": "array<struct<generic_name:string,strength:string>>",
-    }
-    return out.select("pt_id", "doc_paths", *[
-        F.coalesce(F.col(k), F.array().cast(t)).alias(k) for k, t in types.items()])
+    """Each patient's rows from every clinical table as nested arrays, in document and row order.
+
+    The five tables are stacked as rows (part number, doc_path, table_no, row_no, up to three text
+    fields) next to the patient's document paths and grouped once by `pt_id`: one shuffle and no
+    joins. The sorted list is then split into one array per table.
+    """
+    tables = {"encounters": encounters, "problems": problems, "vitals": vitals, "results": results,
+              "medications": medications}
+    slots = ["f1", "f2", "f3"]
+
+    def item(part_no: int, df: DataFrame, fields: list[str]) -> DataFrame:
+        values = [F.col(f).cast("string") for f in fields] + [F.lit(None).cast("string")] * (3 - len(fields))
+        return df.select("pt_id", F.struct(
+            F.lit(part_no).alias("part"), F.col("doc_path"), F.col("table_no").cast("int").alias("table_no"),
+            F.col("row_no").cast("int").alias("row_no"), *[v.alias(n) for v, n in zip(values, slots)]).alias("item"))
+
+    paths = docs.select("pt_id", F.struct(
+        F.lit(0).alias("part"), F.col("doc_path"), F.lit(None).cast("int").alias("table_no"),
+        F.lit(None).cast("int").alias("row_no"), *[F.lit(None).cast("string").alias(n) for n in slots]).alias("item"))
+    stacked = paths
+    for i, (name, fields) in enumerate(RECORD_PARTS.items(), 1):
+        stacked = stacked.unionByName(item(i, tables[name], fields))
+    grouped = stacked.groupBy("pt_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+    def part(i: int, fields: list[str]) -> Column:
+        rows = F.filter("items", lambda x: x["part"] == i)
+        if len(fields) == 1:
+            return F.transform(rows, lambda x: x["f1"])
+        return F.transform(rows, lambda x: F.struct(*[x[n].alias(f) for n, f in zip(slots, fields)]))
+
+    return grouped.select(
+        "pt_id",
+        F.transform(F.filter("items", lambda x: x["part"] == 0), lambda x: x["doc_path"]).alias("doc_paths"),
+        *[part(i, fields).alias(name) for i, (name, fields) in enumerate(RECORD_PARTS.items(), 1)],
+    )

@@ -243,3 +243,23 @@ def test_source_quality(env):
     got = {key(r["source_system"]): [r["landed_rows"], r["current_docs"], r["rejected"], r["accepted"], r["patients"],
                                      r["no_vitals"], r["bad_bp_rows"]] for r in queries.source_quality_report(spark, folder).collect()}
     assert got == out
+
+
+def test_patient_record(env):
+    spark, folder, c, m, _, _ = env
+    got = {r["pt_id"]: r for r in queries.patient_record(spark, folder).collect()}
+    assert set(got) == set(m.patient_ids())
+    tables = {
+        "encounters": (m.encounters(), ["encounter_date_text", "encounter_type"]),
+        "problems": (m.problems(), ["description"]),
+        "vitals": (m.vitals(), ["vital_name", "date_text", "value_text"]),
+        "results": (m.results(), ["test", "date_text", "value_text"]),
+        "medications": (m.medications(), ["generic_name", "strength"]),
+    }
+    for pid, row in got.items():
+        assert list(row["doc_paths"]) == sorted(d["doc_path"] for d in m.docs if d["pt_id"] == pid)
+        for name, (df, cols) in tables.items():
+            part = df[df.pt_id == pid].sort_values(["doc_path", "table_no", "row_no"])
+            expected = [r[0] if len(cols) == 1 else tuple(r) for r in part[cols].itertuples(index=False)]
+            actual = [x if len(cols) == 1 else tuple(x) for x in row[name]]
+            assert actual == expected, (pid, name)
