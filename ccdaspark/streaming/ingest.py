@@ -76,9 +76,11 @@ def _log(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 def current_versions(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per path, the newest logged version: greatest received_at, then greatest text."""
     log = _log(spark, out_dir, "versions")
-    order = F.struct("received_at", "has_xml", "xml_key")
-    keep = F.struct(*[c for c in _VERSION_COLS if c not in ("doc_path", "has_xml", "xml_key")])
-    return log.groupBy("doc_path").agg(F.max_by(keep, order).alias("v")).select("doc_path", "v.*")
+    # One `max` over (received_at, has_xml, text, rest): ordered as the batch merge, with the text
+    # carried once in the partial aggregates instead of as both value and ordering key.
+    rest = [c for c in _VERSION_COLS if c not in ("doc_path", "received_at", "has_xml", "xml_key")]
+    newest = F.max(F.struct("received_at", "has_xml", "xml_key", *rest)).alias("v")
+    return log.groupBy("doc_path").agg(newest).select("doc_path", "v.received_at", *[f"v.{c}" for c in rest])
 
 
 def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
