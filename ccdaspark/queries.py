@@ -29,14 +29,19 @@ def document_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return Corpus(spark, data_dir).current
 
 
+def _accepted_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted current documents from a header-only parse (ids, header time, section tree)."""
+    checked = cda.ingest_documents(Corpus(spark, data_dir).current)
+    return checked.where(F.col("reason").isNull()).select(
+        "doc_path", "pt_id", "source_system", "received_at", "effective_ts", "section_count")
+
+
 def document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted current documents with their patient id, effective time and section count.
 
     Reads only the ids, header time and section tree of each document (no narrative tables).
     """
-    checked = cda.ingest_documents(Corpus(spark, data_dir).current)
-    return checked.where(F.col("reason").isNull()).select(
-        "doc_path", "pt_id", "source_system", "received_at", "effective_ts", "section_count")
+    return _accepted_headers(spark, data_dir)
 
 
 def document_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +211,7 @@ def patient_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_document_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.patient_document_timeline(Corpus(spark, data_dir).documents)
+    return quality.patient_document_timeline(_accepted_headers(spark, data_dir))
 
 
 def demographic_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +219,7 @@ def demographic_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_documents(spark: SparkSession, data_dir: str, max_delay_days: int = 30) -> DataFrame:
-    return quality.late_documents(Corpus(spark, data_dir).documents, max_delay_days)
+    return quality.late_documents(_accepted_headers(spark, data_dir), max_delay_days)
 
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,7 +310,7 @@ def approx_bp_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return population.approx_distinct_patients(Corpus(spark, data_dir).documents)
+    return population.approx_distinct_patients(_accepted_headers(spark, data_dir))
 
 
 def antihypertensive_class_use(spark: SparkSession, data_dir: str) -> DataFrame:
