@@ -188,15 +188,19 @@ def _count_sections(sec: Column, depth: int, max_depth: int) -> Column:
     return 1 + F.coalesce(below, F.lit(0))
 
 
-def ingest_documents(current: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+def ingest_documents(current: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH,
+                     with_patient: bool = False) -> DataFrame:
     """Validation and header fields of each current document, from a schema without narrative tables.
 
-    Gives the same reason, pt_id, effective_ts and section_count as `parse_documents`, while the parser
-    converts only the ids, the header time and the section tree. For jobs that need nothing else.
+    Gives the same reason, pt_id, effective_ts and section_count as `parse_documents` (and, with
+    `with_patient`, the same `demo` struct), while the parser converts only the ids, the header time,
+    the section tree and optionally the patient element. For jobs that need nothing else.
     """
+    role = (f"struct<id: array<struct<_extension: string>>, patient: {_PATIENT}>" if with_patient
+            else "struct<id: array<struct<_extension: string>>>")
     schema = (
         "struct<effectiveTime: struct<_value: string>, "
-        "recordTarget: array<struct<patientRole: array<struct<id: array<struct<_extension: string>>>>>>, "
+        f"recordTarget: array<struct<patientRole: array<{role}>>>, "
         f"component: struct<structuredBody: struct<component: array<struct<section: "
         f"{_tree_schema(1, max_depth)}>>>>, _corrupt_record: string>"
     )
@@ -206,7 +210,7 @@ def ingest_documents(current: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) ->
         "doc_path", "source_system", "received_at", "xml",
         F.explode(F.array(F.from_xml(F.col("xml"), schema, _OPTIONS))).alias("d"))
     doc = F.col("d")
-    _, ext, reason = _validation(doc, "array<struct<id: array<struct<_extension: string>>>>")
+    first_role, ext, reason = _validation(doc, f"array<{role}>")
     top = F.filter(doc["component"]["structuredBody"]["component"], lambda c: c["section"].isNotNull())
     count = F.aggregate(F.transform(top, lambda c: _count_sections(c["section"], 1, max_depth)),
                         F.lit(0), lambda a, b: a + b)
@@ -215,6 +219,21 @@ def ingest_documents(current: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) ->
         F.when(reason.isNull(), ext).alias("pt_id"),
         hl7_ts(doc["effectiveTime"]["_value"]).alias("effective_ts"),
         F.coalesce(count, F.lit(0)).cast("int").alias("section_count"),
+        *([_demo(first_role["patient"]).alias("demo")] if with_patient else []),
+    )
+
+
+def _demo(patient: Column) -> Column:
+    """Demographic fields of the record target's own patient element."""
+    name = F.get(patient["name"], 0)
+    return F.struct(
+        element_text(F.get(name["given"], 0)).alias("first_name"),
+        element_text(F.get(name["family"], 0)).alias("last_name"),
+        clean_text(patient["administrativeGenderCode"]["_code"]).alias("gender"),
+        clean_text(patient["raceCode"]["_code"]).alias("race_code"),
+        clean_text(patient["ethnicGroupCode"]["_code"]).alias("ethnicity_code"),
+        patient["birthTime"]["_value"].alias("birth_time"),
+        hl7_date(patient["birthTime"]["_value"]).alias("birth_date"),
     )
 
 
@@ -234,8 +253,6 @@ def parse_documents(current: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, extr
     doc = F.col("d")
     role_type = f"array<{_PATIENT_ROLE}>"
     role, ext, reason = _validation(doc, role_type)
-    patient = role["patient"]
-    name = F.get(patient["name"], 0)
     sections = _or_empty(_sections(doc, max_depth), sections_type())
     return parsed.select(
         "doc_path", "source_system", "received_at", *extra,
@@ -243,15 +260,7 @@ def parse_documents(current: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, extr
         F.when(reason.isNull(), ext).alias("pt_id"),
         hl7_ts(doc["effectiveTime"]["_value"]).alias("effective_ts"),
         F.size(sections).alias("section_count"),
-        F.struct(
-            element_text(F.get(name["given"], 0)).alias("first_name"),
-            element_text(F.get(name["family"], 0)).alias("last_name"),
-            clean_text(patient["administrativeGenderCode"]["_code"]).alias("gender"),
-            clean_text(patient["raceCode"]["_code"]).alias("race_code"),
-            clean_text(patient["ethnicGroupCode"]["_code"]).alias("ethnicity_code"),
-            patient["birthTime"]["_value"].alias("birth_time"),
-            hl7_date(patient["birthTime"]["_value"]).alias("birth_date"),
-        ).alias("demo"),
+        _demo(role["patient"]).alias("demo"),
         sections.alias("sections"),
     )
 

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ccdaspark.corpus import Corpus
+from ccdaspark.corpus import Corpus, materialize
 from ccdaspark.functions.values import bp_value
 from ccdaspark.operators import (cda, clinical, guideline, identity, patients, population, quality, reports,
                                  sections, vitals)
@@ -36,6 +36,12 @@ def _accepted_headers(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_path", "pt_id", "source_system", "received_at", "effective_ts", "section_count")
 
 
+def _accepted_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted current documents with their patient element, from a parse without narrative tables."""
+    checked = cda.ingest_documents(Corpus(spark, data_dir).current, with_patient=True)
+    return checked.where(F.col("reason").isNull())
+
+
 def document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted current documents with their patient id, effective time and section count.
 
@@ -55,7 +61,7 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demographics_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Corpus(spark, data_dir).demographics_extract
+    return patients.demographics_extract(_accepted_patients(spark, data_dir))
 
 
 # Sections ------------------------------------------------------------------------------------
@@ -182,11 +188,12 @@ def diuretic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 # Patients ------------------------------------------------------------------------------------
 
 def patient_demographics(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
-    return Corpus(spark, data_dir, as_of=as_of).demographics
+    return patients.patient_demographics(patients.demographics_extract(_accepted_patients(spark, data_dir)), as_of)
 
 
 def patient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Corpus(spark, data_dir).profile
+    extract = patients.demographics_extract(_accepted_patients(spark, data_dir))
+    return patients.patient_profile(patients.patient_demographics(extract))
 
 
 def condition_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +222,7 @@ def patient_document_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demographic_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.demographic_conflicts(Corpus(spark, data_dir).demographics_extract)
+    return quality.demographic_conflicts(patients.demographics_extract(_accepted_patients(spark, data_dir)))
 
 
 def late_documents(spark: SparkSession, data_dir: str, max_delay_days: int = 30) -> DataFrame:
@@ -223,8 +230,8 @@ def late_documents(spark: SparkSession, data_dir: str, max_delay_days: int = 30)
 
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = Corpus(spark, data_dir)
-    return identity.patient_identity_clusters(c.patient_ids, c.demographics_extract)
+    docs = materialize(_accepted_patients(spark, data_dir).select("doc_path", "pt_id", "demo"), "accepted_patients")
+    return identity.patient_identity_clusters(patients.patient_ids(docs), patients.demographics_extract(docs))
 
 
 def latest_result_per_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,3 +178,17 @@ def test_header_only_ingest_counts_nested_sections(spark):
     lc = landed(spark, [("/p/a.xml", doc(body=body)), ("/p/b.xml", doc(body=""))])
     got = {r["doc_path"]: r["section_count"] for r in ingest_documents(lc).collect()}
     assert got == {"/p/a.xml": 3, "/p/b.xml": 0}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_patient_only_parse_agrees_with_full_parse(spark, data_root, folder):
+    import os
+    from ccdaspark import queries
+    path = os.path.join(data_root, folder)
+    c = Corpus(spark, path)
+    cols = c.demographics_extract.columns
+    assert sorted(map(repr, queries.demographics_extract(spark, path).select(*cols).collect())) == \
+        sorted(map(repr, c.demographics_extract.collect()))
+    cols = c.profile.columns
+    assert sorted(map(repr, queries.patient_profile(spark, path).select(*cols).collect())) == \
+        sorted(map(repr, c.profile.collect()))
