@@ -263,3 +263,34 @@ def test_patient_record(env):
             expected = [r[0] if len(cols) == 1 else tuple(r) for r in part[cols].itertuples(index=False)]
             actual = [x if len(cols) == 1 else tuple(x) for x in row[name]]
             assert actual == expected, (pid, name)
+
+
+def test_clinical_tables_by_source(env, tmp_path):
+    spark, folder, c, m, _, _ = env
+    from ccdaspark.plans import extraction
+    from model import fit_rows
+    titles_pdf = pd.read_parquet(os.path.join(folder, "section_titles.parquet"))
+    titles: dict[tuple, set] = {}
+    for r in titles_pdf.itertuples(index=False):
+        titles.setdefault((r.source_system, r.section_role), set()).add(r.title)
+    defaults = {"encounters": "Encounters", "problems": "Problem List", "vitals": "Vital Signs",
+                "results": "Results", "medications": "Medications"}
+    expected = {}
+    for role, default in defaults.items():
+        rows, pts, docs = 0, set(), set()
+        for d in m.docs:
+            wanted = titles.get((d["source_system"], role), {default})
+            chosen = [s for s in d["sections"] if s[1] in wanted]
+            if not chosen:
+                continue
+            for headers, data in chosen[-1][2]:
+                if headers and data:
+                    n = len(fit_rows(headers, data))
+                    rows += n
+                    if n:
+                        pts.add(d["pt_id"])
+                        docs.add(d["doc_path"])
+        expected[role] = (rows, len(pts), len(docs))
+    got = {r["table_name"]: (r["row_count"], r["patient_count"], r["document_count"])
+           for r in extraction.clinical_tables_by_source(spark, folder, str(tmp_path)).collect()}
+    assert got == expected
