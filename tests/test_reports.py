@@ -294,3 +294,25 @@ def test_clinical_tables_by_source(env, tmp_path):
     got = {r["table_name"]: (r["row_count"], r["patient_count"], r["document_count"])
            for r in extraction.clinical_tables_by_source(spark, folder, str(tmp_path)).collect()}
     assert got == expected
+
+
+def test_prevalence_and_untreated(env):
+    spark, folder, c, m, _, _ = env
+    feats = m.features()
+    n = len(feats)
+    flags = ["hx_htn", "hx_ua", "hx_sihd", "hx_mi", "hx_stktia", "hx_cvd", "hx_hf", "hx_hfpef", "hx_dm", "hx_ckd"]
+    got = {r["flag"]: (r["patients"], r["share"]) for r in queries.comorbidity_prevalence(spark, folder).collect()}
+    assert set(got) == set(flags)
+    for f in flags:
+        k = sum(1 for x in feats.values() if x[f])
+        assert got[f][0] == k and got[f][1] == pytest.approx(k / n)
+
+    untreated = set()
+    for pid, f in feats.items():
+        if f["sbp"] is None or not f["hx_htn"] or f["on_htn_meds"]:
+            continue
+        high_risk = f["hx_cvd"] or f["hx_dm"] or f["hx_ckd"]
+        goal = 130 if (f["age_years"] is not None and f["age_years"] >= 65) or high_risk else 120
+        if not (f["sbp"] < goal and f["dbp"] < 80):
+            untreated.add(pid)
+    assert {r["pt_id"] for r in queries.untreated_hypertensives(spark, folder).collect()} == untreated
