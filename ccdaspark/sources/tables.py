@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +22,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for a job's intermediate or output tables, under the session's checkpoint folder.
 
-    The checkpoint folder is the shared location the cluster names in `spark.checkpoint.dir`; without
-    one, the session's warehouse folder is used. Each call gets a fresh sub-folder so concurrent runs
-    never touch each other's files.
+    The checkpoint folder is the shared location the cluster names in `spark.checkpoint.dir`. A local
+    session without one gets a temporary folder; on a cluster that would leave each executor's files
+    where no other can read them, so a missing setting is an error there. Each call gets a fresh
+    sub-folder so concurrent runs never touch each other's files.
     """
-    base = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    base = checkpoint_root(spark)
+    if base is None:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ccdaspark-"))
+        base = spark.sparkContext.getCheckpointDir()
     return os.path.join(base, "ccdaspark", job, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """`df` written once as Parquet under the shared working folder and read back.
+
+    This cuts the lineage, so a lost executor costs no recomputation, gives the planner real sizes,
+    and keeps several uses of `df` from computing it again. The folder goes when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, job)
+    df.write.parquet(path)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The checkpoint folder of the session, from the context or the `spark.checkpoint.dir` setting."""
     sc = spark.sparkContext
