@@ -46,6 +46,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     spark = df.sparkSession
     path = work_dir(spark, job)
     df.write.parquet(path)
+    spark.sparkContext._jvm.System.gc()  # Spark deletes the shuffle files of finished jobs only after a collection
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
     return spark.read.schema(df.schema).parquet(path)
