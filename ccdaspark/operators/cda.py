@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ccdaspark.functions.dates import hl7_date, hl7_ts
 from ccdaspark.functions.text import clean_text, join_pieces, strip_tags
 
-DEFAULT_MAX_DEPTH = 6
+DEFAULT_MAX_DEPTH = 10
 
 _CELL = "struct<_VALUE: array<string>, _rowspan: string, content: array<string>>"
 _ROW = f"struct<th: array<string>, td: array<{_CELL}>>"
@@ -32,13 +32,14 @@ _PATIENT = (
     "raceCode: struct<_code: string>, ethnicGroupCode: struct<_code: string>>"
 )
 
-# Root start tag in the HL7 v3 default namespace, after an optional byte-order mark, XML declaration
-# and comments; and the matching end of the document (only white space may follow the root).
+# Root start tag in the HL7 v3 default namespace, after an optional byte-order mark and any XML declaration,
+# processing instructions (such as a stylesheet), comments and document type; and the end of the
+# document, where comments and processing instructions may follow the root.
 _ROOT_START = (
-    r"(?s)^﻿?\s*(<\?xml[^>]*\?>\s*)?(<!--.*?-->\s*)*"
+    r"(?s)^﻿?\s*((<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)\s*)*"
     r"<ClinicalDocument(\s[^>]*)?\sxmlns\s*=\s*[\"']urn:hl7-org:v3[\"'][^>]*>"
 )
-_ROOT_END = r"</ClinicalDocument\s*>\s*$"
+_ROOT_END = r"(?s)</ClinicalDocument\s*>\s*((<!--.*?-->|<\?.*?\?>)\s*)*$"
 
 _PATIENT_ROLE = f"struct<id: array<struct<_extension: string>>, patient: {_PATIENT}>"
 _RAW_ROW_TYPE = "array<struct<value: string, rowspan: int>>"
@@ -128,7 +129,8 @@ def _sections(doc: Column, max_depth: int) -> Column:
     return numbered
 
 
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# Ids and birth times are kept as written, so values keep their surrounding spaces; other text is trimmed later.
+_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 # The parts of a document its validation reads: the record target's patient role ids.
 _VALIDATION_SCHEMA = (

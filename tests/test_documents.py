@@ -192,3 +192,18 @@ def test_patient_only_parse_agrees_with_full_parse(spark, data_root, folder):
     cols = c.profile.columns
     assert sorted(map(repr, queries.patient_profile(spark, path).select(*cols).collect())) == \
         sorted(map(repr, c.profile.collect()))
+
+
+def test_valid_documents_of_any_form_are_accepted(spark):
+    plain = doc(pt_id=" 007 ")
+    styled = plain.replace("?>\n", '?>\n<?xml-stylesheet type="text/xsl" href="CDA.xsl"?>\n<!-- note -->\n', 1)
+    c = corpus(spark, [("/p/a.xml", styled + "\n<!-- the end -->\n")])
+    assert c.rejects.count() == 0
+    assert [r["pt_id"] for r in c.documents.collect()] == [" 007 "]
+
+
+def test_eight_levels_of_sections(spark):
+    body = ""
+    for level in range(8, 0, -1):
+        body = section(f"Level {level}", ["a"], ["<td>x</td>"], nested=body)
+    assert corpus(spark, [("/p/a.xml", doc(body=body))]).section_catalog.count() == 8
