@@ -20,7 +20,7 @@ SAMPLES, SKETCH_BITS = 1024, 4096
 MARGIN = 0.07
 MEMBERS_A_TASK = 256
 HUB_ROUNDS = 2
-BLOCK = 1000
+BLOCK, BLOCK_SHINGLES = 1000, 4_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -95,70 +95,81 @@ def estimate(a: Column, b: Column) -> Column:
     return 1 + SKETCH_BITS / (4 * SAMPLES) * F.log(1 - share)
 
 
-def likely_in_block(component: np.ndarray, bits: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the pairs of different components whose odd sketches (rows of `bits`) are close enough."""
-    differ = np.zeros((len(bits), len(bits)), np.uint16)
-    for word in bits.T:
-        differ += np.bitwise_count(word[:, None] ^ word[None, :])
-    # The most differing bits that the estimate of `estimate` allows.
-    most = SKETCH_BITS / 2 * (1 - np.exp((least - 1) * 4 * SAMPLES / SKETCH_BITS))
-    return np.nonzero(np.triu((differ <= most) & (component[:, None] != component[None, :]), 1))
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether 100 * shared >= `percent` * all members of two sorted sets, none of them empty."""
+    both = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+    return 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def likely_pairs(members: DataFrame, known: DataFrame, least: float) -> DataFrame:
-    """All pairs (hub, member) of a bucket, in different components, whose sketches are close enough.
+def links_in_block(component: np.ndarray, bits: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all documents of a block that any links between them connect, at most one a document.
 
-    `members` has bucket, doc_id, component and n, the bucket's size. A bucket is cut into chunks of about
-    BLOCK documents and each two chunks meet in a task that compares their sketches in memory, so
-    only likely pairs leave it, and no bucket is held whole or cut short.
+    `component` numbers what is connected already, and `bits` has an odd sketch in each row. Pairs that
+    sketches of enough likeness propose are decided on their full sets, unless a found link has connected them.
+    """
+    # The most differing bits that the estimate of `estimate` allows.
+    most = SKETCH_BITS / 2 * (1 - np.exp((percent / 100 - MARGIN - 1) * 4 * SAMPLES / SKETCH_BITS))
+    component, links = component.copy(), []
+    for i in range(len(sets) - 1):
+        others = i + 1 + np.flatnonzero(component[i + 1:] != component[i])
+        others = others[np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64) <= most]
+        for j in others:
+            if component[j] != component[i] and similar(sets[i], sets[j], percent):
+                component[component == component[j]] = component[i]
+                links.append((i, j))
+    return links
+
+
+def bucket_links(members: DataFrame, known: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect whatever links between documents of one bucket connect.
+
+    `members` has bucket, doc_id, component, and the bucket's size n and number of shingles n_bucket. A bucket
+    is cut into chunks of about BLOCK documents or BLOCK_SHINGLES shingles, and each two chunks meet in a task that
+    compares them in memory. So pairs are never listed, and no bucket is held whole or cut short.
     """
-    chunks = F.ceil(F.col("n") / BLOCK).cast("int")
+    chunks = F.least("n", F.ceil(F.greatest(F.col("n") / BLOCK, F.col("n_bucket") / BLOCK_SHINGLES))).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), chunks).cast("int")
-    blocks = (members.join(known, "doc_id").withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    blocks = (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
               .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
-                      "doc_id", "component", "sketch"))
+                      "doc_id", F.xxhash64("component").alias("component"))
+              .join(known, "doc_id").join(texts, "doc_id").select("block", "doc_id", "component", "sketch", "text"))
     kind = members.schema["doc_id"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for table, last in with_last(batches):
-            table = pa.Table.from_batches([table]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([table])])
-            block = table.column("block").to_numpy()
-            cuts = np.flatnonzero(np.diff(block)) + 1
-            ends = [*cuts, len(block)] if last else list(cuts)
-            done = ends[-1] if ends else 0
-            rest = table.slice(done)
-            ready = table.slice(0, done).combine_chunks()
-            if not done:
-                continue
-            ids, component = ready.column("doc_id"), ready.column("component").to_numpy()
-            bits = ready.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(done, -1)
-            a, b, start = [], [], 0
-            for end in ends:
-                if end - start > 1:
-                    x, y = likely_in_block(component[start:end], bits[start:end], least)
-                    a.append(x + start)
-                    b.append(y + start)
-                start = end
-            if a:
-                x, y = pa.array(np.concatenate(a)), pa.array(np.concatenate(b))
-                yield from pa.table({"hub": ids.take(x), "member": ids.take(y)}).combine_chunks().to_batches()
-
-    return map_batches(blocks.repartition("block").sortWithinPartitions("block"), compare,
-                       f"hub {kind}, member {kind}").select(F.least("hub", "member").alias("hub"),
-                                                            F.greatest("hub", "member").alias("member")).distinct()
-
-
-def with_last(items: Iterator) -> Iterator[tuple]:
-    """Each item and whether it is the last."""
-    before = None
-    for item in items:
-        if before is not None:
-            yield before, False
-        before = item
-    if before is not None:
-        yield before, True
+        block, ids, component, bits, sets, links = None, [], [], [], [], []
+
+        def finish() -> None:
+            if len(sets) > 1:
+                found = links_in_block(np.array(component), np.array(bits), sets, percent)
+                links.extend((ids[i], ids[j]) for i, j in found)
+            for held in (ids, component, bits, sets):
+                held.clear()
+
+        def take_links() -> pa.RecordBatch:
+            out = [pa.array([link[side] for link in links], batch_type) for side in (0, 1)]
+            links.clear()
+            return pa.RecordBatch.from_arrays(out, names=["a", "b"])
+
+        batch_type = None
+        for batch in text_slices(batches):
+            batch_type = batch.column("doc_id").type
+            sketches = batch.column("sketch").flatten().to_numpy().view(np.uint64).reshape(len(batch), -1)
+            rows = zip(batch.column("block").to_pylist(), batch.column("doc_id").to_pylist(),
+                       batch.column("component").to_pylist(), sketches, shingle_sets(batch.column("text"), width))
+            for now, doc_id, label, sketch, own in rows:
+                if now != block:
+                    finish()
+                    block = now
+                ids.append(doc_id)
+                component.append(label)
+                bits.append(sketch)
+                sets.append(own)
+            yield take_links()
+        finish()
+        if links:
+            yield take_links()
+
+    return map_batches(blocks.repartition("block").sortWithinPartitions("block"), compare, f"a {kind}, b {kind}").distinct()
 
 
 def linked_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -181,9 +192,7 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -
                 if batch.column("role")[i].as_py() == 0:
                     hub_set = own
                     continue
-                at = np.minimum(np.searchsorted(hub_set, own), len(hub_set) - 1)
-                both = int((hub_set[at] == own).sum())
-                if 100 * both >= percent * (len(own) + len(hub_set) - both):
+                if similar(own, hub_set, percent):
                     linked.append(i)
             rows = batch.take(pa.array(linked, pa.int64()))
             yield pa.RecordBatch.from_arrays([rows.column("hub"), rows.column("doc_id")], names=["a", "b"])
@@ -204,14 +213,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Documents with the same set share one representative. Sets of similarity 0.8 miss each
     other in all 32 bands with a chance under 1 in 10 million. Pairs within a band's bucket are not
     listed: its smallest document is compared with the others, then leaves, twice, which connects groups
-    of copies. For documents of a bucket that are still unconnected, `likely_pairs` goes through the rest.
+    of copies. For buckets that hold documents still unconnected, `bucket_links` goes through the rest.
     """
     sets = stored(banded_sets(docs, width), "near-sets")
     same = ["n_shingles", "set_sum", "set_mix"]
     classes = stored(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")), "near-classes")
     firsts = classes.select(F.col("first_id").alias("doc_id")).distinct()
     singles = sets.join(firsts, "doc_id", "left_semi")
-    rows = singles.select(F.explode("bands").alias("bucket"), "doc_id")
+    rows = singles.select(F.explode("bands").alias("bucket"), "doc_id", "n_shingles")
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(rows.join(shared, "bucket").distinct(), "near-buckets")
     involved = members.select("doc_id").distinct()
@@ -224,20 +233,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = None
     for turn in range(HUB_ROUNDS + 1):
         open_ = (members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"),
-                                               F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low < high").select("bucket", "hub", "n"))
+                                               F.min("component").alias("low"), F.max("component").alias("high"),
+                                               F.sum("n_shingles").alias("n_bucket"))
+                 .where("low < high").select("bucket", "hub", "n", "n_bucket"))
         now = stored(members.join(open_, "bucket"), "near-buckets")
         if turn < HUB_ROUNDS:
             pairs = now.where("doc_id <> hub").select("hub", F.col("doc_id").alias("member")).distinct()
             likely = (pairs.join(side("hub"), "hub").join(side("member"), "member")
                       .where(estimate(F.col("hub_sketch"), F.col("member_sketch")) >= least).select("hub", "member"))
+            found = linked_pairs(stored(likely, "near-pairs"), texts, width, percent)
         else:
-            likely = likely_pairs(now, known, least)
-        found = stored(linked_pairs(stored(likely, "near-pairs"), texts, width, percent), "near-links")
+            found = bucket_links(now, known, texts, width, percent)
+        found = stored(found, "near-links")
         links = found if links is None else links.unionByName(found)
         components = stored(connected_components(links), "near-components")
         labels = components.select(F.col("node").alias("doc_id"), "component")
-        members = (now.where("doc_id <> hub").select("bucket", "doc_id").join(labels, "doc_id", "left")
+        members = (now.where("doc_id <> hub").select("bucket", "doc_id", "n_shingles").join(labels, "doc_id", "left")
                    .withColumn("component", F.coalesce("component", "doc_id")))
 
     out = sets.join(classes, same, "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
