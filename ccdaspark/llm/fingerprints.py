@@ -51,16 +51,18 @@ def cell(n: Column, key: Column, check: Column) -> Column:
 
 
 def entry(n: Column, digest: Column, width: int) -> Column:
-    """A digest with the places of its three cells."""
+    """A digest with its three cells, one in each part of a table, as the bits of a long."""
+    places = [F.expr(f"{1 << (j * width)}L") for j in range(3)]
+    cells = [F.call_function("shiftleft", one, F.shiftright(digest, 12 * j).bitwiseAND(width - 1).cast("int"))
+             for j, one in enumerate(places)]
     return F.struct(n.cast("int").alias("n"), digest.alias("key"), F.xxhash64(digest).alias("check"),
-                    *[(F.shiftright(digest, 12 * j).bitwiseAND(width - 1) + j * width).cast("int").alias(f"at{j}") for j in range(3)])
+                    cells[0].bitwiseOR(cells[1]).bitwiseOR(cells[2]).alias("cells"))
 
 
 def combined(cells: Column, entries: Column, sign: int) -> Column:
     """Add (sign 1) or take out (sign -1) entries from all their cells."""
     change = lambda c, e: cell(c["n"] + sign * e["n"], c["key"].bitwiseXOR(e["key"]), c["check"].bitwiseXOR(e["check"]))
-    return F.transform(cells, lambda c, i: F.aggregate(
-        F.filter(entries, lambda e: (e["at0"] == i) | (e["at1"] == i) | (e["at2"] == i)), c, change))
+    return F.transform(cells, lambda c, i: F.aggregate(F.filter(entries, lambda e: F.getbit(e["cells"], i) == 1), c, change))
 
 
 def lookup_table(digests: Column, width: int) -> Column:
