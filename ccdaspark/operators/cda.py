@@ -2,7 +2,7 @@
 
 `parse_documents` reads every current document with a single `from_xml` call whose schema names only
 the parts the jobs use: the header effective time, the record target's patient, and every section's
-title and narrative tables, with sections nested inside sections up to `max_depth` levels. The parsed
+title and narrative tables, with sections nested as deep as the deepest document needs. The parsed
 row keeps sections flattened in document order (a parent before the sections nested in it) together
 with their depth, so later operators explode plain arrays and never touch XML again.
 
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from ccdaspark.functions.dates import hl7_date, hl7_ts
 from ccdaspark.functions.text import clean_text, join_pieces, strip_tags
 
-DEFAULT_MAX_DEPTH = 10
-
 _CELL = "struct<_VALUE: array<string>, _rowspan: string, content: array<string>>"
 _ROW = f"struct<th: array<string>, td: array<{_CELL}>>"
 _ROWS = f"struct<tr: array<{_ROW}>>"
@@ -40,6 +38,12 @@ _ROOT_START = (
     r"<ClinicalDocument(\s[^>]*)?\sxmlns\s*=\s*[\"']urn:hl7-org:v3[\"'][^>]*>"
 )
 _ROOT_END = r"(?s)</ClinicalDocument\s*>\s*((<!--.*?-->|<\?.*?\?>)\s*)*$"
+_UNREAD = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+# A root whose names carry a prefix for the HL7 namespace; group 1 is the prefix.
+_PREFIXED_ROOT = r"<([\w.-]+):ClinicalDocument\s(?:[^>]*\s)?xmlns:\1\s*=\s*[\"']urn:hl7-org:v3[\"']"
+# A whole table, or the tag of a list or item outside tables.
+_TABLE_OR_LIST_TAG = r"(?s)(<table[\s>].*?</table\s*>)|</?(?:list|item)(?:\s[^>]*)?>"
+_SECTION_TAG = r"<(/?)section(?:\s[^>]*[^/>])?\s*>"
 
 _PATIENT_ROLE = f"struct<id: array<struct<_extension: string>>, patient: {_PATIENT}>"
 _RAW_ROW_TYPE = "array<struct<value: string, rowspan: int>>"
@@ -52,7 +56,7 @@ def section_schema(level: int, max_depth: int) -> str:
     return "struct<" + ", ".join(fields) + ">"
 
 
-def document_schema(max_depth: int = DEFAULT_MAX_DEPTH) -> str:
+def document_schema(max_depth: int) -> str:
     """The `from_xml` schema of a C-CDA document; the corrupt-record column must come last."""
     return (
         "struct<effectiveTime: struct<_value: string>, "
@@ -64,9 +68,44 @@ def document_schema(max_depth: int = DEFAULT_MAX_DEPTH) -> str:
     )
 
 
+def readable(xml: Column) -> Column:
+    """A document's text in the form that the schemas here read.
+
+    Names lose their prefix for the HL7 namespace. Tables inside lists move up to the section's text, in
+    their order. The characters < and & written as entities get escaped once more, so that they stay
+    distinct from the markup in elements that are read as strings; `decoded` restores them.
+    """
+    prefix = F.regexp_extract(xml, _PREFIXED_ROOT, 1)
+    names = F.concat(F.lit("(?<=</?)"), prefix, F.lit(r":|(?<=\sxmlns):"), prefix, F.lit(r"(?=\s*=)"))
+    xml = F.when(prefix != "", F.regexp_replace(xml, names, F.lit(""))).otherwise(xml)
+    xml = F.when(xml.contains("<list"), F.regexp_replace(xml, _TABLE_OR_LIST_TAG, "$1")).otherwise(xml)
+    escaped = F.regexp_replace(xml, "&(?:amp|#0*38|#x0*26);", "&amp;amp;")
+    escaped = F.regexp_replace(escaped, "&(?:lt|#0*60|#x0*3[cC]);", "&amp;lt;")
+    return F.when(xml.contains("&"), escaped).otherwise(xml)
+
+
+def decoded(c: Column) -> Column:
+    """A value read from `readable` text, with its characters < and & restored."""
+    return F.replace(F.replace(c, F.lit("&lt;"), F.lit("<")), F.lit("&amp;"), F.lit("&"))
+
+
 def element_text(c: Column) -> Column:
     """Text of an element read as a string: markup of any child elements removed, trimmed, blank as NULL."""
-    return clean_text(F.when(c.contains("<"), strip_tags(c)).otherwise(c))
+    return clean_text(decoded(strip_tags(c)))
+
+
+def deepest_section(docs: DataFrame) -> int:
+    """How deep sections nest in the documents' `xml`, 1 when none holds another: one number for all documents."""
+    xml = F.regexp_replace("xml", r"(</?)[\w.-]+:section", "$1section")
+    xml = F.when(F.col("xml").contains(":section"), xml).otherwise(F.col("xml"))
+    tags = F.regexp_extract_all(xml, F.lit(_SECTION_TAG), F.lit(1))
+
+    def step(state: Column, slash: Column) -> Column:
+        now = state["now"] + F.when(slash == "", 1).otherwise(-1)
+        return F.struct(now.alias("now"), F.greatest(state["most"], now).alias("most"))
+
+    depth = F.aggregate(tags, F.struct(F.lit(0).alias("now"), F.lit(1).alias("most")), step, lambda state: state["most"])
+    return docs.agg(F.max(depth)).first()[0] or 1
 
 
 def _or_empty(c: Column, type_: str) -> Column:
@@ -88,7 +127,7 @@ def _cell(td: Column) -> Column:
     """A data cell: its own text pieces joined, else its content children's text, else NULL."""
     span = td["_rowspan"].try_cast("int")
     return F.struct(
-        F.coalesce(join_pieces(td["_VALUE"]), join_pieces(td["content"])).alias("value"),
+        decoded(F.coalesce(join_pieces(td["_VALUE"]), join_pieces(F.transform(td["content"], strip_tags)))).alias("value"),
         F.when(span >= 1, span).otherwise(F.lit(1)).alias("rowspan"),
     )
 
@@ -139,17 +178,15 @@ _VALIDATION_SCHEMA = (
 )
 
 
-def _validation(doc: Column, role_type: str) -> tuple[Column, Column, Column]:
-    """(first patient role, its first id's extension, reject reason or NULL) of a parsed document."""
+def _validation(doc: Column, text: Column, role_type: str) -> tuple[Column, Column, Column]:
+    """(first patient role, its first id's extension, reject reason or NULL) of a document parsed from `text`."""
     roles = F.flatten(F.transform(doc["recordTarget"], lambda r: _or_empty(r["patientRole"], role_type)))
     role = F.get(roles, 0)
-    ext = F.get(role["id"], 0)["_extension"]
-    blank = F.col("xml").isNull() | ~F.col("xml").rlike(r"\S")
-    well_formed = (
-        doc["_corrupt_record"].isNull()
-        & F.col("xml").rlike(_ROOT_START)
-        & F.col("xml").rlike(_ROOT_END)
-    )
+    ext = decoded(F.get(role["id"], 0)["_extension"])
+    blank = text.isNull() | ~text.rlike(r"\S")
+    one_end = lambda c: F.size(F.split(c, "</ClinicalDocument", 3)) == 2
+    one_root = F.when(one_end(text), True).otherwise(one_end(F.regexp_replace(text, _UNREAD, "")))
+    well_formed = doc["_corrupt_record"].isNull() & text.rlike(_ROOT_START) & text.rlike(_ROOT_END) & one_root
     reason = (
         F.when(blank, F.lit("empty"))
         .when(~well_formed, F.lit("malformed"))
@@ -166,56 +203,35 @@ def document_reasons(rows: DataFrame) -> DataFrame:
     less than for the full document; the text is still read to its end, so a truncated or malformed
     document is rejected exactly as by `parse_documents`.
     """
-    doc = F.explode(F.array(F.from_xml(F.col("xml"), _VALIDATION_SCHEMA, _OPTIONS)))
-    checked = rows.select("*", doc.alias("_doc"))
+    doc = F.explode(F.array(F.from_xml(F.col("_text"), _VALIDATION_SCHEMA, _OPTIONS)))
+    checked = rows.withColumn("_text", readable(F.col("xml"))).select("*", doc.alias("_doc"))
     role_type = "array<struct<id: array<struct<_extension: string>>>>"
-    _, _, reason = _validation(F.col("_doc"), role_type)
-    return checked.withColumn("reason", reason).drop("_doc")
-
-
-def _tree_schema(level: int, max_depth: int) -> str:
-    fields = ["title: string"]
-    if level < max_depth:
-        fields.append(f"component: array<struct<section: {_tree_schema(level + 1, max_depth)}>>")
-    return "struct<" + ", ".join(fields) + ">"
+    _, _, reason = _validation(F.col("_doc"), F.col("_text"), role_type)
+    return checked.withColumn("reason", reason).drop("_doc", "_text")
 
 
-def _count_sections(sec: Column, depth: int, max_depth: int) -> Column:
-    """Number of sections in the subtree of `sec` (itself included), down to `max_depth` levels."""
-    if depth >= max_depth:
-        return F.lit(1)
-    kids = F.filter(sec["component"], lambda c: c["section"].isNotNull())
-    below = F.aggregate(F.transform(kids, lambda c: _count_sections(c["section"], depth + 1, max_depth)),
-                        F.lit(0), lambda a, b: a + b)
-    return 1 + F.coalesce(below, F.lit(0))
-
-
-def ingest_documents(current: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH,
-                     with_patient: bool = False) -> DataFrame:
+def ingest_documents(current: DataFrame, with_patient: bool = False) -> DataFrame:
     """Validation and header fields of each current document, from a schema without narrative tables.
 
     Gives the same reason, pt_id, effective_ts and section_count as `parse_documents` (and, with
-    `with_patient`, the same `demo` struct), while the parser converts only the ids, the header time,
-    the section tree and optionally the patient element. For jobs that need nothing else.
+    `with_patient`, the same `demo` struct), while the parser converts only the ids, the header time
+    and optionally the patient element; sections are counted by their start tags. For jobs that need nothing else.
     """
     role = (f"struct<id: array<struct<_extension: string>>, patient: {_PATIENT}>" if with_patient
             else "struct<id: array<struct<_extension: string>>>")
     schema = (
         "struct<effectiveTime: struct<_value: string>, "
-        f"recordTarget: array<struct<patientRole: array<{role}>>>, "
-        f"component: struct<structuredBody: struct<component: array<struct<section: "
-        f"{_tree_schema(1, max_depth)}>>>>, _corrupt_record: string>"
+        f"recordTarget: array<struct<patientRole: array<{role}>>>, _corrupt_record: string>"
     )
     # The parse sits in a generator (explode of a one-element array): filters on its results are not
     # pushed below a generator, so Catalyst cannot copy the parse into them and run it twice.
-    parsed = current.select(
+    parsed = current.withColumn("xml", readable(F.col("xml"))).select(
         "doc_path", "source_system", "received_at", "xml",
         F.explode(F.array(F.from_xml(F.col("xml"), schema, _OPTIONS))).alias("d"))
     doc = F.col("d")
-    first_role, ext, reason = _validation(doc, f"array<{role}>")
-    top = F.filter(doc["component"]["structuredBody"]["component"], lambda c: c["section"].isNotNull())
-    count = F.aggregate(F.transform(top, lambda c: _count_sections(c["section"], 1, max_depth)),
-                        F.lit(0), lambda a, b: a + b)
+    first_role, ext, reason = _validation(doc, F.col("xml"), f"array<{role}>")
+    read = F.when(F.col("xml").rlike(r"<!--|<!\[CDATA"), F.regexp_replace("xml", _UNREAD, "")).otherwise(F.col("xml"))
+    count = F.regexp_count(read, F.lit(r"<section[\s/>]"))
     return parsed.select(
         "doc_path", "source_system", "received_at", reason.alias("reason"),
         F.when(reason.isNull(), ext).alias("pt_id"),
@@ -231,30 +247,32 @@ def _demo(patient: Column) -> Column:
     return F.struct(
         element_text(F.get(name["given"], 0)).alias("first_name"),
         element_text(F.get(name["family"], 0)).alias("last_name"),
-        clean_text(patient["administrativeGenderCode"]["_code"]).alias("gender"),
-        clean_text(patient["raceCode"]["_code"]).alias("race_code"),
-        clean_text(patient["ethnicGroupCode"]["_code"]).alias("ethnicity_code"),
-        patient["birthTime"]["_value"].alias("birth_time"),
+        clean_text(decoded(patient["administrativeGenderCode"]["_code"])).alias("gender"),
+        clean_text(decoded(patient["raceCode"]["_code"])).alias("race_code"),
+        clean_text(decoded(patient["ethnicGroupCode"]["_code"])).alias("ethnicity_code"),
+        decoded(patient["birthTime"]["_value"]).alias("birth_time"),
         hl7_date(patient["birthTime"]["_value"]).alias("birth_date"),
     )
 
 
-def parse_documents(current: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, extra: tuple[str, ...] = ()) -> DataFrame:
+def parse_documents(current: DataFrame, max_depth: int | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """One parsed row per current document, accepted or not, with its reject reason.
 
     Columns: doc_path, source_system, received_at, reason (NULL when accepted), pt_id, effective_ts,
     section_count, demo (struct of patient fields) and sections (array of section structs with
     section_no, depth, title and tables; each table has table_no, headers and raw rows of cells).
-    Columns named in `extra` are carried through unchanged.
+    Columns named in `extra` are carried through unchanged. `max_depth` is how deep sections may nest; without
+    it, the documents are read once before to find out.
     """
-    parsed = current.select(
+    max_depth = max_depth or deepest_section(current)
+    parsed = current.withColumn("xml", readable(F.col("xml"))).select(
         "doc_path", "source_system", "received_at", "xml", *extra,
         # A generator keeps the parse out of any filter Catalyst pushes down (see `ingest_documents`).
         F.explode(F.array(F.from_xml(F.col("xml"), document_schema(max_depth), _OPTIONS))).alias("d"),
     )
     doc = F.col("d")
     role_type = f"array<{_PATIENT_ROLE}>"
-    role, ext, reason = _validation(doc, role_type)
+    role, ext, reason = _validation(doc, F.col("xml"), role_type)
     sections = _or_empty(_sections(doc, max_depth), sections_type())
     return parsed.select(
         "doc_path", "source_system", "received_at", *extra,

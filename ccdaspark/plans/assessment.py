@@ -108,7 +108,7 @@ def refresh_state(spark: SparkSession, state_dir: str, new_rows: DataFrame, drug
     old_ids = old_touched.select("doc_path", _version_id(old_touched).alias("old_v"))
     changed = merged_touched.join(old_ids, "doc_path", "left").where(
         F.col("old_v").isNull() | (F.col("old_v") != _version_id(merged_touched))).drop("old_v")
-    parsed = materialize(cda.parse_documents(changed).select("doc_path", "pt_id"), "changed_ingest")
+    parsed = materialize(cda.ingest_documents(changed).select("doc_path", "pt_id"), "changed_ingest")
     changed_paths = broadcast_if_small(parsed.select("doc_path"))
     new_ingest = ingest.join(changed_paths, "doc_path", "left_anti").unionByName(parsed)
 

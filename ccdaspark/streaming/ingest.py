@@ -54,7 +54,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         "doc_path", "xml", "received_at", "source_system",
         F.col("xml").isNotNull().alias("has_xml"), F.coalesce("xml", F.lit("")).alias("xml_key"),
         version_id(F.col("received_at"), F.col("xml")).alias("version_id"))
-    parsed = cda.parse_documents(keyed, extra=("has_xml", "xml_key", "version_id")).persist()
+    parsed = cda.parse_documents(keyed, cda.deepest_section(batch), extra=("has_xml", "xml_key", "version_id")).persist()
     _write_batch(parsed.select(*_VERSION_COLS), os.path.join(out_dir, "versions"), batch_id)
 
     accepted = parsed.where(F.col("reason").isNull())
@@ -95,7 +95,9 @@ def rejected(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _current_partials(spark: SparkSession, out_dir: str) -> DataFrame:
     winners = current_versions(spark, out_dir).where(F.col("reason").isNull()).select("doc_path", "version_id")
-    return _log(spark, out_dir, "bp_partials").join(winners, ["doc_path", "version_id"], "left_semi")
+    partials = _log(spark, out_dir, "bp_partials").join(winners, ["doc_path", "version_id"], "left_semi")
+    # A version that landed in several batches has its readings in the log once for each.
+    return partials.dropDuplicates(["doc_path", "version_id", "obs_ts"])
 
 
 def bp_alerts(spark: SparkSession, out_dir: str, sbp_limit: float = 140, dbp_limit: float = 90) -> DataFrame:

@@ -118,7 +118,7 @@ def _tables(section):
     if text is None:
         return []
     out = []
-    for table in text.findall(_t("table")):
+    for table in text.iter(_t("table")):
         rows = list(_table_rows(table))
         header_row = next((r for r in rows if r.find(_t("th")) is not None), None)
         headers = [text_of(th) for th in header_row.findall(_t("th"))] if header_row is not None else []

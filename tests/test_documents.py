@@ -10,6 +10,7 @@ import datetime as dt
 import pytest
 
 from ccdaspark.corpus import Corpus
+from helpers import frame_rows, rows_of
 
 HEAD = '<?xml version="1.0" encoding="UTF-8"?>\n<ClinicalDocument xmlns="urn:hl7-org:v3">'
 
@@ -202,8 +203,48 @@ def test_valid_documents_of_any_form_are_accepted(spark):
     assert [r["pt_id"] for r in c.documents.collect()] == [" 007 "]
 
 
-def test_eight_levels_of_sections(spark):
+def test_sections_are_read_at_any_depth(spark):
     body = ""
-    for level in range(8, 0, -1):
+    for level in range(12, 0, -1):
         body = section(f"Level {level}", ["a"], ["<td>x</td>"], nested=body)
-    assert corpus(spark, [("/p/a.xml", doc(body=body))]).section_catalog.count() == 8
+    catalog = corpus(spark, [("/p/a.xml", doc(body=body)), ("/p/b.xml", None)]).section_catalog
+    assert sorted((r["depth"], r["title"]) for r in catalog.collect()) == [(i, f"Level {i}") for i in range(1, 13)]
+
+
+def test_a_prefix_for_the_namespace_changes_nothing(spark):
+    import re
+    plain = doc(body=section("Notes", ["a"], ["<td>1 &lt; 2</td>"]))
+    prefixed = re.sub(r"<(/?)(\w)", r"<\1c:\2", plain).replace("xmlns=", "xmlns:c=")
+    c = corpus(spark, [("/p/a.xml", plain), ("/p/b.xml", prefixed)])
+    assert c.rejects.count() == 0
+    cells = {r["doc_path"]: r["value"] for r in c.section_cells.collect()}
+    assert cells == {"/p/a.xml": "1 < 2", "/p/b.xml": "1 < 2"}
+    first, second = (r.asDict() | {"doc_path": None, "received_at": None} for r in c.demographics_extract.collect())
+    assert first == second
+
+
+def test_two_roots_are_malformed_and_a_commented_one_is_not(spark):
+    from ccdaspark.operators.cda import document_reasons
+    two = doc() + doc().split("\n", 1)[1]
+    commented = doc().replace("<recordTarget>", "<!-- </ClinicalDocument> --><recordTarget>")
+    rows = landed(spark, [("/p/two.xml", two), ("/p/comment.xml", commented)])
+    assert {r["doc_path"]: r["reason"] for r in document_reasons(rows).collect()} == \
+        {"/p/two.xml": "malformed", "/p/comment.xml": None}
+
+
+def test_markup_and_entities_in_text_agree_with_an_xml_parser(spark):
+    import model
+    plain = "<table><thead><tr><th>{}</th></tr></thead><tbody><tr><td>{}</td></tr></tbody></table>"
+    listed = f"<list><caption>c</caption><item>{plain.format('In &amp;lt; list', '<list><item>kept</item></list>')}</item></list>"
+    text = (plain.format("WBC &lt;4 or &gt;10", "<content>a <content>b</content> &lt;c&gt;</content>") + listed
+            + plain.format("<content>Last</content> &#60;one&#62;", "R&amp;D &amp;amp; &#38;"))
+    body = f"<component><section><title>A &lt;b&gt; <i>C</i></title><text>{text}</text></section></component>"
+    xml = doc(pt_id="a&amp;b", body=body)
+    c = corpus(spark, [("/p/a.xml", xml)])
+    want = model.Model(landed(spark, [("/p/a.xml", xml)]).toPandas(), None)
+    assert [r["pt_id"] for r in c.documents.collect()] == ["a&b"]
+    assert [r["title"] for r in c.section_catalog.collect()] == ["A <b> C"]
+    assert [r["header"] for r in c.section_headers.orderBy("table_no").collect()] == \
+        ["WBC <4 or >10", "In &lt; list", "Last <one>"]
+    cells = ["doc_path", "section_no", "table_no", "row_no", "cell_no", "value", "rowspan"]
+    assert rows_of(c.section_cells, cells) == frame_rows(want.section_cells(), cells)

@@ -123,6 +123,18 @@ def test_stream_ingest_survives_restart(spark, small_dir, tmp_path):
         rows_of(c.latest_bp, ["pt_id", "obs_ts", "sbp", "dbp"])
 
 
+def test_rows_that_land_in_two_batches_count_once(spark, small_dir, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    rows = spark.read.parquet(os.path.join(small_dir, "ccda_documents.parquet")).coalesce(1)
+    for _ in range(2):
+        rows.write.mode("append").parquet(os.path.join(data, "ccda_documents.parquet"))
+    ingest.ingest_stream(spark, data, out, max_files_per_trigger=1)
+    alerts = ingest.bp_alerts(spark, out)
+    assert alerts.count() == alerts.select("doc_path", "obs_ts").distinct().count() > 0
+    cols = ["pt_id", "obs_ts", "sbp", "dbp"]
+    assert rows_of(ingest.latest_readings(spark, out), cols) == rows_of(Corpus(spark, small_dir).latest_bp, cols)
+
+
 def test_stream_alerts_and_counts(spark, small_dir, tmp_path):
     alerts = ingest.streaming_bp_alerts(spark, small_dir, str(tmp_path / "a"))
     c = Corpus(spark, small_dir)
