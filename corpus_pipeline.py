@@ -21,9 +21,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi")
+    """Keep the first document of each group of near copies. Documents without an id are told apart by no join, so
+    they stay together if one of them does."""
+    first = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("first_id")).distinct()
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
