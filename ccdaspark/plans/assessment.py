@@ -94,6 +94,10 @@ def refresh_state(spark: SparkSession, state_dir: str, new_rows: DataFrame, drug
     Only the paths named by new rows are merged and parsed; unchanged documents are copied into the
     new version of the current table without a shuffle. The small sides (touched paths, changed
     paths, affected patients) are broadcast after a size check and fall back to shuffle joins.
+
+    Rows that change no document, such as none at all or a batch merged before, write nothing. After a run that
+    stopped part way, the same rows have to be merged again. The current documents are published last, so
+    that run finds the same changes and completes the rest.
     """
     current = read_published(spark, os.path.join(state_dir, "current"))
     ingest = read_published(spark, os.path.join(state_dir, "ingest"))
@@ -109,6 +113,8 @@ def refresh_state(spark: SparkSession, state_dir: str, new_rows: DataFrame, drug
     changed = merged_touched.join(old_ids, "doc_path", "left").where(
         F.col("old_v").isNull() | (F.col("old_v") != _version_id(merged_touched))).drop("old_v")
     parsed = materialize(cda.ingest_documents(changed).select("doc_path", "pt_id"), "changed_ingest")
+    if parsed.isEmpty():
+        return assessment
     changed_paths = broadcast_if_small(parsed.select("doc_path"))
     new_ingest = ingest.join(changed_paths, "doc_path", "left_anti").unionByName(parsed)
 
@@ -121,9 +127,9 @@ def refresh_state(spark: SparkSession, state_dir: str, new_rows: DataFrame, drug
     kept = assessment.join(affected, "pt_id", "left_anti")
     final = kept.unionByName(redo.select(*ASSESSMENT_COLUMNS))
 
-    publish(merged, os.path.join(state_dir, "current"))
-    publish(new_ingest, os.path.join(state_dir, "ingest"))
     publish(final, os.path.join(state_dir, "assessment"))
+    publish(new_ingest, os.path.join(state_dir, "ingest"))
+    publish(merged, os.path.join(state_dir, "current"))
     return read_published(spark, os.path.join(state_dir, "assessment"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ccdaspark import queries
 from ccdaspark.corpus import Corpus
+from ccdaspark.operators.clinical import ROLE_TITLES
 from ccdaspark.plans import assessment, extraction
 from ccdaspark.streaming import ingest
 from helpers import norm, rows_of
@@ -85,6 +86,54 @@ def test_card_sink_round_trip_and_rerun(spark, small_dir, tmp_path):
     assert rows_of(first, cols) == rows_of(cards, cols) == rows_of(second, cols)
 
 
+@pytest.mark.parametrize("stop_at", ["current", "ingest"])
+def test_incremental_refresh_completes_after_a_stop(spark, small_dir, tmp_path, monkeypatch, stop_at):
+    landed = spark.read.parquet(os.path.join(small_dir, "ccda_documents.parquet"))
+    sheet = spark.read.parquet(os.path.join(small_dir, "drug_class_sheet.parquet"))
+    cutoff = F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz")
+    state, later = str(tmp_path), landed.where(F.col("received_at") >= cutoff)
+    assessment.initial_state(spark, state, landed.where(F.col("received_at") < cutoff), sheet)
+    publish = assessment.publish
+
+    def stopping(df, base, *rest):
+        if base.endswith(stop_at):
+            raise RuntimeError("stopped")
+        return publish(df, base, *rest)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(assessment, "publish", stopping)
+        with pytest.raises(RuntimeError, match="stopped"):
+            assessment.refresh_state(spark, state, later, sheet)
+    refreshed = assessment.refresh_state(spark, state, later, sheet)
+    assert rows_of(refreshed, ASSESSMENT) == rows_of(Corpus(spark, landed=landed, drug_sheet_df=sheet).assessment, ASSESSMENT)
+    versions = os.listdir(os.path.join(state, "current"))
+    assessment.refresh_state(spark, state, later, sheet)
+    assert os.listdir(os.path.join(state, "current")) == versions
+
+
+def test_a_source_with_titles_for_one_role_keeps_the_other_defaults(spark, tmp_path):
+    from ccdaspark.plans import extraction
+    # A made-up document whose source names its own vitals section but no other.
+    part = lambda title, *heads: (f"<component><section><title>{title}</title><text><table><tr>"
+                                  + "".join(f"<th>{h}</th>" for h in heads) + "</tr><tr>"
+                                  + "<td>x</td>" * len(heads) + "</tr></table></text></section></component>")
+    xml = ('<ClinicalDocument xmlns="urn:hl7-org:v3"><recordTarget><patientRole><id extension="1"/></patientRole>'
+           "</recordTarget><component><structuredBody>" + part("Measurements", "Name", "Date", "Value")
+           + part(ROLE_TITLES["encounters"], "Date", "Type") + "</structuredBody></component></ClinicalDocument>")
+    data = str(tmp_path / "data")
+    spark.createDataFrame([("/p/a.xml", xml, dt.datetime(2024, 1, 1), "src01")],
+                          "doc_path string, xml string, received_at timestamp_ntz, source_system string") \
+        .write.parquet(f"{data}/ccda_documents.parquet")
+    spark.createDataFrame([("src01", "vitals", "Measurements")], "source_system string, section_role string, title string") \
+        .write.parquet(f"{data}/section_titles.parquet")
+    sizes = extraction.clinical_tables_by_source(spark, data, str(tmp_path / "out"))
+    found = {r["table_name"]: r["row_count"] for r in sizes.collect()}
+    assert (found["vitals"], found["encounters"], found["problems"]) == (1, 1, 0)
+    given = extraction.write_clinical_tables(Corpus(spark, data, drug_sheet_df=None), str(tmp_path / "own"),
+                                             {"vitals": "Measurements"})
+    assert given["vitals"].count() == given["encounters"].count() == 1
+
+
 def _split_landing(spark, source_dir, target_dir, parts):
     """Copy the landing table into `parts` files in an order unrelated to arrival."""
     df = spark.read.parquet(os.path.join(source_dir, "ccda_documents.parquet"))
