@@ -1,7 +1,9 @@
-"""License scans: lines and whole texts against license notices, by Dice coefficient over word pairs."""
+"""License scans: stretches of texts against license notices, by Dice coefficient over word pairs."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from ccdaspark.llm.words import SPACE
 LEAST_DICE = 0.8
 
 # Notices as projects print them, by SPDX identifier.
-TEMPLATES = (
+NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -29,60 +31,100 @@ TEMPLATES = (
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
 )
+# Marks that stand alone before the lines of a comment, once punctuation is gone.
+COMMENT_MARKS = ("", "/", "//", "///", "-", "--", "%", "%%", "|", "rem", "dnl")
+
+
+TEMPLATES = NOTICES
 
 
 def plain(text: Column) -> Column:
     """`text` in lower case and without punctuation marks; null becomes empty."""
-    return F.translate(F.lower(F.coalesce(text, F.lit(""))), ".,;:!?()[]{}<>\"'`*#", "")
+    return F.translate(F.lower(F.coalesce(text, F.lit(""))), ".,;:!?()[]{}<>\"'`*#\u201c\u201d\u2018\u2019", "")
 
 
 def words_of(text: Column) -> Column:
-    """Words of `text` between white space."""
-    return F.filter(F.split(text, SPACE), lambda w: w != "")
+    """Words of `text` between white space, without comment marks."""
+    return F.filter(F.split(text, SPACE), lambda w: ~w.isin(*COMMENT_MARKS))
 
 
 def word_pairs(words: Column) -> Column:
-    """Distinct pairs of neighbouring words."""
-    return F.array_distinct(F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
-                                        lambda b, i: F.concat_ws(" ", F.get(words, i), b)))
+    """A hash of each word with the next one; the last word has none."""
+    return F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
+                       lambda b, i: F.xxhash64(F.get(words, i), b))
 
 
-def template_pairs(docs: DataFrame, templates) -> list[tuple[str, int, list[str]]]:
-    """License, number of pairs and the pairs of each template, made by the same expressions as those of the texts."""
+def template_pairs(docs: DataFrame, templates) -> list[tuple[str, int, list[int]]]:
+    """License, number of words and the distinct pairs of each template, made by the same expressions as those of the texts."""
     notices = docs.sparkSession.createDataFrame(list(templates), "license string, notice string")
-    words = words_of(plain(F.col("notice")))
-    return [tuple(r) for r in notices.select("license", F.size(words) - 1, word_pairs(words)).collect()]
+    words = notices.select("license", words_of(plain(F.col("notice"))).alias("words"))
+    return [tuple(r) for r in words.select("license", F.size("words"), F.array_distinct(word_pairs(F.col("words")))).collect()]
+
+
+def listed(pairs) -> str:
+    return ", ".join(f"{p}L" for p in sorted(pairs))
+
+
+def stretches(license: str, n_words: int, pairs: list[int], least_dice: float) -> Column:
+    """The stretches of a text close to one template, from `_hits`: the places and hashes of pairs that any template has.
+
+    A stretch with `shared` distinct pairs of the template's n and `others` other places has a Dice coefficient of
+    2 * shared / (shared + others + n). Taking in a neighbouring pair of the template never lowers it, so
+    only stretches from the start of one run of such pairs to the end of another are compared. At least `need` pairs
+    must be shared, and a stretch has at most `reach` places.
+    """
+    n = len(pairs)
+    need = max(1, math.ceil(least_dice * n / (2 - least_dice) - 1e-9))
+    reach = math.ceil(n_words * (2 - least_dice) / least_dice)
+    dice = lambda shared: f"2D * {shared} / ({shared} + s.others + {n})"
+    return F.expr(f"""
+        if(size(_hits) < {need}, array(), flatten(transform(
+          filter(array(filter(_hits, h -> h.pair IN ({listed(pairs)}))),
+                 own -> size(own) >= {need} AND size(array_distinct(own.pair)) >= {need}),
+          own -> flatten(transform(
+            array(arrays_zip(
+              filter(sequence(0, size(own) - 1), k -> k = 0 OR get(own, k - 1).at < get(own, k).at - 1),
+              filter(sequence(0, size(own) - 1), k -> k = size(own) - 1 OR get(own, k + 1).at > get(own, k).at + 1))),
+            runs -> flatten(transform(
+              filter(transform(runs, (run, r) -> struct(run.`0` AS k, r AS r)),
+                     a -> get(own, a.k + {need - 1}).at - get(own, a.k).at < {reach}),
+              a -> filter(transform(
+                filter(transform(
+                  slice(runs, a.r + 1, {reach}),
+                  run -> struct(get(own, a.k).at AS low, get(own, run.`1`).at AS high, run.`1` - a.k + 1 AS hits,
+                                get(own, run.`1`).at - get(own, a.k).at - run.`1` + a.k AS others)),
+                  s -> s.high - s.low < {reach} AND {dice(f"least(s.hits, {n})")} >= {least_dice}D),
+                s -> transform(array(size(array_distinct(slice(own.pair, a.k + 1, s.hits)))), shared -> struct(
+                  {least_dice}D * (shared + s.others + {n}) - 2 * shared AS minus_gain, '{license}' AS license,
+                  s.low AS low, s.high + 1 AS high, {dice("shared")} AS dice))[0]),
+                found -> found.dice >= {least_dice}D))))))))""")
 
 
 def scan_licenses(docs: DataFrame, templates=TEMPLATES, least_dice: float = LEAST_DICE) -> DataFrame:
-    """Add `licenses`: (line, license, dice) for each line, and the whole text, close to a notice.
+    """Add `licenses`: (line, license, dice) for each stretch of words close to a notice.
 
-    The best template counts for each; `line` starts at 1 and is 0 for the whole text, which is
-    compared only when it has several lines. A text of n words has n - 1 pairs, and texts with a and b
-    pairs have a Dice coefficient of at most 2 * min(a, b) / (a + b). So a line is compared only with
-    templates of fitting size, and most lines fit none. Ties go to the first license by name.
-    Null and empty texts have no licenses; a column of that name is replaced.
+    `line`, from 1, is where the stretch begins; it may span lines, start within one, and be marked as a comment.
+    Of stretches that share words, the one that exceeds `least_dice` by the most pairs counts, so a long notice wins
+    over a short one within it; ties go to the first license by name. Stretches have at most (2 - least_dice) / least_dice
+    times the words of the template. Null and empty texts have no licenses; a column of that name is replaced.
     """
     known = template_pairs(docs, templates)
-    reach = (2 - least_dice) / least_dice
-    fewest, most = min(n for _, n, _ in known) / reach, max(n for _, n, _ in known) * reach
-    options = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(n).alias("n"), F.array(*map(F.lit, pairs)).alias("pairs"))
-                        for name, n, pairs in known])
-    lines = F.transform(F.split(plain(F.col("text")), "\n"),
-                        lambda t, i: F.struct((i + 1).alias("line"), words_of(t).alias("words")))
-    total = F.aggregate("_lines", F.lit(0), lambda n, line: n + F.size(line["words"]))
-    whole = F.struct(F.lit(0).alias("line"), F.flatten(F.col("_lines")["words"]).alias("words"))
-    units = F.when((F.size("_lines") > 1) & (total - 1 <= most), F.concat("_lines", F.array(whole))).otherwise(F.col("_lines"))
-    fitting = F.filter(units, lambda u: (F.size(u["words"]) - 1).between(fewest, most))
-
-    def best(unit: Column) -> Column:
-        n, pairs = F.size(unit["words"]) - 1, F.array(word_pairs(unit["words"]))
-        score = lambda t, own: F.struct((-2 * F.size(F.array_intersect(t["pairs"], own)) / (n + t["n"])).alias("minus_dice"),
-                                        t["license"].alias("license"))
-        fits = F.filter(options, lambda t: 2 * F.least(n, t["n"]) >= least_dice * (n + t["n"]))
-        top = F.array_min(F.transform(pairs, lambda own: F.array_min(F.transform(fits, lambda t: score(t, own)))))
-        return F.struct(unit["line"].alias("line"), top["license"].alias("license"), (-top["minus_dice"]).alias("dice"))
-
-    found = F.filter(F.transform("_fitting", best), lambda x: F.coalesce(x["dice"] >= least_dice, F.lit(False)))
-    return (docs.drop("licenses").withColumn("_lines", lines).withColumn("_fitting", fitting)
-            .withColumn("licenses", found).drop("_lines", "_fitting"))
+    any_pair = listed({p for _, _, pairs in known for p in pairs})
+    hits = F.expr(f"filter(transform(_pairs, (pair, at) -> struct(at, pair)), h -> h.pair IN ({any_pair}))")
+    close = F.array_sort(F.concat(*[stretches(*template, least_dice) for template in known if template[2]]))
+    apart = lambda a, b: (a["high"] < b["low"]) | (b["high"] < a["low"])
+    chosen = F.aggregate("_close", F.slice("_close", 1, 0), lambda taken, s: F.when(
+        F.forall(taken, lambda t: apart(t, s)), F.concat(taken, F.array(s))).otherwise(taken))
+    sizes = F.transform(F.split(plain(F.col("text")), "\n"), lambda t: F.size(words_of(t)))
+
+    def line(place: Column) -> Column:
+        """The line of the word at `place`, from 1."""
+        state = lambda left, line: F.struct(left.alias("left"), line.alias("line"))
+        return F.aggregate(sizes, state(place, F.lit(1)), lambda s, n: F.when(
+            s["left"] >= n, state(s["left"] - n, s["line"] + 1)).otherwise(state(F.lit(-1), s["line"])), lambda s: s["line"])
+
+    found = F.array_sort(F.transform(chosen, lambda s: F.struct(
+        line(s["low"]).alias("line"), s["license"].alias("license"), s["dice"].alias("dice"))))
+    return (docs.drop("licenses").withColumn("_words", words_of(plain(F.col("text"))))
+            .withColumn("_pairs", word_pairs(F.col("_words"))).withColumn("_hits", hits).withColumn("_close", close)
+            .withColumn("licenses", found).drop("_words", "_pairs", "_hits", "_close"))
