@@ -1,8 +1,9 @@
-"""License scans: stretches of texts against license notices, by Dice coefficient over word pairs."""
+"""License scans: stretches of texts against license notices and full license terms, by Dice coefficient over word pairs."""
 
 from __future__ import annotations
 
 import math
+import pkgutil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +31,37 @@ NOTICES = (
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                "option) any later version."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+                "option) any later version."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License version 2 as published by the Free Software Foundation."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+                 "(at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+                 "(at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+                 "(at your option) any later version."),
 )
+# Licenses whose full terms are in the folder license_texts.
+FULL_TEXTS = ("0BSD", "AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC",
+              "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0", "Unlicense")
 # Marks that stand alone before the lines of a comment, once punctuation is gone.
 COMMENT_MARKS = ("", "/", "//", "///", "-", "--", "%", "%%", "|", "rem", "dnl")
 
 
-TEMPLATES = NOTICES
+def full_text(name: str) -> str:
+    """The terms of a license of FULL_TEXTS."""
+    return pkgutil.get_data(__package__, f"license_texts/{name}.txt").decode("utf-8")
+
+
+TEMPLATES = NOTICES + tuple((name, full_text(name)) for name in FULL_TEXTS)
 
 
 def plain(text: Column) -> Column:
@@ -101,11 +127,11 @@ def stretches(license: str, n_words: int, pairs: list[int], least_dice: float) -
 
 
 def scan_licenses(docs: DataFrame, templates=TEMPLATES, least_dice: float = LEAST_DICE) -> DataFrame:
-    """Add `licenses`: (line, license, dice) for each stretch of words close to a notice.
+    """Add `licenses`: (line, license, dice) for each stretch of words close to a notice or to full terms.
 
     `line`, from 1, is where the stretch begins; it may span lines, start within one, and be marked as a comment.
-    Of stretches that share words, the one that exceeds `least_dice` by the most pairs counts, so a long notice wins
-    over a short one within it; ties go to the first license by name. Stretches have at most (2 - least_dice) / least_dice
+    Of stretches that share words, the one that exceeds `least_dice` by the most pairs counts, so full terms win
+    over a notice within them; ties go to the first license by name. Stretches have at most (2 - least_dice) / least_dice
     times the words of the template. Null and empty texts have no licenses; a column of that name is replaced.
     """
     known = template_pairs(docs, templates)
