@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 HEAD, HEAD_PIECE, PIECE = 256, 32, 256
 PEEL_ROUNDS = 12
 # Digests are parted by hash into sections of about this many, each with tables of its own, so that the work
-# grows in proportion to the text. A table has three parts of WIDTH cells, or of LARGER_WIDTH when those fail.
+# grows in proportion to the text. A table has three parts of WIDTHS[0] cells, or of the next width when those fail.
 SECTION = 12
-WIDTH, LARGER_WIDTH = 8, 16
+WIDTHS = (8, 16, 32, 64)
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -50,68 +50,81 @@ def cell(n: Column, key: Column, check: Column) -> Column:
     return F.struct(n.cast("int").alias("n"), key.cast("long").alias("key"), check.cast("long").alias("check"))
 
 
-def entry(n: Column, digest: Column, width: int) -> Column:
-    """A digest with its three cells, one in each part of a table, as the bits of a long."""
-    places = [F.expr(f"{1 << (j * width)}L") for j in range(3)]
-    cells = [F.call_function("shiftleft", one, F.shiftright(digest, 12 * j).bitwiseAND(width - 1).cast("int"))
-             for j, one in enumerate(places)]
-    return F.struct(n.cast("int").alias("n"), digest.alias("key"), F.xxhash64(digest).alias("check"),
-                    cells[0].bitwiseOR(cells[1]).bitwiseOR(cells[2]).alias("cells"))
+def entry(n: Column, digest: Column, turn: int) -> Column:
+    """A digest with its three cells, one in each part of a table: as the bits of a long, or as a hash if there are more.
 
+    Each turn places the digests by other hash bits, so that those which shared all cells are parted.
+    """
+    width = WIDTHS[turn]
+    cells = F.xxhash64(digest, F.lit(turn)) if turn else digest
+    if 3 * width <= 64:
+        bits = [F.call_function("shiftleft", F.expr(f"{1 << (j * width)}L"),
+                                F.shiftright(cells, 12 * j).bitwiseAND(width - 1).cast("int")) for j in range(3)]
+        cells = bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
+    return F.struct(n.cast("int").alias("n"), digest.alias("key"), F.xxhash64(digest).alias("check"), cells.alias("cells"))
+
+
+def in_cell(cells: Column, i: Column, turn: int) -> Column:
+    """Whether the `cells` of an entry include cell `i`."""
+    width = WIDTHS[turn]
+    if 3 * width <= 64:
+        return F.getbit(cells, i) == 1
+    part = F.floor(i / width).cast("int")
+    return F.call_function("shiftright", cells, 12 * part).bitwiseAND(width - 1) == i % width
 
-def combined(cells: Column, entries: Column, sign: int) -> Column:
+
+def combined(cells: Column, entries: Column, sign: int, turn: int) -> Column:
     """Add (sign 1) or take out (sign -1) entries from all their cells."""
     change = lambda c, e: cell(c["n"] + sign * e["n"], c["key"].bitwiseXOR(e["key"]), c["check"].bitwiseXOR(e["check"]))
-    return F.transform(cells, lambda c, i: F.aggregate(F.filter(entries, lambda e: F.getbit(e["cells"], i) == 1), c, change))
+    return F.transform(cells, lambda c, i: F.aggregate(F.filter(entries, lambda e: in_cell(e["cells"], i, turn)), c, change))
 
 
-def lookup_table(digests: Column, width: int) -> Column:
+def lookup_table(digests: Column, turn: int = 0) -> Column:
     """The cells of a set of digests."""
-    empty = F.array_repeat(cell(F.lit(0), F.lit(0), F.lit(0)), 3 * width)
-    return once([F.transform(digests, lambda d: entry(F.lit(1), d, width))], lambda entries: combined(empty, entries, 1))
+    empty = F.array_repeat(cell(F.lit(0), F.lit(0), F.lit(0)), 3 * WIDTHS[turn])
+    return once([F.transform(digests, lambda d: entry(F.lit(1), d, turn))], lambda entries: combined(empty, entries, 1, turn))
 
 
 def subtract(a: Column, b: Column) -> Column:
-    """What two tables of the same width do not share."""
+    """What two tables of the same turn do not share."""
     return F.zip_with(a, b, lambda x, y: cell(x["n"] - y["n"], x["key"].bitwiseXOR(y["key"]), x["check"].bitwiseXOR(y["check"])))
 
 
-def peel(table: Column, width: int) -> Column:
+def peel(table: Column, turn: int) -> Column:
     """The digests in a subtracted table; null when it holds too many to be told apart."""
     start = F.struct(table.alias("cells"), F.array().cast("array<long>").alias("found"))
 
-    def turn(state: Column, _: Column) -> Column:
+    def take_out(state: Column, _: Column) -> Column:
         alone = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["key"])))
-        entries = F.array_distinct(F.transform(alone, lambda c: entry(c["n"], c["key"], width)))
+        entries = F.array_distinct(F.transform(alone, lambda c: entry(c["n"], c["key"], turn)))
         return once([entries], lambda e: F.when(F.size(e) == 0, state).otherwise(F.struct(
-            combined(state["cells"], e, -1).alias("cells"), F.concat(state["found"], e["key"]).alias("found"))))
+            combined(state["cells"], e, -1, turn).alias("cells"), F.concat(state["found"], e["key"]).alias("found"))))
 
     full = lambda state: F.exists(state["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), start, turn,
+    return F.aggregate(F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), start, take_out,
                        lambda state: F.when(~full(state), state["found"]))
 
 
 def differing_digests(a: Column, b: Column) -> Column:
     """Digests that only one of two documents has, by section, from the subtracted tables.
 
-    A section whose tables hold too many is tried again with larger ones, and is null if these fail too.
+    A section whose tables hold too many to be told apart is tried again with larger ones and other hash bits. If the
+    largest fail too, its digests are compared themselves.
     """
-    attempt = lambda x, y, width: peel(subtract(lookup_table(x, width), lookup_table(y, width)), width)
+    attempt = lambda x, y, turn: peel(subtract(lookup_table(x, turn), lookup_table(y, turn)), turn)
+    exact = lambda x, y: F.concat(F.array_except(x, y), F.array_except(y, x))
     return once([section_count(F.greatest(F.size(a), F.size(b)))], lambda n: F.zip_with(
-        sections(a, n), sections(b, n), lambda x, y: F.coalesce(attempt(x, y, WIDTH), attempt(x, y, LARGER_WIDTH))))
+        sections(a, n), sections(b, n), lambda x, y: F.coalesce(*[attempt(x, y, i) for i in range(len(WIDTHS))], exact(x, y))))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared digests over all digests of two documents, 0 to 1; 1 for two empty texts.
-
-    Sections that cannot be told apart count as if they shared nothing, which they nearly do.
-    """
+    """Shared digests over all digests of two documents, 0 to 1; 1 for two empty texts."""
     total = F.size(a) + F.size(b)
-    differing = F.aggregate(differing_digests(a, b), F.lit(0), lambda n, d: n + F.coalesce(F.size(d), F.lit(2 * SECTION)))
-    return once([F.least(differing, total)], lambda d: F.when(total == 0, 1.0).otherwise((total - d) / (total + d)))
+    differing = F.aggregate(differing_digests(a, b), F.lit(0), lambda n, d: n + F.size(d))
+    return once([differing], lambda d: F.when(total == 0, 1.0).otherwise((total - d) / (total + d)))
 
 
 def fingerprint(digests: Column) -> Column:
     """The lookup tables as text: count and digests of each cell in hexadecimal; equal texts have equal ones."""
-    cells = F.flatten(F.transform(sections(digests, section_count(F.size(digests))), lambda x: lookup_table(x, WIDTH)))
+    cells = F.flatten(F.transform(sections(digests, section_count(F.size(digests))), lambda x: lookup_table(x)))
     return F.array_join(F.transform(cells, lambda c: F.concat_ws(".", F.hex(c["n"]), F.hex(c["key"]))), " ")
