@@ -21,10 +21,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies. Documents without an id are told apart by no join, so
-    they stay together if one of them does."""
-    first = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
+    """Keep one row of each group of near copies: that with the smallest id, or any if none has one. Rows are told apart
+    by a stored key, so ids may be missing or repeated."""
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "corpus-rows")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    first = (rows.select("row_key", "doc_id")
+             .join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
+             .groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key"))
+    return rows.join(first, "row_key", "left_semi").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
