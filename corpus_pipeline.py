@@ -14,6 +14,8 @@ from ccdaspark.llm import mixing, near_duplicates, packing, quality, queries, se
 from ccdaspark.llm.words import word_count
 from ccdaspark.sources.tables import read_table, stored
 
+MIX_SEED = 29
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that the quality rules reject."""
@@ -39,11 +41,15 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Bring the sources to their target weights: each document as often as the mix takes its words, rounded."""
+    """Bring the sources to their target weights: each document as often as the mix takes its words.
+
+    A part of a document that is left becomes one more copy with a seeded chance equal to that part, so documents of
+    any length stay in proportion.
+    """
     mixed = mixing.mix_sources(docs.withColumn("size", word_count(F.col("text"))))
-    times = F.round(F.col("taken") / F.col("size")).cast("int")
-    return (mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.coalesce(times, F.lit(0)))))
-            .select(*docs.columns))
+    chance = F.pmod(F.xxhash64(F.lit(MIX_SEED), "doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + chance)).otherwise(0).cast("int")
+    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), times))).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
