@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ccdaspark.llm import language, licenses, mixing, near_duplicates, packing, quality, repeated_passages, secrets, token_counts
+from ccdaspark.llm import (language, licenses, mixing, near_duplicates, packing, quality, repeated_passages, secrets, suffix_tree,
+                           token_counts)
 from ccdaspark.llm.words import word_count
 from ccdaspark.sources.tables import read_table, stored
 
@@ -85,3 +86,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                   x["license"].alias("license"))))
     return found.select("doc_id", F.size("licenses").cast("long").alias("n_notices"), best["license"].alias("license"),
                         best["dice"].alias("dice"), "licenses")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of each document under a suffix tree learned from four fifths of them; the rest is held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = suffix_tree.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

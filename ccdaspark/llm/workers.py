@@ -11,7 +11,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 SLICE_BYTES = 4_000_000
 PACKAGE = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -32,6 +32,12 @@ def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def map_groups(groups: GroupedData, function: Callable, schema: str) -> DataFrame:
+    """`groups.applyInArrow(function, schema)` for functions of this package."""
+    _ship(SparkSession.active().sparkContext.applicationId)
+    return groups.applyInArrow(function, schema)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches in slices of about 4 MB of `text`, or one longer text, so arrays over them stay small."""
     for batch in batches:
