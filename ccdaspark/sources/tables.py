@@ -41,15 +41,40 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """`df` written once as Parquet under the shared working folder and read back.
 
     This cuts the lineage, so a lost executor costs no recomputation, gives the planner real sizes,
-    and keeps several uses of `df` from computing it again. The folder goes when the session's JVM ends.
+    and keeps several uses of `df` from computing it again. The folder goes when the session's JVM ends, or
+    before with `discard`.
     """
     spark = df.sparkSession
     path = work_dir(spark, job)
     df.write.parquet(path)
-    spark.sparkContext._jvm.System.gc()  # Spark deletes the shuffle files of finished jobs only after a collection
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
-    return spark.read.schema(df.schema).parquet(path)
+    release_shuffles(spark)
+    fs, folder = _file_system(spark, path)
+    fs.deleteOnExit(folder)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.stored_path = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that `stored` has written, once no result still to be computed reads them."""
+    for table in tables:
+        fs, folder = _file_system(table.sparkSession, table.stored_path)
+        fs.delete(folder, True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs, which it does only after a garbage collection on the driver.
+
+    Events of the last job still hold its plan until they are handled.
+    """
+    sc = spark.sparkContext
+    sc._jsc.sc().listenerBus().waitUntilEmpty()
+    sc._jvm.System.gc()
+
+
+def _file_system(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
