@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -16,7 +15,6 @@ from ccdaspark.llm.workers import map_batches, text_slices
 FEATURES = 4096
 SAMPLE_PER_LANGUAGE = 400
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 FAMILIES = {
     "germanic": ("en", "de", "nl", "sv", "da", "no", "nb", "nn", "is", "af", "fy", "lb", "yi"),
     "romance": ("fr", "es", "it", "pt", "ro", "ca", "gl", "oc", "la"),
@@ -132,7 +130,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            known = np.array([bool(model) and t.is_valid and bool(LETTER.search(t.as_py())) for t in batch.column(1)], bool)
+            known = np.array([bool(model) and t.is_valid and any(map(str.isalpha, t.as_py())) for t in batch.column(1)], bool)
             language, score = np.full(len(known), UNKNOWN, object), np.zeros(len(known))
             if known.any():
                 language[known], score[known] = model.predict(trigram_shares(batch.column(1).filter(pa.array(known))))

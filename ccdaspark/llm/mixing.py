@@ -92,8 +92,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_repeat: i
         .withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))), "mixing")
 
     order = F.xxhash64(F.lit(seed), "doc_id")
-    placed = (docs.alias("d").join(shares.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-              .select("d.*", "source_no", "source_size", "target", "block_words", "blocks",
+    # The caller's columns travel as one, whatever their names.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.col("source").alias("own_source"), "size")
+    placed = (rows.join(shares, F.col("own_source").eqNullSafe(F.col("source")))
+              .select("row", "doc_id", "size", "source_no", "source_size", "target", "block_words", "blocks",
                       order.alias("_order"), F.pmod(order, F.col("shards")).alias("_shard")))
     up_to = Window.partitionBy("source_no").orderBy("_shard")
     after = F.sum("words").over(up_to)
@@ -117,4 +119,4 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_repeat: i
             .withColumn("_rest", F.coalesce(F.col("_want") % F.col("words"), F.lit(0)))
             .withColumn("taken", F.when(F.col("size") > 0, F.floor(F.col("_want") / F.col("words")) * F.col("size") + part)
                         .otherwise(0).cast("long"))
-            .select(*docs.columns, "source_size", "target", "taken"))
+            .select("row.*", "source_size", "target", "taken"))

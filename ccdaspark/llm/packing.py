@@ -9,6 +9,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -39,6 +40,20 @@ def byte_level_encoder(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def slow_encoder(vocabulary: str) -> tokenizers.Tokenizer:
+    """The `tokenizers` library's own encoder for the same vocabulary."""
+    return tokenizers.Tokenizer.from_str(vocabulary)
+
+
+def token_ids(text: str, vocabulary: str) -> np.ndarray:
+    """Ids of the tokens of a text. The fast encoder gives up on very long runs of white space."""
+    try:
+        return byte_level_encoder(vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(slow_encoder(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 class Packer:
     """Places pieces of documents in sequences of `size` tokens, keeping at most `windows` of them open."""
 
@@ -116,7 +131,6 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(vocabulary)
         packer = Packer(TaskContext.get().partitionId() << 33, size, windows)
         schema = None
 
@@ -129,7 +143,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS
             schema = pa.schema([("doc_id", batch.schema.field(0).type), ("start", long), ("length", long),
                                 ("doc_tokens", long), ("sequence_id", long), ("offset", long), ("token_ids", pa.binary())])
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = token_ids(text.as_py() or "", vocabulary)
                 packer.add(doc_id.as_py(), np.append(ids, np.uint32(END_TOKEN)))
                 if len(packer.rows) >= ROWS_OUT:
                     yield out()

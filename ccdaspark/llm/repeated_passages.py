@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ccdaspark.llm.words import BASE, WordBatch, mix64, window_hashes
 from ccdaspark.llm.workers import map_batches, text_slices
-from ccdaspark.sources.tables import stored
+from ccdaspark.sources.tables import discard, stored
 
 ROUNDS = 9
 
@@ -79,13 +79,20 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
 
     Returns doc_id, text (the words that stay, joined by single spaces), n_words and n_removed; other
     columns are dropped. Windows are judged on the input, so what is removed elsewhere still counts. Null and
-    empty texts have no words. doc_id should be unique and not null.
+    empty texts have no words. Rows that share a doc_id are judged each by its own text, and none of them counts as
+    smaller than another. Rows without a doc_id stay as they are and remove nothing elsewhere.
 
     Only symbols that different texts share lead to windows that may repeat. Those windows are compared by
     128 bits of hash. Of documents with the same words, the smallest doc_id stands for all.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+
+    def whole_hashes(words: WordBatch) -> np.ndarray:
+        """One hash for all words of each text."""
+        place = np.arange(len(words.hashes)) - np.repeat(words.first[:-1], np.diff(words.first))
+        total = np.append(np.uint64(0), np.cumsum(mix64(words.hashes + place.astype(np.uint64) * np.uint64(BASE))))
+        return (total[words.first[1:]] - total[words.first[:-1]]).view(np.int64)
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -94,21 +101,19 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
             text = np.searchsorted(words.first, starts, "right") - 1
             new = np.append(True, (symbol[1:] != symbol[:-1]) | (text[1:] != text[:-1]))[:len(starts)]
             symbol, text = symbol[new], text[new]
-            place = np.arange(len(words.hashes)) - np.repeat(words.first[:-1], np.diff(words.first))
-            total = np.append(np.uint64(0), np.cumsum(mix64(words.hashes + place.astype(np.uint64) * np.uint64(BASE))))
-            whole = total[words.first[1:]] - total[words.first[:-1]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(symbol.view(np.int64)), pa.array(whole[text].view(np.int64)), batch.column(0).take(pa.array(text))],
-                names=["symbol", "whole", "doc_id"])
-
-    found = stored(map_batches(texts, symbols, f"symbol long, whole long, doc_id {kind}"), "passage-symbols")
-    copies = stored(found.select("whole", "doc_id").distinct(), "passage-texts")
-    firsts = stored(copies.groupBy("whole").agg(F.min("doc_id").alias("first_id")), "passage-firsts")
-    shared = (found.groupBy("symbol").agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
-              .where("low < high").select("symbol"))
-    marked = (found.join(shared, "symbol").groupBy("doc_id").agg(F.collect_set("symbol").alias("symbols"))
-              .join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"))
-    suspects = stored(texts.join(marked, "doc_id"), "passage-suspects")
+                [pa.array(symbol.view(np.int64)), pa.array(whole_hashes(words)[text]), *[batch.column(i).take(pa.array(text)) for i in (0, 2)]],
+                names=["symbol", "whole", "doc_id", "text_key"])
+
+    named = texts.where(F.col("doc_id").isNotNull())
+    found = stored(map_batches(named, symbols, f"symbol long, whole long, doc_id {kind}, text_key long"), "passage-symbols")
+    copies = stored(found.select("whole", "doc_id", "text_key").distinct(), "passage-texts")
+    firsts = stored(copies.groupBy("whole").agg(F.min(F.struct("doc_id", "text_key")).alias("first")), "passage-firsts")
+    shared = stored(found.groupBy("symbol").agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
+                    .where("low < high").select("symbol"), "passage-shared")
+    marked = stored(found.join(shared, "symbol").groupBy("doc_id", "text_key").agg(F.collect_set("symbol").alias("symbols"))
+                    .join(firsts.select("first.*"), ["doc_id", "text_key"], "left_semi"), "passage-suspects")
+    discard(found, shared)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -116,22 +121,26 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
             starts, symbol = window_symbols(words.hashes, words.first, width)
             text = np.searchsorted(words.first, starts, "right") - 1
             # A symbol that one text shares may be looked up in others of the slice too: more work, same result.
-            shared = np.isin(symbol, batch.column(2).flatten().to_numpy().view(np.uint64))
+            shared = np.isin(symbol, batch.column(3).flatten().to_numpy().view(np.uint64))
             starts, text = starts[shared], text[shared]
             a, b = (window_hashes(words.hashes, width, base)[starts] for base in (BASE, 0xD1342543DE82EF95))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), batch.column(0).take(pa.array(text)),
-                 pa.array((starts - words.first[text]).astype(np.int32))], names=["a", "b", "doc_id", "at"])
-
-    rows = map_batches(suspects.select("doc_id", "text", "symbols"), windows, f"a long, b long, doc_id {kind}, at int")
-    rows = stored(rows, "passage-windows")
-    earliest = (rows.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-                .where("first_id < last_id"))
+                 pa.array(whole_hashes(words)[text]), pa.array((starts - words.first[text]).astype(np.int32))],
+                names=["a", "b", "doc_id", "whole", "at"])
+
+    suspects = texts.join(marked, ["doc_id", "text_key"]).select("doc_id", "text", "text_key", "symbols")
+    rows = stored(map_batches(suspects, windows, f"a long, b long, doc_id {kind}, whole long, at int"), "passage-windows")
+    # Stored, so that the join below reads plain shuffles, whose frequent windows Spark can split.
+    earliest = stored(rows.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+                      .where("first_id < last_id").drop("last_id"), "passage-repeats")
     repeats = (rows.join(earliest, ["a", "b"]).where("doc_id > first_id")
-               .groupBy("doc_id").agg(F.collect_set("at").alias("starts")))
-    later = (copies.join(firsts, "whole").where("doc_id <> first_id")
-             .select("doc_id", F.array(F.lit(-1)).alias("starts")))
-    removals = stored(repeats.unionByName(later), "passage-removals")
+               .groupBy("doc_id", "whole").agg(F.collect_set("at").alias("starts")))
+    later = (copies.join(firsts, "whole").where("doc_id <> first.doc_id")
+             .select("doc_id", "whole", F.array(F.lit(-1)).alias("starts")))
+    removals = stored(repeats.unionByName(later).join(copies, ["doc_id", "whole"]).select("doc_id", "text_key", "starts"),
+                      "passage-removals")
+    discard(marked, rows, earliest, copies, firsts)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,5 +166,5 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
                 [batch.column(0), pa.array(kept, pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())],
                 names=["doc_id", "text", "n_words", "n_removed"])
 
-    ready = texts.join(removals, "doc_id", "left").select("doc_id", "text", "starts")
+    ready = texts.join(removals, ["doc_id", "text_key"], "left").select("doc_id", "text", "starts")
     return map_batches(ready, remove, f"doc_id {kind}, text string, n_words long, n_removed long")

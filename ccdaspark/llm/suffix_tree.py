@@ -25,23 +25,26 @@ from ccdaspark.llm.workers import map_batches, map_groups, text_slices
 from ccdaspark.sources.tables import stored
 
 BLOCK_TOKENS = 1_000_000
-KEYS_AT_ONCE = 2_000_000
+KEYS_AT_ONCE = 1_000_000
 END = np.uint64(1)  # the token after the last word of a text
+# Groups of words are told apart by 48 bits: of a trillion different ones, one in 300 would share its count with another.
+GROUP_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 
-LEAST_COUNT = 3  # a context must occur this often
+LEAST_COUNT = 3  # a context must occur this often, and so must a word to be predicted from one
 LEAST_GAIN = 5.0  # and gain this much log-likelihood over the shorter one
 SMOOTHING = 100.0  # weight of the shorter context, in occurrences
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Numbers by place of their bytes, so that the leading bytes of small or sorted numbers compress away."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """Numbers by place of their bytes, compressed: the leading bytes of small or sorted numbers take almost no room."""
+    planes = values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
     """The numbers that `packed` was given."""
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def coded_blocks(docs: DataFrame) -> DataFrame:
@@ -86,28 +89,31 @@ class Block:
         self.lengths, self.questions, self.answers = lengths, [], {}
         for a in sorted(row["answers"] or [], key=lambda a: (a["about"], a["part"])):
             self.answers.setdefault(a["about"], []).append(unpacked(a["counts"], np.int64))
-        word = unpacked(row["words"], np.uint64)[unpacked(row["tokens"], np.uint32)]
-        learn = np.repeat(np.array(row["learn"], bool), lengths)
+        words, tokens = unpacked(row["words"], np.uint64), unpacked(row["tokens"], np.uint32)
+        word, learn = words[tokens], np.repeat(np.array(row["learn"], bool), lengths)
         inside = np.arange(len(word)) - np.repeat(self.first, lengths)
         self.known = self.base = self.chance = None
-        seen = self.ask("words", word, learn)
+        seen = self.ask("words", words, tokens, learn)
         if seen is None:
             return
-        self.known = seen > 0
+        self.known, common = seen > 0, seen >= LEAST_COUNT
         self.base = (seen + 0.5) / (total + 0.5 * (distinct + 1))
         group, chance = word, self.base
         for k in range(1, depth + 1):
             # Tokens after a context of k words that occurs often enough.
             at = np.flatnonzero((inside >= k) & (np.append(0, seen[:-1]) >= LEAST_COUNT))
-            context, total_after = group[at - 1], seen[at - 1]
-            longer = mix64(context * np.uint64(BASE) + word[at])
-            found = self.ask(f"groups {k}", longer, learn[at])
-            if found is None:
+            context, total_after, counted = group[at - 1], seen[at - 1], common[at]
+            longer = mix64(context * np.uint64(BASE) + word[at]) & GROUP_BITS
+            answer = self.ask(f"groups {k}", *np.unique(longer[counted], return_inverse=True), learn[at[counted]])
+            if answer is None:
                 return
+            found = np.zeros(len(at), np.int64)
+            found[counted] = answer
             if chance is not None:
                 shorter = chance[at]
                 others = (np.maximum(found - 1, 0) + SMOOTHING * shorter) / (total_after - 1 + SMOOTHING)
-                state = self.ask(f"states {k}", context, np.round(1000 * learn[at] * np.log(others / shorter)))
+                gain = np.round(1000 * learn[at] * np.log(others / shorter))
+                state = self.ask(f"states {k}", *np.unique(context & GROUP_BITS, return_inverse=True), gain)
                 if state is None:
                     chance = None
                 else:
@@ -117,9 +123,9 @@ class Block:
             group[at], seen[at] = longer, found
         self.chance = chance
 
-    def ask(self, about: str, keys: np.ndarray, weights: np.ndarray) -> np.ndarray | None:
-        """The sum of the weights that all blocks give to each key, or None until it is known."""
-        keys, place = np.unique(keys, return_inverse=True)
+    def ask(self, about: str, keys: np.ndarray, place: np.ndarray, weights: np.ndarray) -> np.ndarray | None:
+        """The sum of the weights that all blocks give to each token's key, or None until it is known. `keys` are
+        distinct and rising, and `place` says which one each token has."""
         if about in self.answers:
             return np.concatenate(self.answers[about])[place]
         if len(keys):
