@@ -14,7 +14,7 @@ HEAD, HEAD_PIECE, PIECE = 256, 32, 256
 PEEL_ROUNDS = 12
 # Digests are parted by hash into sections of about this many, each with tables of its own, so that the work
 # grows in proportion to the text. A table has three parts of WIDTHS[0] cells, or of the next width when those fail.
-SECTION = 12
+SECTION = 16
 WIDTHS = (8, 16, 32, 64)
 
 
@@ -42,8 +42,9 @@ def sections(digests: Column, count: Column) -> Column:
         digests, lambda d: F.pmod(F.shiftright(d, 40), count) == i))
 
 
-def section_count(n: Column) -> Column:
-    return (F.floor(n / SECTION) + 1).cast("int")
+def section_count(digests: Column) -> Column:
+    """A power of two, so that texts of about one length have fingerprints of one size."""
+    return F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.lit(1.0), F.size(digests) / SECTION)))).cast("int")
 
 
 def cell(n: Column, key: Column, check: Column) -> Column:
@@ -105,26 +106,36 @@ def peel(table: Column, turn: int) -> Column:
                        lambda state: F.when(~full(state), state["found"]))
 
 
-def differing_digests(a: Column, b: Column) -> Column:
-    """Digests that only one of two documents has, by section, from the subtracted tables.
+def tables(digests: Column, count: Column | None = None) -> Column:
+    """The fingerprint of a set of digests: the cells of each of its `count` sections."""
+    count = section_count(digests) if count is None else count
+    return F.transform(sections(digests, count), lambda x: lookup_table(x))
 
-    A section whose tables hold too many to be told apart is tried again with larger ones and other hash bits. If the
+
+def differing_digests(a: Column, b: Column, a_tables: Column, b_tables: Column) -> Column:
+    """Digests that only one of two documents has, by section, from their subtracted fingerprints.
+
+    Of two fingerprints of different size, the smaller is made anew with as many sections as the other. A section
+    whose tables hold too many digests to be told apart is tried again with larger ones and other hash bits. If the
     largest fail too, its digests are compared themselves.
     """
+    resized = lambda digests, own, n: F.when(F.size(own) == n, own).otherwise(tables(digests, n))
     attempt = lambda x, y, turn: peel(subtract(lookup_table(x, turn), lookup_table(y, turn)), turn)
     exact = lambda x, y: F.concat(F.array_except(x, y), F.array_except(y, x))
-    return once([section_count(F.greatest(F.size(a), F.size(b)))], lambda n: F.zip_with(
-        sections(a, n), sections(b, n), lambda x, y: F.coalesce(*[attempt(x, y, i) for i in range(len(WIDTHS))], exact(x, y))))
+    return once([F.greatest(F.size(a_tables), F.size(b_tables))], lambda n: F.transform(
+        F.arrays_zip(F.zip_with(resized(a, a_tables, n), resized(b, b_tables, n), subtract).alias("cells"),
+                     sections(a, n).alias("a"), sections(b, n).alias("b")),
+        lambda s: F.coalesce(peel(s["cells"], 0), *[attempt(s["a"], s["b"], i) for i in range(1, len(WIDTHS))],
+                             exact(s["a"], s["b"]))))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Shared digests over all digests of two documents, 0 to 1; 1 for two empty texts."""
+def likeness(a: Column, b: Column, a_tables: Column, b_tables: Column) -> Column:
+    """Shared digests over all digests of two documents, 0 to 1, from their fingerprints (`tables`); 1 for two empty texts."""
     total = F.size(a) + F.size(b)
-    differing = F.aggregate(differing_digests(a, b), F.lit(0), lambda n, d: n + F.size(d))
+    differing = F.aggregate(differing_digests(a, b, a_tables, b_tables), F.lit(0), lambda n, d: n + F.size(d))
     return once([differing], lambda d: F.when(total == 0, 1.0).otherwise((total - d) / (total + d)))
 
 
-def fingerprint(digests: Column) -> Column:
-    """The lookup tables as text: count and digests of each cell in hexadecimal; equal texts have equal ones."""
-    cells = F.flatten(F.transform(sections(digests, section_count(F.size(digests))), lambda x: lookup_table(x)))
-    return F.array_join(F.transform(cells, lambda c: F.concat_ws(".", F.hex(c["n"]), F.hex(c["key"]))), " ")
+def described(cells: Column) -> Column:
+    """A fingerprint as text: count and digests of each cell in hexadecimal; equal texts have equal ones."""
+    return F.array_join(F.transform(F.flatten(cells), lambda c: F.concat_ws(".", F.hex(c["n"]), F.hex(c["key"]))), " ")
