@@ -65,9 +65,11 @@ def discard(*tables: DataFrame) -> None:
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished jobs, which it does only after a garbage collection on the driver.
 
-    Events of the last job still hold its plan until they are handled.
+    The scheduler holds on to its last job, so a trivial one takes that place, and events hold a plan until they
+    are handled.
     """
     sc = spark.sparkContext
+    spark.range(0, 1, 1, 1).collect()
     sc._jsc.sc().listenerBus().waitUntilEmpty()
     sc._jvm.System.gc()
 
