@@ -48,7 +48,7 @@ class Corpus:
     def __init__(self, spark: SparkSession, data_dir: str | None = None, *,
                  landed: DataFrame | None = None, drug_sheet_df: DataFrame | None = None,
                  as_of: dt.date = patients.DEFAULT_AS_OF, received_before: dt.date | None = None,
-                 obs_before: dt.date | None = None, max_depth: int | None = None,
+                 obs_before: dt.date | None = None,
                  reuse: bool = True):
         self.spark = spark
         self.data_dir = data_dir
@@ -57,7 +57,6 @@ class Corpus:
         self.as_of = as_of
         self.received_before = received_before
         self.obs_before = obs_before
-        self.max_depth = max_depth
         self.reuse = reuse
 
     # Sources -------------------------------------------------------------------------------
@@ -89,7 +88,7 @@ class Corpus:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        df = cda.parse_documents(self.current, self.max_depth or cda.deepest_section(self.landed))
+        df = cda.parse_documents(self.current)
         return materialize(df) if self.reuse else df
 
     @cached_property

@@ -36,7 +36,8 @@ def _from_groups(s: Column, pattern: str, year: int, month: int, day: int,
         _int(F.regexp_extract(s, pattern, day)),
         grp(hour), grp(minute), grp(second).cast("decimal(16,6)"),
     )
-    return F.when(s.rlike(pattern), ts)
+    # Spark reads second 60 as the next minute.
+    return F.when(s.rlike(pattern) & (grp(second) < 60), ts)
 
 
 def chart_ts(text: Column) -> Column:

@@ -2,9 +2,10 @@
 
 `parse_documents` reads every current document with a single `from_xml` call whose schema names only
 the parts the jobs use: the header effective time, the record target's patient, and every section's
-title and narrative tables, with sections nested as deep as the deepest document needs. The parsed
-row keeps sections flattened in document order (a parent before the sections nested in it) together
-with their depth, so later operators explode plain arrays and never touch XML again.
+title and narrative tables. Sections inside other sections are cut out of the text first and laid side by side
+(`side_by_side`), so one flat schema reads them however deep they nest. The parsed row keeps all sections in document
+order (a parent before the sections nested in it) together with their depth, so later operators explode plain arrays
+and never touch XML again.
 
 A document is accepted when its text is well-formed XML whose root is `ClinicalDocument` in namespace
 `urn:hl7-org:v3` and whose `recordTarget/patientRole` has a first `id` with a non-empty `extension`.
@@ -30,55 +31,58 @@ _PATIENT = (
     "raceCode: struct<_code: string>, ethnicGroupCode: struct<_code: string>>"
 )
 
-# Root start tag in the HL7 v3 default namespace, after an optional byte-order mark and any XML declaration,
-# processing instructions (such as a stylesheet), comments and document type; and the end of the
-# document, where comments and processing instructions may follow the root.
+# The start of a root in the HL7 v3 default namespace, after an optional byte-order mark and any XML declaration,
+# processing instructions (such as a stylesheet), comments and document type; and the end of the document, where comments
+# and processing instructions may follow the root, which may also be a single empty tag.
+_ATTRIBUTES = r"(?:\s+[\w:.-]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*"
 _ROOT_START = (
-    r"(?s)^﻿?\s*((<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)\s*)*"
-    r"<ClinicalDocument(\s[^>]*)?\sxmlns\s*=\s*[\"']urn:hl7-org:v3[\"'][^>]*>"
+    r"(?s)^\ufeff?\s*((<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*(?:\[[^\]]*\])?\s*>)\s*)*"
+    rf"<ClinicalDocument{_ATTRIBUTES}\s+xmlns\s*=\s*[\"']urn:hl7-org:v3[\"']"
 )
-_ROOT_END = r"(?s)</ClinicalDocument\s*>\s*((<!--.*?-->|<\?.*?\?>)\s*)*$"
+_AFTER_ROOT = r"\s*((<!--.*?-->|<\?.*?\?>)\s*)*$"
+_ROOT_END = rf"(?s)</ClinicalDocument\s*>{_AFTER_ROOT}"
+_EMPTY_ROOT = rf"{_ROOT_START}{_ATTRIBUTES}\s*/>{_AFTER_ROOT}"
 _UNREAD = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
 # A root whose names carry a prefix for the HL7 namespace; group 1 is the prefix.
 _PREFIXED_ROOT = r"<([\w.-]+):ClinicalDocument\s(?:[^>]*\s)?xmlns:\1\s*=\s*[\"']urn:hl7-org:v3[\"']"
-# A whole table, or the tag of a list or item outside tables.
-_TABLE_OR_LIST_TAG = r"(?s)(<table[\s>].*?</table\s*>)|</?(?:list|item)(?:\s[^>]*)?>"
-_SECTION_TAG = r"<(/?)section(?:\s[^>]*[^/>])?\s*>"
+# A whole table, or the tag of other markup that may hold one.
+_TABLE_OR_WRAPPER = r"(?s)(<table[\s>].*?</table\s*>)|</?(?:list|item|paragraph|content)(?:\s[^>]*)?>"
+_WRAPPED_TABLE = r"<(?:item|paragraph|content)(?:\s[^>]*)?>[^<]*<table[\s>]"
+# The tags of sections, and text in which such a tag means nothing.
+_SECTION_START = rf"<section{_ATTRIBUTES}\s*>"
+_EMPTY_SECTION = rf"<section({_ATTRIBUTES})\s*/>"
+_SECTION_MARK = rf"(?s){_SECTION_START}|</section\s*>|<!--.*?-->|<!\[CDATA\[.*?\]\]>"
 
 _PATIENT_ROLE = f"struct<id: array<struct<_extension: string>>, patient: {_PATIENT}>"
 _RAW_ROW_TYPE = "array<struct<value: string, rowspan: int>>"
 
 
-def section_schema(level: int, max_depth: int) -> str:
-    fields = ["title: string", f"text: struct<table: array<{_TABLE}>>"]
-    if level < max_depth:
-        fields.append(f"component: array<struct<section: {section_schema(level + 1, max_depth)}>>")
-    return "struct<" + ", ".join(fields) + ">"
-
-
-def document_schema(max_depth: int) -> str:
-    """The `from_xml` schema of a C-CDA document; the corrupt-record column must come last."""
-    return (
-        "struct<effectiveTime: struct<_value: string>, "
-        f"recordTarget: array<struct<patientRole: array<struct<id: array<struct<_extension: string>>, "
-        f"patient: {_PATIENT}>>>>, "
-        f"component: struct<structuredBody: struct<component: array<struct<section: "
-        f"{section_schema(1, max_depth)}>>>>, "
-        "_corrupt_record: string>"
-    )
+_SECTION = f"title: string, text: struct<table: array<{_TABLE}>>"
+# The `from_xml` schema of a document with its outer sections; the corrupt-record column must come last.
+_DOCUMENT = (
+    "struct<effectiveTime: struct<_value: string>, "
+    f"recordTarget: array<struct<patientRole: array<{_PATIENT_ROLE}>>>, "
+    f"component: struct<structuredBody: struct<component: array<struct<section: struct<{_SECTION}>>>>>, "
+    "_corrupt_record: string>"
+)
+# Sections that `side_by_side` has laid out.
+_LAID_OUT = f"struct<section: array<struct<_no: int, _depth: int, {_SECTION}>>, _corrupt_record: string>"
+# XML parsers refuse elements nested about a thousand deep. Documents with more sections than this are read in two parts.
+_MANY_SECTIONS = 200
 
 
 def readable(xml: Column) -> Column:
     """A document's text in the form that the schemas here read.
 
-    Names lose their prefix for the HL7 namespace. Tables inside lists move up to the section's text, in
-    their order. The characters < and & written as entities get escaped once more, so that they stay
+    Names lose their prefix for the HL7 namespace. Tables inside lists, paragraphs and the
+    like move up to the section's text, in their order. The characters < and & written as entities get escaped once more, so that they stay
     distinct from the markup in elements that are read as strings; `decoded` restores them.
     """
     prefix = F.regexp_extract(xml, _PREFIXED_ROOT, 1)
     names = F.concat(F.lit("(?<=</?)"), prefix, F.lit(r":|(?<=\sxmlns):"), prefix, F.lit(r"(?=\s*=)"))
     xml = F.when(prefix != "", F.regexp_replace(xml, names, F.lit(""))).otherwise(xml)
-    xml = F.when(xml.contains("<list"), F.regexp_replace(xml, _TABLE_OR_LIST_TAG, "$1")).otherwise(xml)
+    wrapped = xml.contains("<list") | xml.rlike(_WRAPPED_TABLE)
+    xml = F.when(wrapped, F.regexp_replace(xml, _TABLE_OR_WRAPPER, "$1")).otherwise(xml)
     escaped = F.regexp_replace(xml, "&(?:amp|#0*38|#x0*26);", "&amp;amp;")
     escaped = F.regexp_replace(escaped, "&(?:lt|#0*60|#x0*3[cC]);", "&amp;lt;")
     return F.when(xml.contains("&"), escaped).otherwise(xml)
@@ -94,18 +98,67 @@ def element_text(c: Column) -> Column:
     return clean_text(decoded(strip_tags(c)))
 
 
-def deepest_section(docs: DataFrame) -> int:
-    """How deep sections nest in the documents' `xml`, 1 when none holds another: one number for all documents."""
-    xml = F.regexp_replace("xml", r"(</?)[\w.-]+:section", "$1section")
-    xml = F.when(F.col("xml").contains(":section"), xml).otherwise(F.col("xml"))
-    tags = F.regexp_extract_all(xml, F.lit(_SECTION_TAG), F.lit(1))
+def section_pieces(xml: Column) -> Column:
+    """The text of a document after each tag of a section, with how deep it lies: 0 outside all sections.
 
-    def step(state: Column, slash: Column) -> Column:
-        now = state["now"] + F.when(slash == "", 1).otherwise(-1)
-        return F.struct(now.alias("now"), F.greatest(state["most"], now).alias("most"))
+    A piece that follows a start tag begins with a new one, which carries the number and depth of its section. NULL when
+    some section has only one of its tags.
+    """
+    xml = F.regexp_replace(xml, _EMPTY_SECTION, "<section$1></section>")
+    marks = F.regexp_extract_all(xml, F.lit(_SECTION_MARK), F.lit(0))
+    pieces = F.split(xml, _SECTION_MARK, -1)
+    starts, ends = (lambda m: m.startswith("<section")), (lambda m: m.startswith("</section"))
+
+    def step(state: Column, mark: Column) -> Column:
+        no = state["no"] + F.when(starts(mark), 1).otherwise(0)
+        depth = state["depth"] + F.when(starts(mark), 1).when(ends(mark), -1).otherwise(0)
+        return F.struct(no.alias("no"), depth.alias("depth"), F.concat(state["all"], F.array(F.struct(no.alias("no"), depth.alias("depth")))).alias("all"))
+
+    none = F.array().cast("array<struct<no: int, depth: int>>")
+    places = F.aggregate(marks, F.struct(F.lit(0).alias("no"), F.lit(0).alias("depth"), none.alias("all")), step, lambda s: s["all"])
 
-    depth = F.aggregate(tags, F.struct(F.lit(0).alias("now"), F.lit(1).alias("most")), step, lambda state: state["most"])
-    return docs.agg(F.max(depth)).first()[0] or 1
+    def part(x: Column, i: Column) -> Column:
+        tag = F.format_string('</section><section no="%d" depth="%d">', x["place"]["no"], x["place"]["depth"])
+        before = F.when(starts(x["mark"]), tag).when(ends(x["mark"]), "").otherwise(x["mark"])
+        return F.struct(x["place"]["depth"].alias("depth"), i.alias("i"), F.concat(before, F.get(pieces, i + 1)).alias("text"))
+
+    parts = F.transform(F.arrays_zip(marks.alias("mark"), places.alias("place")), part)
+    first = F.struct(F.lit(0).alias("depth"), F.lit(-1).alias("i"), F.get(pieces, 0).alias("text"))
+    balanced = F.size(F.filter(marks, starts)) == F.size(F.filter(marks, ends))
+    return F.when(balanced, F.concat(F.array(first), parts))
+
+
+def side_by_side(xml: Column) -> Column:
+    """The sections of a document, at any depth, as siblings that each hold what is their own, with number and depth.
+
+    A piece of text between two tags belongs to the innermost open section. Ordered by depth and then by place, the
+    pieces of one section follow each other, because any other section of its depth begins with a tag of its own.
+    """
+    inside = F.array_sort(F.filter(section_pieces(xml), lambda p: p["depth"] > 0))
+    return F.concat(F.lit("<sections><section>"), F.array_join(F.transform(inside, lambda p: p["text"]), ""), F.lit("</section></sections>"))
+
+
+def without_sections(xml: Column) -> Column:
+    """A document without its sections."""
+    return F.array_join(F.transform(F.filter(section_pieces(xml), lambda p: p["depth"] == 0), lambda p: p["text"]), "")
+
+
+def read_documents(rows: DataFrame, schema: str, sections: str | None = None) -> DataFrame:
+    """Parse column `xml` (as `readable` gives it) by `schema` into `d`, and its sections side by side into `laid_out` where
+    they nest, or are so many that a parser might refuse them. Without `sections`, their schema, only the latter are read.
+
+    Both parses sit in generators (explode of a one-element array): filters on their results are not pushed below a
+    generator, so Catalyst cannot copy the parse into them and run it twice.
+    """
+    read = lambda xml, schema: F.explode(F.array(F.from_xml(xml, schema, _OPTIONS)))
+    xml, many = F.col("xml"), F.col("section_tags") > _MANY_SECTIONS
+    parsed = rows.withColumn("section_tags", F.coalesce(section_tags(xml), F.lit(0))).select(
+        "*", read(F.when(many, F.coalesce(without_sections(xml), xml)).otherwise(xml), schema).alias("d"))
+    apart = many
+    if sections:
+        outer = F.size(_or_empty(_outer_sections(F.col("d")), f"array<struct<section: struct<{_SECTION}>>>"))
+        apart = many | (F.col("d._corrupt_record").isNull() & (F.col("section_tags") > outer))
+    return parsed.select("*", read(F.when(apart, side_by_side(xml)), sections or "struct<_corrupt_record: string>").alias("laid_out"))
 
 
 def _or_empty(c: Column, type_: str) -> Column:
@@ -143,29 +196,25 @@ def _table(table: Column, i: Column) -> Column:
     )
 
 
-def _section_node(sec: Column, depth: int) -> Column:
+def _section(sec: Column, depth: Column) -> Column:
     tables = _or_empty(sec["text"]["table"], f"array<{_TABLE}>")
     return F.struct(
-        F.lit(depth).alias("depth"),
+        depth.alias("depth"),
         element_text(sec["title"]).alias("title"),
         F.transform(tables, _table).alias("tables"),
     )
 
 
-def _preorder(sec: Column, depth: int, max_depth: int) -> Column:
-    here = F.array(_section_node(sec, depth))
-    if depth >= max_depth:
-        return here
-    kids = F.filter(sec["component"], lambda c: c["section"].isNotNull())
-    nested = F.flatten(F.transform(kids, lambda c: _preorder(c["section"], depth + 1, max_depth)))
-    return F.when(F.size(kids) > 0, F.concat(here, nested)).otherwise(here)
+def _outer_sections(doc: Column) -> Column:
+    return F.filter(doc["component"]["structuredBody"]["component"], lambda c: c["section"].isNotNull())
 
 
-def _sections(doc: Column, max_depth: int) -> Column:
-    top = F.filter(doc["component"]["structuredBody"]["component"], lambda c: c["section"].isNotNull())
-    flat = F.flatten(F.transform(top, lambda c: _preorder(c["section"], 1, max_depth)))
-    numbered = F.transform(flat, lambda s, i: s.withField("section_no", i + 1))
-    return numbered
+def _sections(doc: Column, laid_out: Column) -> Column:
+    """All sections in document order: those laid out side by side, else the outer ones."""
+    ordered = F.array_sort(F.filter(laid_out["section"], lambda s: s["_no"].isNotNull()), lambda a, b: a["_no"] - b["_no"])
+    flat = F.when(laid_out.isNotNull(), F.transform(ordered, lambda s: _section(s, s["_depth"]))) \
+        .otherwise(F.transform(_outer_sections(doc), lambda c: _section(c["section"], F.lit(1))))
+    return F.transform(flat, lambda s, i: s.withField("section_no", i + 1))
 
 
 # Ids and birth times are kept as written, so values keep their surrounding spaces; other text is trimmed later.
@@ -178,15 +227,17 @@ _VALIDATION_SCHEMA = (
 )
 
 
-def _validation(doc: Column, text: Column, role_type: str) -> tuple[Column, Column, Column]:
-    """(first patient role, its first id's extension, reject reason or NULL) of a document parsed from `text`."""
+def _validation(role_type: str) -> tuple[Column, Column, Column]:
+    """(first patient role, its first id's extension, reject reason or NULL) of a document that `read_documents` has read."""
+    doc, text = F.col("d"), F.col("xml")
     roles = F.flatten(F.transform(doc["recordTarget"], lambda r: _or_empty(r["patientRole"], role_type)))
     role = F.get(roles, 0)
     ext = decoded(F.get(role["id"], 0)["_extension"])
     blank = text.isNull() | ~text.rlike(r"\S")
     one_end = lambda c: F.size(F.split(c, "</ClinicalDocument", 3)) == 2
     one_root = F.when(one_end(text), True).otherwise(one_end(F.regexp_replace(text, _UNREAD, "")))
-    well_formed = doc["_corrupt_record"].isNull() & text.rlike(_ROOT_START) & text.rlike(_ROOT_END) & one_root
+    whole = text.rlike(_ROOT_START) & text.rlike(_ROOT_END) & one_root
+    well_formed = doc["_corrupt_record"].isNull() & F.col("laid_out._corrupt_record").isNull() & (whole | text.rlike(_EMPTY_ROOT))
     reason = (
         F.when(blank, F.lit("empty"))
         .when(~well_formed, F.lit("malformed"))
@@ -203,11 +254,16 @@ def document_reasons(rows: DataFrame) -> DataFrame:
     less than for the full document; the text is still read to its end, so a truncated or malformed
     document is rejected exactly as by `parse_documents`.
     """
-    doc = F.explode(F.array(F.from_xml(F.col("_text"), _VALIDATION_SCHEMA, _OPTIONS)))
-    checked = rows.withColumn("_text", readable(F.col("xml"))).select("*", doc.alias("_doc"))
     role_type = "array<struct<id: array<struct<_extension: string>>>>"
-    _, _, reason = _validation(F.col("_doc"), F.col("_text"), role_type)
-    return checked.withColumn("reason", reason).drop("_doc", "_text")
+    checked = read_documents(rows.select(F.struct("*").alias("row"), readable(F.col("xml")).alias("xml")), _VALIDATION_SCHEMA)
+    _, _, reason = _validation(role_type)
+    return checked.select("row.*", reason.alias("reason"))
+
+
+def section_tags(xml: Column) -> Column:
+    """Number of sections by their start tags, outside comments and character data."""
+    read = F.when(xml.rlike(r"<!--|<!\[CDATA"), F.regexp_replace(xml, _UNREAD, "")).otherwise(xml)
+    return F.regexp_count(read, F.lit(r"<section[\s/>]"))
 
 
 def ingest_documents(current: DataFrame, with_patient: bool = False) -> DataFrame:
@@ -223,20 +279,14 @@ def ingest_documents(current: DataFrame, with_patient: bool = False) -> DataFram
         "struct<effectiveTime: struct<_value: string>, "
         f"recordTarget: array<struct<patientRole: array<{role}>>>, _corrupt_record: string>"
     )
-    # The parse sits in a generator (explode of a one-element array): filters on its results are not
-    # pushed below a generator, so Catalyst cannot copy the parse into them and run it twice.
-    parsed = current.withColumn("xml", readable(F.col("xml"))).select(
-        "doc_path", "source_system", "received_at", "xml",
-        F.explode(F.array(F.from_xml(F.col("xml"), schema, _OPTIONS))).alias("d"))
-    doc = F.col("d")
-    first_role, ext, reason = _validation(doc, F.col("xml"), f"array<{role}>")
-    read = F.when(F.col("xml").rlike(r"<!--|<!\[CDATA"), F.regexp_replace("xml", _UNREAD, "")).otherwise(F.col("xml"))
-    count = F.regexp_count(read, F.lit(r"<section[\s/>]"))
+    rows = current.select("doc_path", "source_system", "received_at", readable(F.col("xml")).alias("xml"))
+    parsed, doc = read_documents(rows, schema), F.col("d")
+    first_role, ext, reason = _validation(f"array<{role}>")
     return parsed.select(
         "doc_path", "source_system", "received_at", reason.alias("reason"),
         F.when(reason.isNull(), ext).alias("pt_id"),
         hl7_ts(doc["effectiveTime"]["_value"]).alias("effective_ts"),
-        F.coalesce(count, F.lit(0)).cast("int").alias("section_count"),
+        F.col("section_tags").cast("int").alias("section_count"),
         *([_demo(first_role["patient"]).alias("demo")] if with_patient else []),
     )
 
@@ -255,25 +305,18 @@ def _demo(patient: Column) -> Column:
     )
 
 
-def parse_documents(current: DataFrame, max_depth: int | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+def parse_documents(current: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One parsed row per current document, accepted or not, with its reject reason.
 
     Columns: doc_path, source_system, received_at, reason (NULL when accepted), pt_id, effective_ts,
     section_count, demo (struct of patient fields) and sections (array of section structs with
     section_no, depth, title and tables; each table has table_no, headers and raw rows of cells).
-    Columns named in `extra` are carried through unchanged. `max_depth` is how deep sections may nest; without
-    it, the documents are read once before to find out.
+    Columns named in `extra` are carried through unchanged.
     """
-    max_depth = max_depth or deepest_section(current)
-    parsed = current.withColumn("xml", readable(F.col("xml"))).select(
-        "doc_path", "source_system", "received_at", "xml", *extra,
-        # A generator keeps the parse out of any filter Catalyst pushes down (see `ingest_documents`).
-        F.explode(F.array(F.from_xml(F.col("xml"), document_schema(max_depth), _OPTIONS))).alias("d"),
-    )
-    doc = F.col("d")
-    role_type = f"array<{_PATIENT_ROLE}>"
-    role, ext, reason = _validation(doc, F.col("xml"), role_type)
-    sections = _or_empty(_sections(doc, max_depth), sections_type())
+    rows = current.select("doc_path", "source_system", "received_at", *extra, readable(F.col("xml")).alias("xml"))
+    parsed, doc = read_documents(rows, _DOCUMENT, _LAID_OUT), F.col("d")
+    role, ext, reason = _validation(f"array<{_PATIENT_ROLE}>")
+    sections = _or_empty(_sections(doc, F.col("laid_out")), sections_type())
     return parsed.select(
         "doc_path", "source_system", "received_at", *extra,
         reason.alias("reason"),
