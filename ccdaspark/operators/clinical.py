@@ -2,7 +2,8 @@
 
 Each table takes, per accepted document, the last section whose title matches the role's title (or
 one of several titles), cuts its narrative tables into rows and picks cells by header name, except
-vital signs, which are read by position. Rows repeated within or across documents are kept.
+vital signs, which are read by position. Rows repeated within or across documents are kept. Columns of the documents
+that a caller names in `keep` stay beside each row.
 """
 
 from __future__ import annotations
@@ -31,15 +32,15 @@ def _by_header(rows: DataFrame, names: dict[str, str]) -> list[Column]:
     return [cell(F.col("headers"), F.col("cells"), header).alias(out) for out, header in names.items()]
 
 
-def encounters_table(docs: DataFrame, title: str | Column = ROLE_TITLES["encounters"]) -> DataFrame:
-    rows = role_rows(docs, title)
-    picked = rows.select(*_KEY, *_by_header(rows, {"encounter_date_text": "Date", "encounter_type": "Type"}))
+def encounters_table(docs: DataFrame, title: str | Column = ROLE_TITLES["encounters"], *keep: str) -> DataFrame:
+    rows = role_rows(docs, title, *keep)
+    picked = rows.select(*_KEY, *keep, *_by_header(rows, {"encounter_date_text": "Date", "encounter_type": "Type"}))
     return picked.withColumn("encounter_ts", chart_ts(F.col("encounter_date_text")))
 
 
-def problems_table(docs: DataFrame, title: str | Column = ROLE_TITLES["problems"]) -> DataFrame:
-    rows = role_rows(docs, title)
-    return rows.select(*_KEY, *_by_header(rows, {
+def problems_table(docs: DataFrame, title: str | Column = ROLE_TITLES["problems"], *keep: str) -> DataFrame:
+    rows = role_rows(docs, title, *keep)
+    return rows.select(*_KEY, *keep, *_by_header(rows, {
         "description": "Problem Description", "problem_date_text": "Date", "status": "Status"}))
 
 
@@ -53,9 +54,9 @@ def vitals_table(docs: DataFrame, title: str | Column = ROLE_TITLES["vitals"], *
     ).withColumn("obs_ts", chart_ts(F.col("date_text")))
 
 
-def results_table(docs: DataFrame, title: str | Column = ROLE_TITLES["results"]) -> DataFrame:
-    rows = role_rows(docs, title)
-    picked = rows.select(*_KEY, *_by_header(rows, {
+def results_table(docs: DataFrame, title: str | Column = ROLE_TITLES["results"], *keep: str) -> DataFrame:
+    rows = role_rows(docs, title, *keep)
+    picked = rows.select(*_KEY, *keep, *_by_header(rows, {
         "test": "Test", "date_text": "Date", "value_text": "Value", "units": "Units"}))
     return picked.select(
         "*", chart_ts(F.col("date_text")).alias("result_ts"), bp_value(F.col("value_text")).alias("value_num"))
@@ -71,20 +72,20 @@ def results_with_range(docs: DataFrame, title: str | Column = ROLE_TITLES["resul
         "*", chart_ts(F.col("date_text")).alias("result_ts"), bp_value(F.col("value_text")).alias("value_num"))
 
 
-def medications_table(docs: DataFrame, title: str | Column = ROLE_TITLES["medications"]) -> DataFrame:
-    rows = role_rows(docs, title)
-    picked = rows.select(*_KEY, *_by_header(rows, {
+def medications_table(docs: DataFrame, title: str | Column = ROLE_TITLES["medications"], *keep: str) -> DataFrame:
+    rows = role_rows(docs, title, *keep)
+    picked = rows.select(*_KEY, *keep, *_by_header(rows, {
         "generic_name": "GenericName", "strength": "ProductStrength", "rxnorm_text": "RXnormCode"}))
     return picked.select(
-        *_KEY, "generic_name", F.upper("generic_name").alias("name_upper"), "strength",
+        *_KEY, *keep, "generic_name", F.upper("generic_name").alias("name_upper"), "strength",
         digit_runs(F.col("rxnorm_text")).alias("rxnorm"), digit_runs(F.col("strength")).alias("dosage"),
     )
 
 
-def role_table(role: str, docs: DataFrame, title: str | Column | None = None) -> DataFrame:
+def role_table(role: str, docs: DataFrame, title: str | Column | None = None, *keep: str) -> DataFrame:
     """The table of a clinical role, with its default title unless one is given."""
     build = {
         "encounters": encounters_table, "problems": problems_table, "vitals": vitals_table,
         "results": results_table, "medications": medications_table,
     }[role]
-    return build(docs, ROLE_TITLES[role] if title is None else title)
+    return build(docs, ROLE_TITLES[role] if title is None else title, *keep)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ccdaspark.corpus import Corpus, materialize
 from ccdaspark.functions.values import bp_value
-from ccdaspark.operators import (cda, clinical, guideline, identity, patients, population, quality, reports,
-                                 sections, vitals)
+from ccdaspark.operators import (cda, clinical, follow_up, guideline, identity, patients, population, quality, reports,
+                                 sections, titles, vitals)
 from ccdaspark.sources import drug_sheet
 from ccdaspark.sources.sink import write_table
 from ccdaspark.sources.tables import work_dir
@@ -363,3 +363,33 @@ def medication_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest laboratory results outside the reference range their own table gives."""
     return population.results_out_of_range(clinical.results_with_range(Corpus(spark, data_dir).accepted))
+
+
+# A patient's course ------------------------------------------------------------------------------
+
+def _dated_medications(c: Corpus) -> DataFrame:
+    return clinical.medications_table(c.accepted, clinical.ROLE_TITLES["medications"], "effective_ts")
+
+
+def encounter_gaps(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Per patient, the longest gap between encounters and whether a blood-pressure check is overdue."""
+    c = Corpus(spark, data_dir)
+    return follow_up.encounter_gaps(c.patient_ids, c.encounters, c.latest_bp, as_of)
+
+
+def medication_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Antihypertensives started or stopped between medication lists, with the blood pressure before and after."""
+    c = Corpus(spark, data_dir)
+    return follow_up.medication_changes(_dated_medications(c), drug_sheet.drug_names(c.drug_table), vitals.complete_readings(c.bp_pivot_full))
+
+
+def resistant_hypertension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients whose hypertension resists three antihypertensives, or needs four, for specialist review."""
+    c = Corpus(spark, data_dir)
+    return follow_up.resistant_hypertension(c.features, c.medications, drug_sheet.drug_names(c.drug_table),
+                                            population.latest_result_per_test(c.results))
+
+
+def section_title_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of documents without the default section titles, per source and month, to notice renamed sections."""
+    return titles.section_title_drift(Corpus(spark, data_dir).accepted)

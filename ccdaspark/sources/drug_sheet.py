@@ -64,6 +64,18 @@ def drug_terms(table: DataFrame, drug_class: str | None = None, keep_class: bool
     return terms.distinct()
 
 
+def drug_names(table: DataFrame) -> DataFrame:
+    """Each name in the sheet with the drug it stands for: distinct (term, drug), both cleaned as in `drug_terms`.
+
+    A drug goes by its generic name, or by its brand where it has none, so both names of a row give one drug.
+    """
+    clean = lambda c: strip_ws(F.substring_index(F.lower(c), "*", 1))
+    has_generic = F.coalesce(strip_ws(F.col("generic")) != "", F.lit(False))
+    drug = clean(F.when(has_generic, F.col("generic")).otherwise(F.col("brand")))
+    names = table.select(drug.alias("drug"), F.explode(F.array(*[clean(F.col(c)) for c in NAME_COLUMNS])).alias("term"))
+    return names.where("term <> '' and drug <> ''").select("term", "drug").distinct()
+
+
 def diuretic_terms(table: DataFrame) -> DataFrame:
     """Search terms of the diuretic class only (class compared exactly, case and spaces included)."""
     return drug_terms(table, DIURETIC_CLASS)
