@@ -82,7 +82,7 @@ def deidentified_extract(chart: DataFrame, demographics: DataFrame, secret: str,
     first_day = chart.groupBy("pt_id").agg(F.min(F.to_date("event_ts")).alias("first_day"))
     people = first_day.join(demographics.select("pt_id", "gender", "race", "age_years"), "pt_id", "left").select(
         "pt_id", pseudonym(secret)("pt_id").alias("person"), "first_day", "gender", "race",
-        F.least("age_years", F.lit(OLDEST)).cast("int").alias("age_years"))
+        F.when(F.col("age_years") > OLDEST, OLDEST).otherwise(F.col("age_years")).cast("int").alias("age_years"))
     rows = chart
     for column in ("item", "qualifier"):
         rows = rows.join(broadcast_if_small(common_texts(chart, column, min_patients)), ["kind", column], "left")
