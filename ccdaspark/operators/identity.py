@@ -1,56 +1,28 @@
 """Patient ids that likely denote one person: connected components of shared name and birth date.
 
 Two ids are linked when a demographics row of each has equal non-NULL birth date and equal non-NULL
-first and last names after trimming and lower-casing. Components are found by iterated minimum-label
-propagation through the shared keys: each key takes the smallest label of its ids, each id the
-smallest label of its keys. No pairs are ever formed, so a key shared by very many ids costs one
-grouped minimum rather than a quadratic blow-up. Lineage is cut with a reliable checkpoint every few
-rounds when the session has a checkpoint folder.
+first and last names after trimming and lower-casing. Each id is linked only to the smallest id with the same
+key. No pairs are formed, so a key shared by very many ids costs one grouped minimum rather than a quadratic blow-up, and
+the number of rounds grows with the logarithm of the longest chain of ids (`operators.components`).
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ccdaspark.functions.text import norm_name
-from ccdaspark.sources.tables import checkpoint_root
+from ccdaspark.operators.components import connected_components
 
 
-def _cut(df: DataFrame, round_no: int, every: int) -> DataFrame:
-    if checkpoint_root(df.sparkSession) and round_no % every == 0:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def patient_identity_clusters(ids: DataFrame, extract: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def patient_identity_clusters(ids: DataFrame, extract: DataFrame) -> DataFrame:
     """One row per id with the smallest id of its component and the component size."""
-    first, last = norm_name(F.col("first_name")), norm_name(F.col("last_name"))
-    keyed = extract.where(F.col("birth_date").isNotNull() & F.col("first_name").isNotNull()
-                          & F.col("last_name").isNotNull()) \
-        .select("pt_id", F.struct(first.alias("f"), last.alias("l"), F.col("birth_date").alias("b")).alias("key")) \
-        .where(F.col("key.f").isNotNull() & (F.col("key.f") != "") & F.col("key.l").isNotNull() & (F.col("key.l") != "")) \
-        .distinct()
-    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
-    labels = ids.select("pt_id", F.col("pt_id").alias("label"))
-    previous = None
-    round_no = 0
-    while True:
-        round_no += 1
-        key_min = keyed.join(labels, "pt_id").groupBy("key").agg(F.min("label").alias("kl"))
-        offered = keyed.join(key_min, "key").groupBy("pt_id").agg(F.min("kl").alias("offer"))
-        updated = labels.join(offered, "pt_id", "left").select(
-            "pt_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("moved"))
-        updated = _cut(updated, round_no, checkpoint_every)
-        changed = updated.where("moved").count()
-        if previous is not None:
-            # The new round is materialized, so the previous round's cached labels are no longer read.
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("pt_id", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("pt_id", F.col("label").alias("cluster_id"), "cluster_size")
+    keyed = extract.select("pt_id", norm_name(F.col("first_name")).alias("first"), norm_name(F.col("last_name")).alias("last"), "birth_date") \
+        .where((F.col("first") != "") & (F.col("last") != "") & F.col("birth_date").isNotNull()).distinct()
+    key = ["first", "last", "birth_date"]
+    links = keyed.join(keyed.groupBy(*key).agg(F.min("pt_id").alias("b")), key).select(F.col("pt_id").alias("a"), "b")
+    found = connected_components(links)
+    labels = ids.select("pt_id").join(found.withColumnRenamed("node", "pt_id"), "pt_id", "left") \
+        .select("pt_id", F.coalesce("component", "pt_id").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("pt_id", "cluster_id", "cluster_size")

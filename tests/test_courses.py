@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ccdaspark import queries
 from ccdaspark.corpus import Corpus
 from ccdaspark.functions.values import bmi_value, bp_value
-from ccdaspark.operators import charts, clinical, follow_up, vitals
+from ccdaspark.operators import charts, clinical, follow_up, identity, vitals
 from ccdaspark.operators.clinical import ROLE_TITLES
 from ccdaspark.plans import extraction
 
@@ -200,3 +200,13 @@ def test_section_title_map(corpus, odd_dir, spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "section_titles.parquet"))
     assert {tuple(r) for r in written.collect()} == {k for k in expected if k[0] is not None}
     assert extraction.clinical_tables_by_source(spark, odd_dir, str(tmp_path / "tables"), written).count() == 5
+
+
+def test_long_chain_of_ids_is_one_person(spark):
+    """Neighbours in the chain share a name, so the ends are linked only through all ids between them."""
+    n = 1000
+    rows = [(f"{i:05d}", f"Name{i + side}", "Same", dt.date(1950, 1, 1)) for i in range(n) for side in (0, 1)]
+    rows += [("x", None, "Same", dt.date(1950, 1, 1)), ("y", " ", "Same", dt.date(1950, 1, 1))]
+    people = spark.createDataFrame(rows, "pt_id string, first_name string, last_name string, birth_date date")
+    found = {r.pt_id: (r.cluster_id, r.cluster_size) for r in identity.patient_identity_clusters(people.select("pt_id").distinct(), people).collect()}
+    assert found == {f"{i:05d}": ("00000", n) for i in range(n)} | {"x": ("x", 1), "y": ("y", 1)}
