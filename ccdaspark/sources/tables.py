@@ -48,7 +48,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = work_dir(spark, job)
     df.write.parquet(path)
     release_shuffles(spark)
-    fs, folder = _file_system(spark, path)
+    fs, folder = file_system(spark, path)
     fs.deleteOnExit(folder)
     table = spark.read.schema(df.schema).parquet(path)
     table.stored_path = path
@@ -58,7 +58,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def discard(*tables: DataFrame) -> None:
     """Delete tables that `stored` has written, once no result still to be computed reads them."""
     for table in tables:
-        fs, folder = _file_system(table.sparkSession, table.stored_path)
+        fs, folder = file_system(table.sparkSession, table.stored_path)
         fs.delete(folder, True)
 
 
@@ -74,7 +74,7 @@ def release_shuffles(spark: SparkSession) -> None:
     sc._jvm.System.gc()
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 

@@ -1,17 +1,19 @@
 """Streaming ingest of landed documents, blood-pressure alerts, latest readings and arrival counts.
 
-Landing rows are read as a file stream and processed per micro-batch with `foreachBatch`:
+Landing rows are read as a file stream and merged per micro-batch into three tables that are always current
+(`sources.keyed`), so reading a result regroups nothing:
 
-* each batch keeps one row per path (its newest version in the batch), parses it once and appends
-  the version, its ingest result and its per-document readings to append-only logs, one folder per
-  batch id. A replayed batch after a restart overwrites its own folder, so nothing is lost or
-  repeated;
-* the current tables are views over the logs: per path, the version with the greatest
-  (received_at, text) wins, so a late row with an older version never replaces a newer one, and a
-  corrected version replaces the alerts and readings of the version it supersedes.
+* `documents`: one row per path with the text and validation result of its newest version. A late row with an older
+  version never replaces a newer one;
+* `readings`: the blood-pressure readings of each path's newest version;
+* `latest_bp`: each patient's latest complete reading, formed anew for the patients whose documents a batch changed.
+
+The stream's checkpoint names the batches, and a batch replayed after a stop changes only what it had left undone, so
+nothing is lost or repeated.
 
 Daily arrival counts use a stateful streaming aggregation without a watermark, so late rows are
-still counted in their day; each batch's updated counts go to the same kind of idempotent log.
+still counted in their day; each batch's updated counts go to a log with one folder per batch, which a replayed
+batch overwrites.
 """
 
 from __future__ import annotations
@@ -23,11 +25,15 @@ from pyspark.sql import functions as F
 
 from ccdaspark.functions.values import bp_value
 from ccdaspark.operators import cda, clinical, vitals
-from ccdaspark.sources import landing
+from ccdaspark.sources import keyed, landing
 from ccdaspark.sources.tables import LANDING, read_table, work_dir
 
-_VERSION_COLS = ["doc_path", "received_at", "source_system", "has_xml", "xml_key", "version_id",
-                 "reason", "pt_id", "effective_ts", "section_count"]
+CURRENT = "doc_path string, xml string, received_at timestamp_ntz, source_system string, version_count long"
+DOCUMENTS = ("doc_path string, received_at timestamp_ntz, xml string, source_system string, version_count long, reason string, "
+             "pt_id string, effective_ts timestamp_ntz, section_count int, batch long")
+READINGS = ("doc_path string, batch long, pt_id string, received_at timestamp_ntz, "
+            "readings array<struct<obs_ts: timestamp_ntz, sbp_sum: double, n_sbp: long, dbp_sum: double, n_dbp: long>>")
+LATEST_BP = "pt_id string, batch long, obs_ts timestamp_ntz, sbp double, dbp double"
 
 
 def landing_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,83 +45,83 @@ def landing_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: in
     return reader.parquet(os.path.join(data_dir, f"{LANDING}[.]parquet"))
 
 
-def version_id(received_at, xml):
-    return F.sha2(F.concat_ws("|", received_at.cast("string"), F.coalesce(xml, F.lit("\u0000"))), 256)
-
-
 def _write_batch(df: DataFrame, log: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
 
 
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Parse a batch's newest version of each path and append versions, alerts and readings."""
-    winners = landing.document_current(batch)
-    keyed = winners.select(
-        "doc_path", "xml", "received_at", "source_system",
-        F.col("xml").isNotNull().alias("has_xml"), F.coalesce("xml", F.lit("")).alias("xml_key"),
-        version_id(F.col("received_at"), F.col("xml")).alias("version_id"))
-    parsed = cda.parse_documents(keyed, extra=("has_xml", "xml_key", "version_id")).persist()
-    _write_batch(parsed.select(*_VERSION_COLS), os.path.join(out_dir, "versions"), batch_id)
-
-    accepted = parsed.where(F.col("reason").isNull())
-    vit = clinical.vitals_table(accepted, clinical.ROLE_TITLES["vitals"], "version_id", "received_at")
-    readings = vit.where(F.col("vital_name").contains("BP") & F.col("obs_ts").isNotNull())
+    """Merge a batch of landing rows into the current documents, then bring their readings and patients up to date."""
+    spark = batch.sparkSession
+    documents, readings, latest = (os.path.join(out_dir, t) for t in ("documents", "readings", "latest_bp"))
+    winners = landing.document_current(batch).withColumn("raw", F.col("xml"))
+    parsed = cda.parse_documents(winners, extra=("raw", "version_count")).withColumn("batch", F.lit(batch_id).cast("long")).persist()
+    keyed.upsert(parsed.withColumnRenamed("raw", "xml"), documents, DOCUMENTS, "doc_path", ["received_at", "xml", "source_system"],
+                 batch_id, count="version_count")
+
+    # Versions older than the one a path already had change no readings.
+    changed = keyed.read_keyed(spark, documents, DOCUMENTS).where(F.col("batch") == batch_id).select("doc_path")
+    won = parsed.join(changed, "doc_path", "left_semi")
+    theirs = won.select("doc_path", "batch", "pt_id", "received_at").join(document_readings(won), "doc_path", "left").persist()
+    keyed.upsert(theirs, readings, READINGS, "doc_path", ["batch"], batch_id)
+
+    # A corrected version may name another patient than the one it replaces.
+    before = keyed.read_keyed(spark, readings, READINGS, before=batch_id).join(theirs, "doc_path", "left_semi")
+    patients = theirs.select("pt_id").unionByName(before.select("pt_id")).where(F.col("pt_id").isNotNull()).distinct()
+    pooled = pooled_latest(keyed.read_keyed(spark, readings, READINGS).join(patients, "pt_id", "left_semi"))
+    rows = patients.join(pooled, "pt_id", "left").withColumn("batch", F.lit(batch_id).cast("long")).persist()
+    keyed.upsert(rows, latest, LATEST_BP, "pt_id", ["batch"], batch_id)
+    for df in (rows, theirs, parsed):
+        df.unpersist()
+
+
+def document_readings(parsed: DataFrame) -> DataFrame:
+    """Per accepted document with readings, sums and counts of its systolic and diastolic values at each time."""
+    vit = clinical.vitals_table(parsed.where(F.col("reason").isNull()))
+    rows = vit.where(F.col("vital_name").contains("BP") & F.col("obs_ts").isNotNull())
     sys_v = F.when(F.col("vital_name") == vitals.SYSTOLIC, bp_value(F.col("value_text")))
     dia_v = F.when(F.col("vital_name") == vitals.DIASTOLIC, bp_value(F.col("value_text")))
-    partial = readings.groupBy("doc_path", "version_id", "pt_id", "received_at", "obs_ts").agg(
-        F.sum(sys_v).alias("sbp_sum"), F.count(sys_v).alias("n_sbp"),
-        F.sum(dia_v).alias("dbp_sum"), F.count(dia_v).alias("n_dbp"))
-    _write_batch(partial, os.path.join(out_dir, "bp_partials"), batch_id)
-    parsed.unpersist()
+    times = rows.groupBy("doc_path", "obs_ts").agg(
+        F.sum(sys_v).alias("sbp_sum"), F.count(sys_v).alias("n_sbp"), F.sum(dia_v).alias("dbp_sum"), F.count(dia_v).alias("n_dbp"))
+    return times.groupBy("doc_path").agg(
+        F.sort_array(F.collect_list(F.struct("obs_ts", "sbp_sum", "n_sbp", "dbp_sum", "n_dbp"))).alias("readings"))
 
 
-def _log(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, name))
+def pooled_latest(readings: DataFrame) -> DataFrame:
+    """Latest complete reading per patient, with the values of one time pooled over the documents that name it."""
+    times = readings.select("pt_id", F.explode("readings").alias("r")).groupBy("pt_id", "r.obs_ts").agg(
+        F.sum("r.sbp_sum").alias("s"), F.sum("r.n_sbp").alias("n_sbp"), F.sum("r.dbp_sum").alias("d"), F.sum("r.n_dbp").alias("n_dbp"))
+    mean = lambda total, n: F.when(F.col(n) > 0, F.col(total) / F.col(n))
+    return vitals.latest_bp(times.select("pt_id", "obs_ts", mean("s", "n_sbp").alias("sbp"), mean("d", "n_dbp").alias("dbp"), "n_sbp", "n_dbp"))
 
 
-def current_versions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per path, the newest logged version: greatest received_at, then greatest text."""
-    log = _log(spark, out_dir, "versions")
-    # One `max` over (received_at, has_xml, text, rest): ordered as the batch merge, with the text
-    # carried once in the partial aggregates instead of as both value and ordering key.
-    rest = [c for c in _VERSION_COLS if c not in ("doc_path", "received_at", "has_xml", "xml_key")]
-    newest = F.max(F.struct("received_at", "has_xml", "xml_key", *rest)).alias("v")
-    return log.groupBy("doc_path").agg(newest).select("doc_path", "v.received_at", *[f"v.{c}" for c in rest])
+def current_documents(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The maintained document table: one row per path with its newest text and how many versions landed."""
+    return keyed.read_keyed(spark, os.path.join(out_dir, "documents"), DOCUMENTS)
 
 
 def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    return current_versions(spark, out_dir).where(F.col("reason").isNull()).select(
+    return current_documents(spark, out_dir).where(F.col("reason").isNull()).select(
         "doc_path", "pt_id", "source_system", "received_at", "effective_ts", "section_count")
 
 
 def rejected(spark: SparkSession, out_dir: str) -> DataFrame:
-    return current_versions(spark, out_dir).where(F.col("reason").isNotNull()).select(
+    return current_documents(spark, out_dir).where(F.col("reason").isNotNull()).select(
         "doc_path", "source_system", "received_at", "reason")
 
 
-def _current_partials(spark: SparkSession, out_dir: str) -> DataFrame:
-    winners = current_versions(spark, out_dir).where(F.col("reason").isNull()).select("doc_path", "version_id")
-    partials = _log(spark, out_dir, "bp_partials").join(winners, ["doc_path", "version_id"], "left_semi")
-    # A version that landed in several batches has its readings in the log once for each.
-    return partials.dropDuplicates(["doc_path", "version_id", "obs_ts"])
-
-
 def bp_alerts(spark: SparkSession, out_dir: str, sbp_limit: float = 140, dbp_limit: float = 90) -> DataFrame:
     """Complete readings of current document versions at or above the limits, per document and time."""
-    p = _current_partials(spark, out_dir).where((F.col("n_sbp") > 0) & (F.col("n_dbp") > 0))
-    r = p.select("doc_path", "pt_id", "obs_ts", (F.col("sbp_sum") / F.col("n_sbp")).alias("sbp"),
-                 (F.col("dbp_sum") / F.col("n_dbp")).alias("dbp"), "received_at")
+    held = keyed.read_keyed(spark, os.path.join(out_dir, "readings"), READINGS)
+    r = held.select("doc_path", "pt_id", "received_at", F.explode("readings").alias("r")).where("r.n_sbp > 0 and r.n_dbp > 0").select(
+        "doc_path", "pt_id", "r.obs_ts", (F.col("r.sbp_sum") / F.col("r.n_sbp")).alias("sbp"),
+        (F.col("r.dbp_sum") / F.col("r.n_dbp")).alias("dbp"), "received_at")
     return r.where((F.col("sbp") >= sbp_limit) | (F.col("dbp") >= dbp_limit))
 
 
 def latest_readings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest complete reading per patient over the current accepted documents, pooled as in the pivot."""
-    pooled = _current_partials(spark, out_dir).groupBy("pt_id", "obs_ts").agg(
-        F.sum("sbp_sum").alias("s"), F.sum("n_sbp").alias("n_sbp"),
-        F.sum("dbp_sum").alias("d"), F.sum("n_dbp").alias("n_dbp"))
-    full = pooled.select("pt_id", "obs_ts", (F.col("s") / F.col("n_sbp")).alias("sbp"),
-                         (F.col("d") / F.col("n_dbp")).alias("dbp"), "n_sbp", "n_dbp")
-    return vitals.latest_bp(full)
+    """The maintained table of each patient's latest complete reading."""
+    held = keyed.read_keyed(spark, os.path.join(out_dir, "latest_bp"), LATEST_BP)
+    return held.where(F.col("obs_ts").isNotNull()).select("pt_id", "obs_ts", "sbp", "dbp")
 
 
 def run_stream(stream: DataFrame, handler, out_dir: str, name: str, output_mode: str = "append") -> None:
@@ -133,8 +139,24 @@ def ingest_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files_pe
     run_stream(stream, lambda df, bid: process_batch(df, bid, out_dir), out_dir, "ingest")
 
 
+def document_current(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the files of the landing table that are new since the last run into the current-documents table; return it.
+
+    One row per path: the newest version, with how many versions landed. A run without new files changes nothing.
+    """
+    out_dir = out_dir or work_dir(spark, "document_current")
+    table = os.path.join(out_dir, "current")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("version_count", F.lit(1).cast("long"))
+        keyed.upsert(rows, table, CURRENT, "doc_path", ["received_at", "xml", "source_system"], batch_id, count="version_count")
+
+    run_stream(landing_stream(spark, data_dir), merge, out_dir, "current")
+    return keyed.read_keyed(spark, table, CURRENT)
+
+
 def document_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the landing table into the version log; return the accepted current documents."""
+    """Stream the landing table into the document tables; return the accepted current documents."""
     out_dir = out_dir or work_dir(spark, "document_stream_ingest")
     ingest_stream(spark, data_dir, out_dir)
     return ingested(spark, out_dir)
@@ -161,7 +183,7 @@ def arrival_counts(stream: DataFrame) -> DataFrame:
 
 def document_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest counts per (day, source) from the update log."""
-    log = _log(spark, out_dir, "counts")
+    log = spark.read.parquet(os.path.join(out_dir, "counts"))
     latest = log.groupBy("day", "source_system").agg(
         F.max_by(F.struct("landed", "usable"), "batch_id").alias("c"))
     return latest.select("day", "source_system", "c.landed", "c.usable",
