@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from ccdaspark.corpus import Corpus, materialize
 from ccdaspark.functions.values import bp_value
-from ccdaspark.operators import (cda, clinical, follow_up, guideline, identity, patients, population, quality, reports,
+from ccdaspark.operators import (care, cda, clinical, follow_up, guideline, identity, pages, patients, population, quality, reports,
                                  sections, titles, vitals)
 from ccdaspark.sources import drug_sheet
 from ccdaspark.sources.sink import write_table
-from ccdaspark.sources.tables import work_dir
+from ccdaspark.sources.tables import discard, stored, work_dir
 
 
 # Landing and ingest -----------------------------------------------------------------------------
@@ -42,12 +42,20 @@ def _accepted_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.where(F.col("reason").isNull())
 
 
-def document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accepted current documents with their patient id, effective time and section count.
 
-    Reads only the ids, header time and section tree of each document (no narrative tables).
+    Writes them as the table `documents`, and all others with the reason as `rejects`. Reads only the ids, header time and
+    section tree of each document (no narrative tables).
     """
-    return _accepted_headers(spark, data_dir)
+    out_dir = out_dir or work_dir(spark, "document_ingest")
+    checked = stored(cda.ingest_documents(Corpus(spark, data_dir).current), "checked-documents")
+    write_table(checked.where(F.col("reason").isNotNull()).select("doc_path", "source_system", "received_at", "reason"),
+                os.path.join(out_dir, "rejects"))
+    accepted = write_table(checked.where(F.col("reason").isNull()).select(
+        "doc_path", "pt_id", "source_system", "received_at", "effective_ts", "section_count"), os.path.join(out_dir, "documents"))
+    discard(checked)
+    return accepted
 
 
 def document_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,3 +401,32 @@ def resistant_hypertension(spark: SparkSession, data_dir: str) -> DataFrame:
 def section_title_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of documents without the default section titles, per source and month, to notice renamed sections."""
     return titles.section_title_drift(Corpus(spark, data_dir).accepted)
+
+
+def recheck_adherence(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """For every blood-pressure reading, when the guideline wanted the next one and whether it came in time."""
+    c = Corpus(spark, data_dir)
+    return care.recheck_adherence(vitals.complete_readings(c.bp_pivot_full), c.condition_flags, c.demographics, as_of)
+
+
+def drug_class_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drug classes that the fired advice asks for, and whether the patient has one, to show the next step."""
+    c = Corpus(spark, data_dir)
+    return care.drug_class_gaps(c.recommendations, c.medications, c.drug_table)
+
+
+def time_to_bp_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long diagnosed patients take from their first high reading to control, with and without antihypertensives."""
+    c = Corpus(spark, data_dir)
+    return care.time_to_bp_control(vitals.complete_readings(c.bp_pivot_full), c.assessed)
+
+
+def smoking_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient, the latest smoking status of the social history."""
+    return care.smoking_status(Corpus(spark, data_dir).accepted)
+
+
+def patient_record_pages(spark: SparkSession, data_dir: str, page_rows: int = 500) -> DataFrame:
+    """Each patient's rows of every clinical table, as numbered pages of bounded size."""
+    c = Corpus(spark, data_dir)
+    return pages.patient_record_pages({name: getattr(c, name) for name in patients.RECORD_PARTS}, page_rows)
