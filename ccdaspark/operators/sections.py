@@ -106,10 +106,10 @@ def explode_rows(tables: DataFrame, *keep: str) -> DataFrame:
     return fitted.select(*keep, "table_no", (F.col("r") + 1).alias("row_no"), "headers", "cells")
 
 
-def section_rows(docs: DataFrame) -> DataFrame:
+def section_rows(docs: DataFrame, *keep: str) -> DataFrame:
     """Rows of every table of every section, fitted to the header width and stamped with the patient id."""
-    rows = explode_rows(_tables(docs), "doc_path", "pt_id", "section_no", "title")
-    return rows.select("doc_path", "pt_id", "section_no", "title", "table_no", "row_no", "headers", "cells")
+    rows = explode_rows(_tables(docs, *keep), "doc_path", "pt_id", *keep, "section_no", "title")
+    return rows.select("doc_path", "pt_id", *keep, "section_no", "title", "table_no", "row_no", "headers", "cells")
 
 
 def chosen_section(sections: Column, titles: Column) -> Column:
