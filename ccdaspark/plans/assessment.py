@@ -18,7 +18,7 @@ from ccdaspark.corpus import Corpus, materialize
 from ccdaspark.operators import cda
 from ccdaspark.operators.broadcast import broadcast_if_small
 from ccdaspark.plans.extraction import write_clinical_tables, write_ingest
-from ccdaspark.sources import landing
+from ccdaspark.sources import keyed, landing
 from ccdaspark.sources.sink import publish, read_published, write_table
 from ccdaspark.sources.tables import LANDING, read_table, work_dir
 
@@ -75,72 +75,73 @@ def patient_card_sink(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 # Incremental refresh ---------------------------------------------------------------------------
 
+# `version_count` stands before `pt_id`, so that of equal versions the one with all rows counted is kept.
+STATE_DOCUMENTS = "doc_path string, xml string, received_at timestamp_ntz, source_system string, version_count long, pt_id string"
+STATE_ASSESSMENT = ("pt_id string, run long, sbp double, dbp double, sbp_goal int, dbp_goal int, at_goal boolean, rule_count int, "
+                    "rule_codes string")
+
+
 def _version_id(df: DataFrame):
     """Identity of a document version: its path's kept row, by landing time and text digest."""
     return F.sha2(F.concat_ws("|", F.col("received_at").cast("string"),
                               F.coalesce(F.col("xml"), F.lit("\u0000"))), 256)
 
 
+def refreshed(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The assessment that a refresh state holds."""
+    held = keyed.read_keyed(spark, os.path.join(state_dir, "assessment"), STATE_ASSESSMENT)
+    return held.where(F.col("rule_count").isNotNull()).select(*ASSESSMENT_COLUMNS)
+
+
 def refresh_state(spark: SparkSession, state_dir: str, new_rows: DataFrame, drug_sheet_df: DataFrame,
                   as_of: dt.date = AS_OF) -> DataFrame:
     """Merge newly landed rows into a written state and recompute only the affected patients.
 
-    The state folder holds three published tables: `current` (current documents), `ingest`
-    (doc_path, pt_id or NULL for rejected, per current document) and `assessment`. A document is
-    changed when its kept version differs after the merge; affected patients are the old and new
-    owners of changed documents. They are recomputed from all their current documents, everybody
-    else is kept as written, and patients left without an accepted document disappear.
+    The state folder holds two tables kept current by key (`sources.keyed`): `current`, the current documents with their
+    patient's id (NULL for rejected ones), and `assessment`. A document is changed when its kept version differs after the
+    merge; affected patients are the old and new owners of changed documents. They are recomputed from all their current
+    documents. Patients left without an accepted document disappear. Only the buckets of the documents and patients
+    concerned are written; all other files stay.
 
-    Only the paths named by new rows are merged and parsed; unchanged documents are copied into the
-    new version of the current table without a shuffle. The small sides (touched paths, changed
-    paths, affected patients) are broadcast after a size check and fall back to shuffle joins.
+    The small sides (touched paths, changed paths, affected patients) are broadcast after a size check and fall back to shuffle joins.
 
     Rows that change no document, such as none at all or a batch merged before, write nothing. After a run that
-    stopped part way, the same rows have to be merged again. The current documents are published last, so
+    stopped part way, the same rows have to be merged again. The current documents are written last, so
     that run finds the same changes and completes the rest.
     """
-    current = read_published(spark, os.path.join(state_dir, "current"))
-    ingest = read_published(spark, os.path.join(state_dir, "ingest"))
-    assessment = read_published(spark, os.path.join(state_dir, "assessment"))
+    documents = os.path.join(state_dir, "current")
+    run = keyed.next_update(spark, documents)
+    current = keyed.read_keyed(spark, documents, STATE_DOCUMENTS)
 
-    # Only paths that received rows can change. Their old rows are picked with a (size-checked)
-    # broadcast of the touched paths, so the stored documents are never shuffled as a whole.
     touched = broadcast_if_small(new_rows.select("doc_path").distinct())
-    old_touched = current.join(touched, "doc_path", "left_semi")
-    merged_touched = materialize(landing.merge_current(old_touched, new_rows), "merged_current")
-    merged = current.join(touched, "doc_path", "left_anti").unionByName(merged_touched)
-    old_ids = old_touched.select("doc_path", _version_id(old_touched).alias("old_v"))
-    changed = merged_touched.join(old_ids, "doc_path", "left").where(
-        F.col("old_v").isNull() | (F.col("old_v") != _version_id(merged_touched))).drop("old_v")
+    near = keyed.read_keyed(spark, documents, STATE_DOCUMENTS, only=keyed.touched_buckets(new_rows, "doc_path"))
+    old = near.join(touched, "doc_path", "left_semi")
+    merged = materialize(landing.merge_current(old, new_rows), "merged_current")
+    old_ids = old.select("doc_path", _version_id(old).alias("old_v"))
+    changed = merged.join(old_ids, "doc_path", "left").where(
+        F.col("old_v").isNull() | (F.col("old_v") != _version_id(merged))).drop("old_v")
     parsed = materialize(cda.ingest_documents(changed).select("doc_path", "pt_id"), "changed_ingest")
     if parsed.isEmpty():
-        return assessment
+        return refreshed(spark, state_dir)
     changed_paths = broadcast_if_small(parsed.select("doc_path"))
-    new_ingest = ingest.join(changed_paths, "doc_path", "left_anti").unionByName(parsed)
+    unchanged = old.join(changed_paths, "doc_path", "left_anti").select("doc_path", "pt_id")
+    fresh = materialize(merged.join(parsed.unionByName(unchanged), "doc_path"), "fresh_documents")
 
-    affected = ingest.join(changed_paths, "doc_path").select("pt_id") \
-        .unionByName(parsed.select("pt_id")).where(F.col("pt_id").isNotNull()).distinct()
-    affected = broadcast_if_small(affected)
-    their_docs = new_ingest.join(affected, "pt_id", "left_semi").select("doc_path")
-    rows = merged.join(their_docs, "doc_path", "left_semi").drop("version_count")
-    redo = Corpus(spark, landed=rows, drug_sheet_df=drug_sheet_df, as_of=as_of).assessment
-    kept = assessment.join(affected, "pt_id", "left_anti")
-    final = kept.unionByName(redo.select(*ASSESSMENT_COLUMNS))
+    owners = old.join(changed_paths, "doc_path", "left_semi").select("pt_id").unionByName(parsed.select("pt_id"))
+    affected = broadcast_if_small(owners.where(F.col("pt_id").isNotNull()).distinct())
+    rows = current.join(touched, "doc_path", "left_anti").unionByName(fresh).join(affected, "pt_id", "left_semi")
+    redo = Corpus(spark, landed=rows.drop("version_count", "pt_id"), drug_sheet_df=drug_sheet_df, as_of=as_of).assessment
+    theirs = materialize(affected.join(redo, "pt_id", "left").withColumn("run", F.lit(run).cast("long")), "redone")
 
-    publish(final, os.path.join(state_dir, "assessment"))
-    publish(new_ingest, os.path.join(state_dir, "ingest"))
-    publish(merged, os.path.join(state_dir, "current"))
-    return read_published(spark, os.path.join(state_dir, "assessment"))
+    keyed.upsert(theirs, os.path.join(state_dir, "assessment"), STATE_ASSESSMENT, "pt_id", ["run"], run)
+    keyed.upsert(fresh, documents, STATE_DOCUMENTS, "doc_path", ["received_at", "xml", "source_system"], run)
+    return refreshed(spark, state_dir)
 
 
 def initial_state(spark: SparkSession, state_dir: str, landed: DataFrame, drug_sheet_df: DataFrame,
                   as_of: dt.date = AS_OF) -> DataFrame:
     """Build the refresh state from a full assessment of `landed`."""
-    corpus = Corpus(spark, landed=landed, drug_sheet_df=drug_sheet_df, as_of=as_of)
-    publish(corpus.current, os.path.join(state_dir, "current"))
-    publish(corpus.parsed.select("doc_path", "pt_id"), os.path.join(state_dir, "ingest"))
-    publish(corpus.assessment.select(*ASSESSMENT_COLUMNS), os.path.join(state_dir, "assessment"))
-    return read_published(spark, os.path.join(state_dir, "assessment"))
+    return refresh_state(spark, state_dir, landed, drug_sheet_df, as_of)
 
 
 def incremental_patient_refresh(spark: SparkSession, data_dir: str,

@@ -10,7 +10,7 @@ Earlier files stay for retention policies to remove.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ccdaspark.sources.tables import file_system
@@ -42,6 +42,20 @@ def read_keyed(spark: SparkSession, base: str, schema: str, before: int | None =
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
+def next_update(spark: SparkSession, base: str) -> int:
+    """The number for an update that follows the last completed one."""
+    return max(_updates(spark, base), default=-1) + 1
+
+
+def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def touched_buckets(rows: DataFrame, key: str, buckets: int = BUCKETS) -> set[int]:
+    """The buckets that the rows fall in."""
+    return {r["bucket"] for r in rows.select(bucket_of(key, buckets)).distinct().collect()}
+
+
 def upsert(rows: DataFrame, base: str, schema: str, key: str, order: list[str], update: int, count: str | None = None,
            buckets: int = BUCKETS) -> None:
     """Merge rows into the table at `base`: one row a key, the greatest by `order`, NULL lowest, then by the other columns.
@@ -55,10 +69,9 @@ def upsert(rows: DataFrame, base: str, schema: str, key: str, order: list[str],
     if update in _updates(spark, base):
         return
     held = buckets_of(spark, base, before=update)
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
-    touched = {r["bucket"] for r in rows.select(bucket).distinct().collect()}
+    touched = touched_buckets(rows, key, buckets)
     names = spark.createDataFrame([], schema).columns
-    both = rows.select(*names).unionByName(read_keyed(spark, base, schema, update, touched)).select(bucket, "*")
+    both = rows.select(*names).unionByName(read_keyed(spark, base, schema, update, touched)).select(bucket_of(key, buckets), "*")
     rest = [c for c in names if c not in (key, count, *order)]
     total = [F.sum(count).alias(count)] if count else []
     newest = both.repartition("bucket").groupBy("bucket", key).agg(F.max(F.struct(*order, *rest)).alias("newest"), *total)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pandas as pd
@@ -13,6 +14,7 @@ from ccdaspark import queries
 from ccdaspark.corpus import Corpus
 from ccdaspark.operators.clinical import ROLE_TITLES
 from ccdaspark.plans import assessment, extraction
+from ccdaspark.sources import keyed
 from ccdaspark.streaming import ingest
 from helpers import norm, rows_of
 
@@ -86,29 +88,44 @@ def test_card_sink_round_trip_and_rerun(spark, small_dir, tmp_path):
     assert rows_of(first, cols) == rows_of(cards, cols) == rows_of(second, cols)
 
 
-@pytest.mark.parametrize("stop_at", ["current", "ingest"])
+@pytest.mark.parametrize("stop_at", ["current", "assessment"])
 def test_incremental_refresh_completes_after_a_stop(spark, small_dir, tmp_path, monkeypatch, stop_at):
     landed = spark.read.parquet(os.path.join(small_dir, "ccda_documents.parquet"))
     sheet = spark.read.parquet(os.path.join(small_dir, "drug_class_sheet.parquet"))
     cutoff = F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz")
     state, later = str(tmp_path), landed.where(F.col("received_at") >= cutoff)
     assessment.initial_state(spark, state, landed.where(F.col("received_at") < cutoff), sheet)
-    publish = assessment.publish
+    upsert = keyed.upsert
 
-    def stopping(df, base, *rest):
+    def stopping(rows, base, *rest):
         if base.endswith(stop_at):
             raise RuntimeError("stopped")
-        return publish(df, base, *rest)
+        return upsert(rows, base, *rest)
 
     with monkeypatch.context() as patch:
-        patch.setattr(assessment, "publish", stopping)
+        patch.setattr(keyed, "upsert", stopping)
         with pytest.raises(RuntimeError, match="stopped"):
             assessment.refresh_state(spark, state, later, sheet)
     refreshed = assessment.refresh_state(spark, state, later, sheet)
     assert rows_of(refreshed, ASSESSMENT) == rows_of(Corpus(spark, landed=landed, drug_sheet_df=sheet).assessment, ASSESSMENT)
-    versions = os.listdir(os.path.join(state, "current"))
+    files = sorted(glob.glob(f"{state}/**/*.parquet", recursive=True))
     assessment.refresh_state(spark, state, later, sheet)
-    assert os.listdir(os.path.join(state, "current")) == versions
+    assert sorted(glob.glob(f"{state}/**/*.parquet", recursive=True)) == files
+
+
+def test_refresh_by_one_document_writes_its_bucket_only(spark, small_dir, tmp_path):
+    """A patient's only document turns out to be unusable, so the patient leaves the assessment."""
+    landed = spark.read.parquet(os.path.join(small_dir, "ccda_documents.parquet"))
+    sheet = spark.read.parquet(os.path.join(small_dir, "drug_class_sheet.parquet"))
+    state = str(tmp_path)
+    before = assessment.initial_state(spark, state, landed, sheet)
+    single = Corpus(spark, landed=landed).documents.groupBy("pt_id").agg(F.count("*").alias("n"), F.min("doc_path").alias("path")).where("n = 1").first()
+    worse = landed.where(F.col("doc_path") == single.path).limit(1).withColumn("xml", F.lit("cut off")).withColumn(
+        "received_at", F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz"))
+    expected = [r for r in rows_of(before, ASSESSMENT) if r[ASSESSMENT.index("pt_id")] != single.pt_id]
+    assert rows_of(assessment.refresh_state(spark, state, worse, sheet), ASSESSMENT) == expected
+    for table in ("current", "assessment"):
+        assert len(glob.glob(f"{state}/{table}/rows/update=1/bucket=*")) == 1 < len(glob.glob(f"{state}/{table}/rows/update=0/bucket=*"))
 
 
 def test_a_source_with_titles_for_one_role_keeps_the_other_defaults(spark, tmp_path):
