@@ -85,3 +85,15 @@ def test_folder_lands_once(spark, tmp_path):
         (source / "a.xml").write_bytes(text(patient).encode())
         assert run()["a.xml"][1:] == (patient, None)
     assert landed().count() == 7 and spark.read.parquet(f"{out}/documents").count() == 3
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    """The files are made up for the test. Names may hold characters that mean something in a URI."""
+    for i in range(1000):
+        (tmp_path / f"{i}.xml").write_text("<x/>")
+    for name in ("a+b %41.xml", "é.xml"):
+        (tmp_path / name).write_bytes(b"")
+    files = folder.folder_files(spark, str(tmp_path))
+    assert files.rdd.getNumPartitions() < 30
+    assert {r.doc_path.split("/")[-1] for r in files.where("byte_count = 0").collect()} == {"a+b %41.xml", "é.xml"}
+    assert files.where("xml = '<x/>'").count() == 1000
