@@ -53,14 +53,18 @@ def recommendation_changes(spark: SparkSession, data_dir: str, from_date: dt.dat
                            to_date: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
     """Rules that started ('added') or stopped ('removed') firing per patient between two dates.
 
-    Both runs' (pt_id, rule_code) pairs are stacked and grouped once; a pair seen in only one run is a
-    change. No outer join is needed.
+    A document that was the same on both dates is parsed once. Both runs' (pt_id, rule_code) pairs are stacked and grouped once;
+    a pair seen in only one run is a change. No outer join is needed.
     """
-    def run(day: dt.date, side: str) -> DataFrame:
+    versions = landing.current_at(read_table(spark, data_dir, LANDING), [from_date, to_date])
+    parsed = materialize(cda.parse_documents(versions, extra=("days",)))
+
+    def run(i: int, day: dt.date, side: str) -> DataFrame:
         c = Corpus(spark, data_dir, as_of=day, received_before=day, obs_before=day)
+        c.parsed = parsed.where(F.array_contains("days", i)).drop("days")
         return c.recommendations.select("pt_id", "rule_code", F.lit(side).alias("side"))
 
-    both = run(from_date, "removed").unionByName(run(to_date, "added"))
+    both = run(0, from_date, "removed").unionByName(run(1, to_date, "added"))
     return both.groupBy("pt_id", "rule_code").agg(
         F.count(F.lit(1)).alias("n"), F.first("side").alias("change")).where(F.col("n") == 1).select(
         "pt_id", "rule_code", "change")
