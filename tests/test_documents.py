@@ -8,8 +8,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ccdaspark.corpus import Corpus
+from ccdaspark.operators import cda
 from helpers import frame_rows, rows_of
 
 HEAD = '<?xml version="1.0" encoding="UTF-8"?>\n<ClinicalDocument xmlns="urn:hl7-org:v3">'
@@ -248,3 +250,8 @@ def test_markup_and_entities_in_text_agree_with_an_xml_parser(spark):
         ["WBC <4 or >10", "In &lt; list", "Last <one>"]
     cells = ["doc_path", "section_no", "table_no", "row_no", "cell_no", "value", "rowspan"]
     assert rows_of(c.section_cells, cells) == frame_rows(want.section_cells(), cells)
+
+
+def test_steps_of_preparing_a_text_are_not_repeated(spark):
+    """Each step names the one before it several times; written out in full, the first would run dozens of times."""
+    assert str(cda.readable(F.col("xml"))).count("urn:hl7-org:v3") <= 3
