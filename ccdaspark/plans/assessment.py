@@ -79,8 +79,8 @@ def patient_card_sink(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 # Incremental refresh ---------------------------------------------------------------------------
 
-# `version_count` stands before `pt_id`, so that of equal versions the one with all rows counted is kept.
-STATE_DOCUMENTS = "doc_path string, xml string, received_at timestamp_ntz, source_system string, version_count long, pt_id string"
+STATE_DOCUMENTS = "doc_path string, xml string, received_at timestamp_ntz, source_system string, version_count long"
+STATE_PARSED = f"{cda.PARSED}, run long"
 STATE_ASSESSMENT = ("pt_id string, run long, sbp double, dbp double, sbp_goal int, dbp_goal int, at_goal boolean, rule_count int, "
                     "rule_codes string")
 
@@ -101,11 +101,12 @@ def refresh_state(spark: SparkSession, state_dir: str, new_rows: DataFrame, drug
                   as_of: dt.date = AS_OF) -> DataFrame:
     """Merge newly landed rows into a written state and recompute only the affected patients.
 
-    The state folder holds two tables kept current by key (`sources.keyed`): `current`, the current documents with their
-    patient's id (NULL for rejected ones), and `assessment`. A document is changed when its kept version differs after the
-    merge; affected patients are the old and new owners of changed documents. They are recomputed from all their current
-    documents. Patients left without an accepted document disappear. Only the buckets of the documents and patients
-    concerned are written; all other files stay.
+    The state folder holds three tables kept current by key (`sources.keyed`): `current`, the texts of the current documents;
+    `parsed`, what was read from them, with their patient's id (NULL for rejected ones); and `assessment`. A document is changed
+    when its kept version differs after the merge; affected patients are the old and new owners of changed documents. They are
+    recomputed from all their current documents. Patients left without an accepted document disappear. Each version is parsed
+    once, when it becomes current: the patients' other documents are taken from `parsed`. Only the buckets of the
+    documents and patients concerned are written; all other files stay.
 
     The small sides (touched paths, changed paths, affected patients) are broadcast after a size check and fall back to shuffle joins.
 
@@ -113,9 +114,8 @@ def refresh_state(spark: SparkSession, state_dir: str, new_rows: DataFrame, drug
     stopped part way, the same rows have to be merged again. The current documents are written last, so
     that run finds the same changes and completes the rest.
     """
-    documents = os.path.join(state_dir, "current")
+    documents, charts, assessed = (os.path.join(state_dir, t) for t in ("current", "parsed", "assessment"))
     run = keyed.next_update(spark, documents)
-    current = keyed.read_keyed(spark, documents, STATE_DOCUMENTS)
 
     touched = broadcast_if_small(new_rows.select("doc_path").distinct())
     near = keyed.read_keyed(spark, documents, STATE_DOCUMENTS, only=keyed.touched_buckets(new_rows, "doc_path"))
@@ -124,21 +124,23 @@ def refresh_state(spark: SparkSession, state_dir: str, new_rows: DataFrame, drug
     old_ids = old.select("doc_path", _version_id(old).alias("old_v"))
     changed = merged.join(old_ids, "doc_path", "left").where(
         F.col("old_v").isNull() | (F.col("old_v") != _version_id(merged))).drop("old_v")
-    parsed = materialize(cda.ingest_documents(changed).select("doc_path", "pt_id"), "changed_ingest")
+    parsed = materialize(cda.parse_documents(changed), "changed_parsed")
     if parsed.isEmpty():
         return refreshed(spark, state_dir)
-    changed_paths = broadcast_if_small(parsed.select("doc_path"))
-    unchanged = old.join(changed_paths, "doc_path", "left_anti").select("doc_path", "pt_id")
-    fresh = materialize(merged.join(parsed.unionByName(unchanged), "doc_path"), "fresh_documents")
 
-    owners = old.join(changed_paths, "doc_path", "left_semi").select("pt_id").unionByName(parsed.select("pt_id"))
+    changed_paths = broadcast_if_small(parsed.select("doc_path"))
+    held = keyed.read_keyed(spark, charts, STATE_PARSED, before=run).drop("run")
+    owners = held.join(changed_paths, "doc_path", "left_semi").select("pt_id").unionByName(parsed.select("pt_id"))
     affected = broadcast_if_small(owners.where(F.col("pt_id").isNotNull()).distinct())
-    rows = current.join(touched, "doc_path", "left_anti").unionByName(fresh).join(affected, "pt_id", "left_semi")
-    redo = Corpus(spark, landed=rows.drop("version_count", "pt_id"), drug_sheet_df=drug_sheet_df, as_of=as_of).assessment
-    theirs = materialize(affected.join(redo, "pt_id", "left").withColumn("run", F.lit(run).cast("long")), "redone")
-
-    keyed.upsert(theirs, os.path.join(state_dir, "assessment"), STATE_ASSESSMENT, "pt_id", ["run"], run)
-    keyed.upsert(fresh, documents, STATE_DOCUMENTS, "doc_path", ["received_at", "xml", "source_system"], run)
+    others = held.join(changed_paths, "doc_path", "left_anti").join(affected, "pt_id", "left_semi")
+    redo = Corpus(spark, drug_sheet_df=drug_sheet_df, as_of=as_of)
+    redo.parsed = parsed.unionByName(materialize(others, "other_parsed"))
+    numbered = F.lit(run).cast("long")
+    theirs = materialize(affected.join(redo.assessment, "pt_id", "left").withColumn("run", numbered), "redone")
+
+    keyed.upsert(theirs, assessed, STATE_ASSESSMENT, "pt_id", ["run"], run)
+    keyed.upsert(parsed.withColumn("run", numbered), charts, STATE_PARSED, "doc_path", ["run"], run)
+    keyed.upsert(merged, documents, STATE_DOCUMENTS, "doc_path", ["received_at", "xml", "source_system"], run)
     return refreshed(spark, state_dir)
 
 

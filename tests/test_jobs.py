@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ccdaspark import queries
 from ccdaspark.corpus import Corpus
+from ccdaspark.operators import cda
 from ccdaspark.operators.clinical import ROLE_TITLES
 from ccdaspark.plans import assessment, extraction
 from ccdaspark.sources import keyed
@@ -88,7 +89,7 @@ def test_card_sink_round_trip_and_rerun(spark, small_dir, tmp_path):
     assert rows_of(first, cols) == rows_of(cards, cols) == rows_of(second, cols)
 
 
-@pytest.mark.parametrize("stop_at", ["current", "assessment"])
+@pytest.mark.parametrize("stop_at", ["current", "parsed", "assessment"])
 def test_incremental_refresh_completes_after_a_stop(spark, small_dir, tmp_path, monkeypatch, stop_at):
     landed = spark.read.parquet(os.path.join(small_dir, "ccda_documents.parquet"))
     sheet = spark.read.parquet(os.path.join(small_dir, "drug_class_sheet.parquet"))
@@ -113,6 +114,24 @@ def test_incremental_refresh_completes_after_a_stop(spark, small_dir, tmp_path,
     assert sorted(glob.glob(f"{state}/**/*.parquet", recursive=True)) == files
 
 
+def test_refresh_parses_changed_documents_only(spark, small_dir, tmp_path, monkeypatch):
+    """A patient's new document is assessed with the others, which are not parsed again."""
+    landed = spark.read.parquet(os.path.join(small_dir, "ccda_documents.parquet"))
+    sheet = spark.read.parquet(os.path.join(small_dir, "drug_class_sheet.parquet"))
+    paths = Corpus(spark, landed=landed).documents.groupBy("pt_id").agg(F.count("*").alias("n"), F.max("doc_path").alias("path")).where("n > 1")
+    path = paths.orderBy("pt_id").first().path
+    state, read = str(tmp_path), []
+    assessment.initial_state(spark, state, landed.where(F.col("doc_path") != path), sheet)
+    for parse in ("parse_documents", "ingest_documents"):
+        def noted(rows, *rest, call=getattr(cda, parse), **more):
+            read.extend(r.doc_path for r in rows.select("doc_path").collect())
+            return call(rows, *rest, **more)
+        monkeypatch.setattr(cda, parse, noted)
+    refreshed = assessment.refresh_state(spark, state, landed.where(F.col("doc_path") == path), sheet)
+    assert read == [path]
+    assert rows_of(refreshed, ASSESSMENT) == rows_of(Corpus(spark, landed=landed, drug_sheet_df=sheet).assessment, ASSESSMENT)
+
+
 def test_refresh_by_one_document_writes_its_bucket_only(spark, small_dir, tmp_path):
     """A patient's only document turns out to be unusable, so the patient leaves the assessment."""
     landed = spark.read.parquet(os.path.join(small_dir, "ccda_documents.parquet"))
