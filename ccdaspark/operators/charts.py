@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import hmac
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from ccdaspark.functions.dates import chart_ts
 from ccdaspark.functions.values import bmi_value, bp_value
 from ccdaspark.operators.broadcast import broadcast_if_small
-from ccdaspark.operators.clinical import ROLE_TITLES, role_table
+from ccdaspark.operators.clinical import all_role_rows, row_text
 
 ENTRY = ["pt_id", "kind", "item", "event_ts", "value_text", "qualifier"]
 OLDEST = 90
@@ -25,22 +24,27 @@ def item_name(text: Column) -> Column:
 
 
 def chart_entries(docs: DataFrame) -> DataFrame:
-    """The rows of all five clinical tables in one schema: the entry's columns, doc_path and effective_ts."""
-    none = F.lit(None).cast("string")
-    shapes = {  # by role: kind, item, time, value and qualifier
-        "encounters": ("encounter", "encounter_type", F.col("encounter_ts"), none, none),
-        "problems": ("problem", "description", chart_ts(F.col("problem_date_text")), none, F.col("status")),
-        "vitals": ("vital", "vital_name", F.col("obs_ts"), F.col("value_text"), none),
-        "results": ("result", "test", F.col("result_ts"), F.col("value_text"), F.col("units")),
-        "medications": ("medication", "generic_name", F.lit(None).cast("timestamp_ntz"), none, F.col("strength")),
+    """The rows of all five clinical tables in one schema: the entry's columns, doc_path and effective_ts.
+
+    The documents are read once for all tables.
+    """
+    shapes = {  # by role: kind, and which text is the item, time, value and qualifier
+        "encounters": ("encounter", "encounter_type", "encounter_date_text", None, None),
+        "problems": ("problem", "description", "problem_date_text", None, "status"),
+        "vitals": ("vital", "vital_name", "date_text", "value_text", None),
+        "results": ("result", "test", "date_text", "value_text", "units"),
+        "medications": ("medication", "generic_name", None, None, "strength"),
     }
-    parts = [
-        role_table(role, docs, ROLE_TITLES[role], "effective_ts").select(
-            "pt_id", F.lit(kind).alias("kind"), item_name(F.col(item)).alias("item"), time.alias("event_ts"), value.alias("value_text"),
-            qualifier.alias("qualifier"), "doc_path", "effective_ts")
-        for role, (kind, item, time, value, qualifier) in shapes.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    rows = all_role_rows(docs, "effective_ts")
+
+    def of_role(text) -> Column:
+        return F.coalesce(*[F.when(F.col("role") == role, text(role, shape)) for role, shape in shapes.items() if text(role, shape) is not None])
+
+    part = lambda i: of_role(lambda role, shape: row_text(role, shape[i]) if shape[i] else None)
+    texts = rows.select("pt_id", of_role(lambda role, shape: F.lit(shape[0])).alias("kind"), part(1).alias("item"), part(2).alias("date_text"),
+                        part(3).alias("value_text"), part(4).alias("qualifier"), "doc_path", "effective_ts")
+    return texts.select("pt_id", "kind", item_name(F.col("item")).alias("item"), chart_ts(F.col("date_text")).alias("event_ts"),
+                        "value_text", "qualifier", "doc_path", "effective_ts")
 
 
 def reconciled_chart(entries: DataFrame) -> DataFrame:

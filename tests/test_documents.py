@@ -255,3 +255,17 @@ def test_markup_and_entities_in_text_agree_with_an_xml_parser(spark):
 def test_steps_of_preparing_a_text_are_not_repeated(spark):
     """Each step names the one before it several times; written out in full, the first would run dozens of times."""
     assert str(cda.readable(F.col("xml"))).count("urn:hl7-org:v3") <= 3
+
+
+def test_tables_after_other_text_are_found(spark):
+    table = "<table><thead><tr><th>Test</th></tr></thead><tbody><tr><td> {} </td></tr></tbody></table>"
+    text = f"\n {table.format('first')}\n{table.format('second')}<paragraph>see {table.format('third')}</paragraph>"
+    c = corpus(spark, [("/p/a.xml", doc(body=f"<component><section><title>Results</title><text>{text}</text></section></component>"))])
+    assert [r["test"] for r in c.results.orderBy("table_no").collect()] == ["first", "second", "third"]
+
+
+def test_sections_without_needed_tables_keep_their_place(spark):
+    body = section("Results", ["Test"], ["<td>WBC</td>"]) + section("Problem List", ["Status"], ["<td>Active</td>"])
+    parsed = cda.parse_documents(landed(spark, [("/p/a.xml", doc(body=body))]), titles=["Problem List"]).first()
+    assert [(s.section_no, s.title, len(s.tables)) for s in parsed.sections] == [(1, "Results", 0), (2, "Problem List", 1)]
+    assert parsed.section_count == 2

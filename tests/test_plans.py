@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ccdaspark.corpus import Corpus
+from ccdaspark.operators import charts
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -39,3 +40,8 @@ def test_features_group_patients_once(corpus):
     text = plan_text(corpus.features)
     # Stacked per-patient inputs are grouped by pt_id in one exchange, with demographics joined once.
     assert text.count("SortMergeJoin") + text.count("BroadcastHashJoin") + text.count("ShuffledHashJoin") <= 2
+
+
+def test_chart_entries_read_the_documents_once(corpus):
+    # The rows of all five clinical tables come from one scan of the parsed documents.
+    assert plan_text(charts.chart_entries(corpus.accepted)).count("FileScan") == 1
