@@ -54,7 +54,8 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     spark = batch.sparkSession
     documents, readings, latest = (os.path.join(out_dir, t) for t in ("documents", "readings", "latest_bp"))
     winners = landing.document_current(batch).withColumn("raw", F.col("xml"))
-    parsed = cda.parse_documents(winners, extra=("raw", "version_count")).withColumn("batch", F.lit(batch_id).cast("long")).persist()
+    parsed = cda.parse_documents(winners, extra=("raw", "version_count"), titles=[clinical.ROLE_TITLES["vitals"]]) \
+        .withColumn("batch", F.lit(batch_id).cast("long")).persist()
     keyed.upsert(parsed.withColumnRenamed("raw", "xml"), documents, DOCUMENTS, "doc_path", ["received_at", "xml", "source_system"],
                  batch_id, count="version_count")
 

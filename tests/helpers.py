@@ -34,3 +34,19 @@ def rows_of(df, columns) -> list[tuple]:
 
 def frame_rows(pdf: pd.DataFrame, columns) -> list[tuple]:
     return sorted((tuple(norm(x) for x in t) for t in pdf[columns].itertuples(index=False)), key=repr)
+
+
+def record_titles_with_tables(monkeypatch) -> list[set[str]]:
+    """From now on, collect for each parse of documents the titles of the sections whose tables it gives."""
+    from ccdaspark.operators import cda
+
+    parse, found = cda.parse_documents, []
+
+    def recorded(*args, **named):
+        parsed = parse(*args, **named)
+        sections = parsed.selectExpr("explode(sections) AS s").where("size(s.tables) > 0")
+        found.append({r["title"] for r in sections.select("s.title").distinct().collect()})
+        return parsed
+
+    monkeypatch.setattr(cda, "parse_documents", recorded)
+    return found

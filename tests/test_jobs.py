@@ -16,8 +16,9 @@ from ccdaspark.operators import cda
 from ccdaspark.operators.clinical import ROLE_TITLES
 from ccdaspark.plans import assessment, extraction
 from ccdaspark.sources import keyed
+from ccdaspark.sources.tables import read_table
 from ccdaspark.streaming import ingest
-from helpers import norm, rows_of
+from helpers import norm, record_titles_with_tables, rows_of
 
 ASSESSMENT = ["pt_id", "sbp", "dbp", "sbp_goal", "dbp_goal", "at_goal", "rule_count", "rule_codes"]
 
@@ -220,6 +221,12 @@ def test_rows_that_land_in_two_batches_count_once(spark, small_dir, tmp_path):
     assert rows_of(ingest.latest_readings(spark, out), cols) == rows_of(Corpus(spark, small_dir).latest_bp, cols)
 
 
+def test_a_batch_reads_the_tables_of_vital_signs_only(spark, small_dir, tmp_path, monkeypatch):
+    found = record_titles_with_tables(monkeypatch)
+    ingest.process_batch(read_table(spark, small_dir, "ccda_documents"), 0, str(tmp_path))
+    assert found == [{ROLE_TITLES["vitals"]}]
+
+
 def test_stream_alerts_and_counts(spark, small_dir, tmp_path):
     alerts = ingest.streaming_bp_alerts(spark, small_dir, str(tmp_path / "a"))
     c = Corpus(spark, small_dir)
