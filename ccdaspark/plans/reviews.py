@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ccdaspark.corpus import Corpus, materialize
-from ccdaspark.operators import cda, identity, sections
+from ccdaspark.operators import cda, clinical, identity, sections
 from ccdaspark.operators.broadcast import broadcast_if_small
 from ccdaspark.sources.sink import write_table
 from ccdaspark.sources.tables import LANDING, read_table, work_dir
@@ -64,7 +64,7 @@ def identity_merge_impact(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     The pooled assessment of all people is written as the table `pooled_assessment`.
     """
-    own = Corpus(spark, data_dir, as_of=as_of)
+    own = Corpus(spark, data_dir, as_of=as_of, titles=[clinical.ROLE_TITLES[role] for role in ("problems", "vitals", "medications")])
     clusters = materialize(identity.patient_identity_clusters(own.patient_ids, own.demographics_extract), "clusters")
     pooled = pooled_corpus(own, clusters)
     write_table(pooled.assessment, os.path.join(out_dir or work_dir(spark, "identity_merge_impact"), "pooled_assessment"))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from ccdaspark.corpus import Corpus
 from ccdaspark.operators import cda, identity, sections
+from ccdaspark.operators.clinical import ROLE_TITLES
 from ccdaspark.plans import folder, reviews
 from ccdaspark.sources.tables import read_table
+from helpers import record_titles_with_tables
 
 
 def rows_by_text(spark, texts):
@@ -66,6 +68,12 @@ def test_identity_merge_impact(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "pooled_assessment")).count() == len({c.cluster_id for c in clusters.values()})
 
 
+def test_merge_impact_reads_the_tables_that_rules_use(spark, small_dir, tmp_path, monkeypatch):
+    found = record_titles_with_tables(monkeypatch)
+    reviews.identity_merge_impact(spark, small_dir, str(tmp_path))
+    assert found == [{ROLE_TITLES[role] for role in ("problems", "vitals", "medications")}]
+
+
 def test_folder_lands_once(spark, tmp_path):
     """The documents are made up for the test; two of them are unusable."""
     text = lambda p: f'<ClinicalDocument xmlns="urn:hl7-org:v3">\r\n<recordTarget><patientRole><id extension="{p}"/></patientRole></recordTarget></ClinicalDocument>'
